@@ -75,10 +75,17 @@ def pct_step(diff: Column, prev: Column) -> Column:
 
 
 def steps(
-    series: DataFrame, keys: Sequence[str], order: Sequence[str] = DEFAULT_ORDER
+    series: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = DEFAULT_ORDER,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Series rows with ``pos``, ``prev_value``, ``diff``, ``pct_change`` and ``group_size``."""
-    seq = sequence_rows(series, keys, order, carry=["value"])
+    """Series rows with ``pos``, ``prev_value``, ``diff``, ``pct_change`` and ``group_size``.
+
+    Columns named in ``carry`` also get their previous-row value as ``prev_<c>``.
+    """
+    extra = [c for c in carry if c != "value"]
+    seq = sequence_rows(series, keys, order, carry=["value", *extra])
     diff = F.col("value") - F.col("prev_value")
     return seq.withColumns(
         {"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))}
@@ -152,6 +159,7 @@ def annotate(
     threshold: float = ANOMALY_THRESHOLD,
     sharp_factor: float = SHARP_FACTOR,
     sharp_min_points: int = 3,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every series row with position, step, percent step, fitted value and flags.
 
@@ -161,7 +169,7 @@ def annotate(
     strength, trend`` ...).
     """
     keys = list(keys)
-    rows = steps(series, keys, order)
+    rows = steps(series, keys, order, carry)
     stats = group_stats(rows, keys)
     joined = attach_group_values(rows, stats, keys)
     return joined.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))
