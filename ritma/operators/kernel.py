@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritma.operators.positions import attach_group_values, exact_median, sequence_rows
@@ -211,3 +211,64 @@ def group_stats_columns() -> list[str]:
         "total_decrease", "decrease_count", "avg_pct_change", "max_pct_change",
         "min_pct_change", "slope", "intercept", "strength", "trend",
     ]
+
+
+def annotate_bounded(
+    points: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    threshold: float = ANOMALY_THRESHOLD,
+    sharp_factor: float = SHARP_FACTOR,
+    sharp_min_points: int = 3,
+) -> DataFrame:
+    """:func:`annotate` for groups whose size the calendar bounds.
+
+    Monthly sums (at most 12 points per year) and daily totals (at most 366 per
+    year) cannot grow with the data, so plain windows over ``keys`` are safe
+    here and need a single shuffle.  Adds the same columns as :func:`annotate`.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    g = Window.partitionBy(*keys)
+    out = points.withColumns(
+        {"pos": F.row_number().over(w) - 1, "prev_value": F.lag("value").over(w)}
+    )
+    diff = F.col("value") - F.col("prev_value")
+    out = out.withColumns({"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))})
+    d = F.col("diff")
+    group_cols = {
+        "n": F.count(F.lit(1)).over(g),
+        "mean": F.avg("value").over(g),
+        "std": F.stddev_pop("value").over(g),
+        "min": F.min("value").over(g),
+        "max": F.max("value").over(g),
+        "_any_value": F.first("value").over(g),
+        "step_sd": F.stddev_pop(d).over(g),
+        "_slope": F.regr_slope("value", "pos").over(g),
+        "_intercept": F.regr_intercept("value", "pos").over(g),
+        "total_increase": F.coalesce(F.sum(F.when(d > 0, d)).over(g), F.lit(0.0)),
+        "increase_count": F.count_if(d > 0).over(g),
+        "total_decrease": F.coalesce(F.sum(F.when(d < 0, d)).over(g), F.lit(0.0)),
+        "decrease_count": F.count_if(d < 0).over(g),
+        "avg_pct_change": F.coalesce(F.avg("pct_change").over(g), F.lit(0.0)),
+        "max_pct_change": F.coalesce(F.max("pct_change").over(g), F.lit(0.0)),
+        "min_pct_change": F.coalesce(F.min("pct_change").over(g), F.lit(0.0)),
+    }
+    out = finish_group_stats(out.withColumns(group_cols))
+    out = out.withColumn("group_size", F.col("n"))
+    return out.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))
+
+
+def summarize_annotated(annotated: DataFrame, keys: Sequence[str], *, with_positions: bool = False) -> DataFrame:
+    """One row per group of annotated rows: group statistics and anomaly count."""
+    keys = list(keys)
+    aggs = [F.count_if("is_anomaly").alias("anomaly_count")]
+    if with_positions:
+        aggs.append(
+            F.array_sort(F.collect_list(F.when(F.col("is_anomaly"), F.col("pos")))).alias(
+                "anomaly_positions"
+            )
+        )
+    stat_cols = [c for c in group_stats_columns() if c not in keys]
+    return annotated.groupBy(*keys).agg(*aggs, *[F.first(c).alias(c) for c in stat_cols])
