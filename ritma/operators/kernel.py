@@ -79,13 +79,15 @@ def steps(
     keys: Sequence[str],
     order: Sequence[str] = DEFAULT_ORDER,
     carry: Sequence[str] = (),
+    running: Sequence[str] = (),
 ) -> DataFrame:
     """Series rows with ``pos``, ``prev_value``, ``diff``, ``pct_change`` and ``group_size``.
 
-    Columns named in ``carry`` also get their previous-row value as ``prev_<c>``.
+    Columns named in ``carry`` also get their previous-row value as
+    ``prev_<c>``, and columns in ``running`` their running sum as ``run_<c>``.
     """
     extra = [c for c in carry if c != "value"]
-    seq = sequence_rows(series, keys, order, carry=["value", *extra])
+    seq = sequence_rows(series, keys, order, carry=["value", *extra], running=running)
     diff = F.col("value") - F.col("prev_value")
     return seq.withColumns(
         {"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))}
@@ -160,6 +162,7 @@ def annotate(
     sharp_factor: float = SHARP_FACTOR,
     sharp_min_points: int = 3,
     carry: Sequence[str] = (),
+    running: Sequence[str] = (),
 ) -> DataFrame:
     """Every series row with position, step, percent step, fitted value and flags.
 
@@ -169,7 +172,7 @@ def annotate(
     strength, trend`` ...).
     """
     keys = list(keys)
-    rows = steps(series, keys, order, carry)
+    rows = steps(series, keys, order, carry, running)
     stats = group_stats(rows, keys)
     joined = attach_group_values(rows, stats, keys)
     return joined.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))

@@ -141,13 +141,12 @@ SELECT dataset_id, column_name, line_no AS to_line_no, ts AS to_ts, from_line_no
 FROM st WHERE diff <> 0"""
 
 
-def trend_overlay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chart layers as rows: data, trend line, anomalies, sharp rises and falls.
+def trend_overlay_layers(annotated: DataFrame) -> DataFrame:
+    """Chart layers of annotated series rows: ``layer, line_no, ts, value`` per series.
 
-    Series with fewer than two rows give the data layer only; sharp moves need
-    three rows.
+    Every row gives a 'data' point; series with two rows or more also give the
+    'trend' line and their 'anomaly', 'sharp_up' and 'sharp_down' points.
     """
-    rows = _annotated(spark, source_dir, sharp_min_points=3)
     two = F.col("n") >= 2
 
     def layer(name, value, keep):
@@ -161,16 +160,22 @@ def trend_overlay(spark: SparkSession, source_dir: str) -> DataFrame:
         layer("sharp_down", F.col("value"), two & F.col("sharp_down")),
     )
     kept = F.filter(layers, lambda x: x["keep"])
-    return rows.select("dataset_id", "column_name", "line_no", "ts", F.explode(kept).alias("l")).select(
-        "dataset_id",
-        "column_name",
-        F.col("l.layer").alias("layer"),
-        "line_no",
-        "ts",
+    exploded = annotated.select("dataset_id", "column_name", "line_no", "ts", F.explode(kept).alias("l"))
+    return exploded.select(
+        "dataset_id", "column_name", F.col("l.layer").alias("layer"), "line_no", "ts",
         F.col("l.v").alias("value"),
     )
 
 
+def trend_overlay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart layers as rows: data, trend line, anomalies, sharp rises and falls.
+
+    Series with fewer than two rows give the data layer only; sharp moves need
+    three rows.
+    """
+    return trend_overlay_layers(_annotated(spark, source_dir, sharp_min_points=3))
+
+
 TREND_OVERLAY_SQL = f"""WITH {_KERNEL_CTE},
 flagged AS (
   SELECT s.*, t.n, slope * pos + intercept AS trend_value, {anomaly_sql()} AS is_anomaly,

@@ -20,7 +20,8 @@ from ritma.sources.tables import read_table
 REFRESH_BATCHES = 4
 
 
-def _out(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
+def output_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
+    """``out_dir`` if given, else a stable folder for this job and source under the checkpoint root."""
     if out_dir:
         return out_dir
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -43,7 +44,7 @@ def results_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = N
     merged = store_ops.merge_results(
         read_table(spark, source_dir, "analysis_results"), fresh, store_ops.run_time()
     )
-    path = snapshots.write_snapshot(merged, _out(spark, "results_upsert", source_dir, out_dir))
+    path = snapshots.write_snapshot(merged, output_dir(spark, "results_upsert", source_dir, out_dir))
     return spark.read.parquet(path).select(*store_ops.STORE_COLUMNS)
 
 
@@ -111,7 +112,7 @@ def refresh_results(
 
 def results_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute stored results of every series in both modes and merge them, resumably."""
-    work_dir = _out(spark, "results_refresh", source_dir, out_dir)
+    work_dir = output_dir(spark, "results_refresh", source_dir, out_dir)
     return refresh_results(spark, source_dir, f"{work_dir}/{snapshots.new_snapshot_name()}")
 
 
@@ -120,7 +121,7 @@ def results_purge(spark: SparkSession, source_dir: str, out_dir: str | None = No
     purged = store_ops.purge_results(
         read_table(spark, source_dir, "analysis_results"), read_table(spark, source_dir, "purge_requests")
     )
-    path = snapshots.write_snapshot(purged, _out(spark, "results_purge", source_dir, out_dir))
+    path = snapshots.write_snapshot(purged, output_dir(spark, "results_purge", source_dir, out_dir))
     return spark.read.parquet(path).select(*store_ops.STORE_COLUMNS)
 
 
