@@ -9,13 +9,14 @@ from pyspark.sql.types import NumericType, StringType
 # Accepted date layouts: ISO date, ISO date with time, and month-first US dates.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?$"
-_US = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_US = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _int(col: Column) -> Column:
+    return col.try_cast("int")
 
 
 def parse_date_text(col: Column | str) -> Column:
@@ -23,20 +24,31 @@ def parse_date_text(col: Column | str) -> Column:
 
     The cell is trimmed and read as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or
     ``M/d/yyyy`` (month first).  Impossible dates such as ``2024-02-30`` and
-    other text give null.  Typed date and timestamp columns are kept as they are.
+    other text give null.  Each layout is recognised by one anchored pattern
+    and then cut into fields, which keeps the per-row cost low.
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.trim(c.cast("string"))
-    hour = F.coalesce(_part(text, _ISO, 5), F.lit(0))
-    minute = F.coalesce(_part(text, _ISO, 6), F.lit(0))
-    second = F.coalesce(_part(text, _ISO, 7), F.lit(0))
+    n = F.length(text)
+
+    def field(pos: int, size: int) -> Column:
+        return _int(F.substring(text, pos, size))
+
     iso = F.try_make_timestamp_ntz(
-        _part(text, _ISO, 1), _part(text, _ISO, 2), _part(text, _ISO, 3), hour, minute, second
+        field(1, 4), field(6, 2), field(9, 2),
+        F.when(n == 19, field(12, 2)).otherwise(F.lit(0)),
+        F.when(n == 19, field(15, 2)).otherwise(F.lit(0)),
+        F.when(n == 19, field(18, 2)).otherwise(F.lit(0)),
     )
+    parts = F.split(text, "/")
     us = F.try_make_timestamp_ntz(
-        _part(text, _US, 3), _part(text, _US, 1), _part(text, _US, 2), F.lit(0), F.lit(0), F.lit(0)
+        _int(parts.getItem(2)), _int(parts.getItem(0)), _int(parts.getItem(1)), F.lit(0), F.lit(0), F.lit(0)
+    )
+    return (
+        F.when((n == 10) & text.rlike(_ISO_DATE), iso)
+        .when((n == 19) & text.rlike(_ISO_TIME), iso)
+        .when((n >= 8) & (n <= 10) & text.rlike(_US), us)
     )
-    return F.when(text.rlike(_ISO), iso).when(text.rlike(_US), us)
 
 
 def parse_decimal_text(col: Column | str) -> Column:

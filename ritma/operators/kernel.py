@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritma.operators.positions import attach_group_values, exact_median, sequence_rows
+from ritma.operators.positions import attach_group_values, exact_median, sequence_with_slices
 
 # Trend labels, stored verbatim in the results table.
 LABEL_UP = "Naik"
@@ -81,17 +81,28 @@ def steps(
     carry: Sequence[str] = (),
     running: Sequence[str] = (),
 ) -> DataFrame:
+    """Series rows with ``pos``, ``prev_value``, ``diff``, ``pct_change`` and ``group_size``
+    (see :func:`steps_with_slices`)."""
+    return steps_with_slices(series, keys, order, carry, running)[0]
+
+
+def steps_with_slices(
+    series: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = DEFAULT_ORDER,
+    carry: Sequence[str] = (),
+    running: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
     """Series rows with ``pos``, ``prev_value``, ``diff``, ``pct_change`` and ``group_size``.
 
     Columns named in ``carry`` also get their previous-row value as
     ``prev_<c>``, and columns in ``running`` their running sum as ``run_<c>``.
     """
     extra = [c for c in carry if c != "value"]
-    seq = sequence_rows(series, keys, order, carry=["value", *extra], running=running)
+    seq, slices = sequence_with_slices(series, keys, order, carry=["value", *extra], running=running)
     diff = F.col("value") - F.col("prev_value")
-    return seq.withColumns(
-        {"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))}
-    )
+    rows = seq.withColumns({"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))})
+    return rows, slices
 
 
 def step_aggregates(keys: Sequence[str]) -> list[Column]:
@@ -172,9 +183,9 @@ def annotate(
     strength, trend`` ...).
     """
     keys = list(keys)
-    rows = steps(series, keys, order, carry, running)
+    rows, slices = steps_with_slices(series, keys, order, carry, running)
     stats = group_stats(rows, keys)
-    joined = attach_group_values(rows, stats, keys)
+    joined = attach_group_values(rows, stats, keys, slices)
     return joined.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))
 
 

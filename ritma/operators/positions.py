@@ -40,7 +40,12 @@ def _slices(spark, partitions: int | None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def sequence_rows(
+def sequence_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **kw) -> DataFrame:
+    """Number the rows of every group (see :func:`sequence_with_slices`)."""
+    return sequence_with_slices(df, keys, order, **kw)[0]
+
+
+def sequence_with_slices(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
@@ -50,7 +55,7 @@ def sequence_rows(
     pos_col: str = "pos",
     size_col: str | None = "group_size",
     partitions: int | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Number the rows of every group of ``keys`` in ``order``.
 
     ``order`` must be a total order inside a group (end it with a unique
@@ -65,6 +70,9 @@ def sequence_rows(
       group's rows up to and including this one;
     - ``size_col``: the number of rows of the group (when not None);
     - ``_chunk``: the slice holding the row, for :func:`attach_group_values`.
+
+    Also returns the small slice table (``keys, _chunk``, one row per slice of
+    a group), which :func:`attach_group_values` uses to spread group values.
     """
     keys = list(keys)
     order = list(order)
@@ -111,16 +119,11 @@ def sequence_rows(
     rows = rows.withColumns(new_cols)
     drop = ["_first", "_offset", ROW_ID]
     drop += [f"_carry_{c}" for c in carry] + [f"_base_{c}" for c in running]
-    return rows.drop(*drop)
-
-
-def chunk_table(sequenced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``(keys, _chunk)`` pairs of a sequenced frame (small)."""
-    return sequenced.select(*keys, CHUNK).distinct()
+    return rows.drop(*drop), chunks.select(*keys, CHUNK)
 
 
 def attach_group_values(
-    sequenced: DataFrame, group_values: DataFrame, keys: Sequence[str]
+    sequenced: DataFrame, group_values: DataFrame, keys: Sequence[str], slices: DataFrame
 ) -> DataFrame:
     """Join one-row-per-group values onto sequenced rows, balanced by slice.
 
@@ -129,7 +132,7 @@ def attach_group_values(
     rows is matched in many tasks rather than one.
     """
     keys = list(keys)
-    spread = chunk_table(sequenced, keys).join(group_values, keys)
+    spread = slices.join(group_values, keys)
     return sequenced.join(spread, [*keys, CHUNK])
 
 

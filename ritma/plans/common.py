@@ -16,9 +16,13 @@ WORKING_DAY = "working_day"
 
 
 def series_from_lines(raw: DataFrame) -> DataFrame:
-    """Series rows ``dataset_id, column_name, line_no, ts, value`` of raw sales lines."""
-    typed = typed_lines(raw).where(F.col("ts").isNotNull())
-    dated = distinct_lines(typed.select("dataset_id", "line_no", "ts", *MEASURES))
+    """Series rows ``dataset_id, column_name, line_no, ts, value`` of raw sales lines.
+
+    Dates are parsed once, before the de-duplication shuffle; undated lines are
+    dropped after it (filtering first would make Spark parse every date twice).
+    """
+    typed = typed_lines(raw).select("dataset_id", "line_no", "ts", *MEASURES)
+    dated = distinct_lines(typed).where(F.col("ts").isNotNull())
     return (
         long_measures(dated)
         .where(F.col("value").isNotNull())

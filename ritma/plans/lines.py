@@ -30,10 +30,16 @@ def _typed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _dated(spark: SparkSession, source_dir: str, *cols: str) -> DataFrame:
-    """Distinct dated lines with the given columns (``dataset_id, line_no`` always)."""
-    typed = _typed(spark, source_dir).where(F.col("ts").isNotNull())
+    """Distinct dated lines with the given columns (``dataset_id, line_no`` always).
+
+    The date is parsed once before the de-duplication shuffle and undated lines
+    are dropped after it.
+    """
     keep = ["dataset_id", "line_no", *[c for c in cols if c not in ("dataset_id", "line_no")]]
-    return distinct_lines(typed.select(*keep))
+    if "ts" not in keep:
+        keep.append("ts")
+    lines = distinct_lines(_typed(spark, source_dir).select(*keep)).where(F.col("ts").isNotNull())
+    return lines.select(*keep)
 
 
 def _holidays(spark, source_dir):
