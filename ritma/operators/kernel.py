@@ -5,8 +5,8 @@ For one series ``y[0..n-1]`` in time order (after all filters):
 - step ``d[i] = y[i] - y[i-1]`` for ``i >= 1``; ``sd`` is the population
   standard deviation of the steps;
 - anomaly: ``n >= 3``, ``sd != 0`` and ``|d[i]| > threshold * sd`` (row 0 never);
-- sharp moves: ``t = factor * sd`` when ``n >= min_points`` else 0; a rise is
-  ``d > t``, a fall ``d < -t`` (row 0 never);
+- sharp moves: ``t = factor * sd``; a rise is ``d > t``, a fall ``d < -t``
+  (row 0 never; none at all in series shorter than ``min_points``);
 - fitted line: least squares of value on position ``0..n-1``; one point gives
   slope 0 and intercept = the value;
 - trend label from ``s = |slope| / std(y)``: ``Sideways`` when ``n < 3``,
@@ -150,17 +150,24 @@ def group_stats(step_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def flag_columns(
     threshold: float = ANOMALY_THRESHOLD,
     sharp_factor: float = SHARP_FACTOR,
-    sharp_min_points: int = 3,
+    sharp_min_points: int = 2,
 ) -> dict[str, Column]:
-    """Row flags and fitted value, given ``n``, ``step_sd``, ``slope`` and ``intercept``."""
+    """Row flags and fitted value, given ``n``, ``step_sd``, ``slope`` and ``intercept``.
+
+    Sharp moves compare each step with ``sharp_factor * step_sd``; series with
+    fewer than ``sharp_min_points`` rows have none.  With two rows the
+    deviation of the single step is 0, so any nonzero step is sharp unless
+    ``sharp_min_points`` is 3 (as the chart overlay uses).
+    """
     d, sd, n = F.col("diff"), F.col("step_sd"), F.col("n")
     anomaly = (n >= 3) & (sd != 0) & (F.abs(d) > F.lit(threshold) * sd)
-    t = F.when(n >= sharp_min_points, F.lit(sharp_factor) * sd).otherwise(F.lit(0.0))
+    t = F.lit(sharp_factor) * F.coalesce(sd, F.lit(0.0))
+    enough = n >= sharp_min_points
     return {
         "trend_value": F.col("slope") * F.col("pos") + F.col("intercept"),
         "is_anomaly": F.coalesce(anomaly, F.lit(False)),
-        "sharp_up": F.coalesce(d > t, F.lit(False)),
-        "sharp_down": F.coalesce(d < -t, F.lit(False)),
+        "sharp_up": F.coalesce(enough & (d > t), F.lit(False)),
+        "sharp_down": F.coalesce(enough & (d < -t), F.lit(False)),
     }
 
 
@@ -171,7 +178,7 @@ def annotate(
     order: Sequence[str] = DEFAULT_ORDER,
     threshold: float = ANOMALY_THRESHOLD,
     sharp_factor: float = SHARP_FACTOR,
-    sharp_min_points: int = 3,
+    sharp_min_points: int = 2,
     carry: Sequence[str] = (),
     running: Sequence[str] = (),
 ) -> DataFrame:
@@ -234,7 +241,7 @@ def annotate_bounded(
     *,
     threshold: float = ANOMALY_THRESHOLD,
     sharp_factor: float = SHARP_FACTOR,
-    sharp_min_points: int = 3,
+    sharp_min_points: int = 2,
 ) -> DataFrame:
     """:func:`annotate` for groups whose size the calendar bounds.
 
