@@ -171,6 +171,25 @@ def flag_columns(
     }
 
 
+def annotate_with_stats(
+    series: DataFrame,
+    keys: Sequence[str],
+    *,
+    order: Sequence[str] = DEFAULT_ORDER,
+    threshold: float = ANOMALY_THRESHOLD,
+    sharp_factor: float = SHARP_FACTOR,
+    sharp_min_points: int = 2,
+    carry: Sequence[str] = (),
+    running: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`annotate`, also returning the one-row-per-series statistics table."""
+    keys = list(keys)
+    rows, slices = steps_with_slices(series, keys, order, carry, running)
+    stats = group_stats(rows, keys)
+    joined = attach_group_values(rows, stats, keys, slices)
+    return joined.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points)), stats
+
+
 def annotate(
     series: DataFrame,
     keys: Sequence[str],
@@ -189,11 +208,10 @@ def annotate(
     :func:`group_stats` (``n, mean, std, min, max, step_sd, slope, intercept,
     strength, trend`` ...).
     """
-    keys = list(keys)
-    rows, slices = steps_with_slices(series, keys, order, carry, running)
-    stats = group_stats(rows, keys)
-    joined = attach_group_values(rows, stats, keys, slices)
-    return joined.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))
+    return annotate_with_stats(
+        series, keys, order=order, threshold=threshold, sharp_factor=sharp_factor,
+        sharp_min_points=sharp_min_points, carry=carry, running=running,
+    )[0]
 
 
 def summarize(
@@ -206,9 +224,13 @@ def summarize(
     with_positions: bool = False,
 ) -> DataFrame:
     """One row per non-empty series: the aggregates of :func:`group_stats` plus
-    ``anomaly_count`` (and ``anomaly_positions``, ``median`` on request)."""
+    ``anomaly_count`` (and ``anomaly_positions``, ``median`` on request).
+
+    Row flags are reduced to counts per series (partial aggregation) and joined
+    to the small per-series statistics table.
+    """
     keys = list(keys)
-    rows = annotate(series, keys, order=order, threshold=threshold)
+    rows, stats = annotate_with_stats(series, keys, order=order, threshold=threshold)
     aggs = [F.count_if("is_anomaly").alias("anomaly_count")]
     if with_positions:
         aggs.append(
@@ -216,9 +238,7 @@ def summarize(
                 "anomaly_positions"
             )
         )
-    stat_cols = [c for c in group_stats_columns() if c not in keys]
-    first_stats = [F.first(c).alias(c) for c in stat_cols]
-    out = rows.groupBy(*keys).agg(*aggs, *first_stats)
+    out = rows.groupBy(*keys).agg(*aggs).join(stats, keys)
     if with_median:
         tiebreak = [c for c in order if c != "value"]
         out = out.join(exact_median(series, keys, "value", tiebreak), keys)
