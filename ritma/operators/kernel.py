@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritma.operators.positions import attach_group_values, exact_median, sequence_with_slices
+from ritma.operators.positions import Sequenced, attach_group_values, exact_median, sequence_with_slices
 
 # Trend labels, stored verbatim in the results table.
 LABEL_UP = "Naik"
@@ -83,7 +83,7 @@ def steps(
 ) -> DataFrame:
     """Series rows with ``pos``, ``prev_value``, ``diff``, ``pct_change`` and ``group_size``
     (see :func:`steps_with_slices`)."""
-    return steps_with_slices(series, keys, order, carry, running)[0]
+    return steps_with_slices(series, keys, order, carry, running).rows
 
 
 def steps_with_slices(
@@ -92,17 +92,17 @@ def steps_with_slices(
     order: Sequence[str] = DEFAULT_ORDER,
     carry: Sequence[str] = (),
     running: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
+) -> Sequenced:
     """Series rows with ``pos``, ``prev_value``, ``diff``, ``pct_change`` and ``group_size``.
 
     Columns named in ``carry`` also get their previous-row value as
     ``prev_<c>``, and columns in ``running`` their running sum as ``run_<c>``.
     """
     extra = [c for c in carry if c != "value"]
-    seq, slices = sequence_with_slices(series, keys, order, carry=["value", *extra], running=running)
+    seq = sequence_with_slices(series, keys, order, carry=["value", *extra], running=running)
     diff = F.col("value") - F.col("prev_value")
-    rows = seq.withColumns({"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))})
-    return rows, slices
+    rows = seq.rows.withColumns({"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))})
+    return seq._replace(rows=rows)
 
 
 def step_aggregates(keys: Sequence[str]) -> list[Column]:
@@ -181,13 +181,15 @@ def annotate_with_stats(
     sharp_min_points: int = 2,
     carry: Sequence[str] = (),
     running: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """:func:`annotate`, also returning the one-row-per-series statistics table."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """:func:`annotate`, also returning the one-row-per-series statistics table and
+    the checkpointed input rows (for further passes that should not recompute it)."""
     keys = list(keys)
-    rows, slices = steps_with_slices(series, keys, order, carry, running)
-    stats = group_stats(rows, keys)
-    joined = attach_group_values(rows, stats, keys, slices)
-    return joined.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points)), stats
+    seq = steps_with_slices(series, keys, order, carry, running)
+    stats = group_stats(seq.rows, keys)
+    joined = attach_group_values(seq.rows, stats, keys, seq.slices)
+    flagged = joined.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))
+    return flagged, stats, seq.frozen
 
 
 def annotate(
@@ -230,7 +232,7 @@ def summarize(
     to the small per-series statistics table.
     """
     keys = list(keys)
-    rows, stats = annotate_with_stats(series, keys, order=order, threshold=threshold)
+    rows, stats, frozen = annotate_with_stats(series, keys, order=order, threshold=threshold)
     aggs = [F.count_if("is_anomaly").alias("anomaly_count")]
     if with_positions:
         aggs.append(
@@ -241,7 +243,7 @@ def summarize(
     out = rows.groupBy(*keys).agg(*aggs).join(stats, keys)
     if with_median:
         tiebreak = [c for c in order if c != "value"]
-        out = out.join(exact_median(series, keys, "value", tiebreak), keys)
+        out = out.join(exact_median(frozen, keys, "value", tiebreak), keys)
     return out
 
 

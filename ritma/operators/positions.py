@@ -24,6 +24,7 @@ group alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,9 +41,20 @@ def _slices(spark, partitions: int | None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+class Sequenced(NamedTuple):
+    """Output of :func:`sequence_with_slices`."""
+
+    rows: DataFrame
+    """The input rows with positions and the requested previous values and sums."""
+    slices: DataFrame
+    """One row per slice of a group: ``keys, _chunk``."""
+    frozen: DataFrame
+    """The checkpointed, range-partitioned input (original columns plus slice ids)."""
+
+
 def sequence_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **kw) -> DataFrame:
     """Number the rows of every group (see :func:`sequence_with_slices`)."""
-    return sequence_with_slices(df, keys, order, **kw)[0]
+    return sequence_with_slices(df, keys, order, **kw).rows
 
 
 def sequence_with_slices(
@@ -55,7 +67,7 @@ def sequence_with_slices(
     pos_col: str = "pos",
     size_col: str | None = "group_size",
     partitions: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
+) -> Sequenced:
     """Number the rows of every group of ``keys`` in ``order``.
 
     ``order`` must be a total order inside a group (end it with a unique
@@ -72,7 +84,9 @@ def sequence_with_slices(
     - ``_chunk``: the slice holding the row, for :func:`attach_group_values`.
 
     Also returns the small slice table (``keys, _chunk``, one row per slice of
-    a group), which :func:`attach_group_values` uses to spread group values.
+    a group), which :func:`attach_group_values` uses to spread group values,
+    and the checkpointed input, which later steps can read instead of
+    recomputing the input.
     """
     keys = list(keys)
     order = list(order)
@@ -119,7 +133,7 @@ def sequence_with_slices(
     rows = rows.withColumns(new_cols)
     drop = ["_first", "_offset", ROW_ID]
     drop += [f"_carry_{c}" for c in carry] + [f"_base_{c}" for c in running]
-    return rows.drop(*drop), chunks.select(*keys, CHUNK)
+    return Sequenced(rows.drop(*drop), chunks.select(*keys, CHUNK), ranged)
 
 
 def attach_group_values(
@@ -138,21 +152,29 @@ def attach_group_values(
 
 def ranks_by_value(
     df: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[str]
-) -> DataFrame:
-    """Rank rows by ``value`` inside each group (0-based), exactly and in parallel."""
-    return sequence_rows(df, keys, [value, *tiebreak], pos_col="value_rank", size_col="group_size")
+) -> Sequenced:
+    """Rank rows by ``value`` inside each group (0-based ``value_rank``), exactly and in parallel."""
+    return sequence_with_slices(df, keys, [value, *tiebreak], pos_col="value_rank", size_col="group_size")
 
 
 def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[str]
-) -> DataFrame:
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tiebreak: Sequence[str],
+    *,
+    return_input: bool = False,
+):
     """Exact median per group: the middle value, or the mean of the two middle ones.
 
     Ranks come from a range-partitioned sort, so no task holds a whole group;
     only the one or two middle rows of each group reach the final aggregate.
+    With ``return_input`` also returns the checkpointed input rows, so other
+    aggregates can read them instead of recomputing the input.
     """
     keys = list(keys)
     ranked = ranks_by_value(df.select(*keys, value, *tiebreak), keys, value, tiebreak)
     n = F.col("group_size")
     middle = (F.col("value_rank") == F.floor((n - 1) / 2)) | (F.col("value_rank") == F.floor(n / 2))
-    return ranked.where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+    median = ranked.rows.where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+    return (median, ranked.frozen) if return_input else median

@@ -203,14 +203,14 @@ def summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     rank (no task ever buffers a whole series).
     """
     series = load_series(spark, source_dir)
-    stats = series.groupBy(*SERIES).agg(
+    median, frozen = exact_median(series, SERIES, "value", ["ts", "line_no"], return_input=True)
+    stats = frozen.groupBy(*SERIES).agg(
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.count(F.lit(1)).alias("count"),
     )
-    median = exact_median(series, SERIES, "value", ["ts", "line_no"])
     return stats.join(median, SERIES).select(
         *SERIES, "mean", "median", "std", "min", "max", "count"
     )

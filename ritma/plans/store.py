@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritma.operators import kernel
-from ritma.operators.positions import exact_median
 from ritma.plans.common import FULL, SERIES, SERIES_MODE, load_series, series_from_lines, with_modes
 from ritma.plans.sql_fragments import SERIES_CTE, STATS_CTE_TEMPLATE, STEPS_CTE, trend_sql
 from ritma.session import work_path
@@ -31,9 +30,8 @@ def output_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | No
 def series_results(series: DataFrame, keys: list[str]) -> DataFrame:
     """Stored-result metrics of every non-empty series: count, mean, median, std,
     min, max, anomaly count and trend."""
-    s = kernel.summarize(series, keys)
-    median = exact_median(series, keys, "value", ["ts", "line_no"])
-    return s.join(median, keys).select(
+    s = kernel.summarize(series, keys, with_median=True)
+    return s.select(
         *keys, "mean", "median", "std", "min", "max", F.col("n").alias("count"), "anomaly_count", "trend"
     )
 

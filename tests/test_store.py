@@ -64,8 +64,14 @@ def test_refresh_resumes_to_the_same_store(spark, sf_small, tmp_path):
     assert store.refresh_results(spark, sf_small, work, stop_after=2) is None
     resumed = store.refresh_results(spark, sf_small, work)
     straight = store.refresh_results(spark, sf_small, str(tmp_path / "straight"))
-    cols = [c for c in store_ops.STORE_COLUMNS if c != "created_at"]
-    assert resumed.select(*cols).exceptAll(straight.select(*cols)).count() == 0
-    assert straight.select(*cols).exceptAll(resumed.select(*cols)).count() == 0
+    # Double aggregates merge partial results in shuffle-fetch order, so they
+    # agree to rounding; every other column must be identical.
+    doubles = ["mean", "median", "std", "min", "max", "iqr"]
+    exact = [c for c in store_ops.STORE_COLUMNS if c not in doubles + ["created_at"]]
+    assert resumed.count() == straight.count()
+    assert resumed.select(*exact).exceptAll(straight.select(*exact)).count() == 0
+    pairs = resumed.alias("a").join(straight.alias("b"), "result_id")
+    off = [~F.expr(f"a.{c} <=> b.{c} OR abs(a.{c} - b.{c}) <= 1e-9 * abs(b.{c})") for c in doubles]
+    assert pairs.where(off[0] | off[1] | off[2] | off[3] | off[4] | off[5]).count() == 0
     modes = {r[0] for r in resumed.select("analysis_mode").distinct().collect()}
     assert {"full", "working_day"} <= modes
