@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from ritma.functions.parsing import measure_value, parse_date_text
-from ritma.plans.sql_fragments import QTY_FROM_TEXT, SERIES_CTE, TS_FROM_TANGGAL
+from ritma.plans.sql_fragments import QTY_FROM_TEXT, SERIES_CTE, TS_FROM_TANGGAL, measure_sql, ts_sql
 from ritma.session import broadcast_if_small
 from ritma.sources.sales import DATA_COLUMNS, MEASURES, TEXT_COLUMNS, distinct_lines
 from ritma.sources.tables import read_table
@@ -285,3 +285,40 @@ SELECT d.dataset_id, d.filename,
   CAST(coalesce(CASE WHEN lower(filename) LIKE '%.csv' THEN csv.c
                      WHEN lower(filename) LIKE '%.xlsx' THEN book.c END, 0) AS INTEGER) AS total_columns
 FROM datasets d LEFT JOIN csv USING (dataset_id) LEFT JOIN book USING (dataset_id)"""
+
+
+AUTO_OVERVIEW_SQL = f"""WITH lines AS (
+  SELECT DISTINCT ON (dataset_id, line_no) * FROM sales_rows
+  WHERE dataset_id IN (SELECT dataset_id FROM datasets WHERE lower(filename) LIKE '%.csv')
+),
+cells AS (
+  SELECT dataset_id, column_name, cell FROM (
+    SELECT dataset_id, tanggal, id_produk, kategori, qty FROM lines)
+  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (tanggal, id_produk, kategori, qty))
+),
+p AS (SELECT dataset_id, column_name, {ts_sql("cell")} AS ts FROM cells),
+det AS (SELECT dataset_id, column_name FROM p GROUP BY ALL
+        HAVING count(ts) >= 0.7 * count(*) AND count(DISTINCT ts) > 5),
+dc AS (SELECT dataset_id, CASE WHEN count(*) = 1 THEN min(column_name) END AS date_col FROM det GROUP BY ALL),
+num AS (
+{_numeric_sql()}
+),
+mm AS (SELECT dataset_id, arg_min(column_name, ordinal) AS measure FROM num WHERE is_numeric GROUP BY ALL),
+ids AS (SELECT DISTINCT dataset_id FROM lines),
+ch AS (
+  SELECT ids.dataset_id, dc.date_col, mm.measure,
+    CASE WHEN dc.date_col IS NULL THEN 'no_date' WHEN mm.measure IS NULL THEN 'no_measure' ELSE 'ok' END
+      AS status
+  FROM ids LEFT JOIN dc USING (dataset_id) LEFT JOIN mm USING (dataset_id)
+),
+vals AS (
+  SELECT l.dataset_id,
+    CASE ch.date_col {" ".join(f"WHEN '{c}' THEN {ts_sql(c)}" for c in TEXT_COLUMNS)} END AS ts,
+    CASE ch.measure {" ".join(f"WHEN '{m}' THEN {measure_sql(m)}" for m in MEASURES)} END AS v
+  FROM lines l JOIN ch USING (dataset_id) WHERE ch.status = 'ok'
+),
+st AS (SELECT dataset_id, count(*) AS c, avg(v) AS m FROM vals
+       WHERE ts IS NOT NULL AND v IS NOT NULL GROUP BY ALL)
+SELECT ch.dataset_id, date_col, measure, status,
+  CASE WHEN status = 'ok' THEN coalesce(st.c, 0) END AS count, st.m AS mean
+FROM ch LEFT JOIN st USING (dataset_id)"""

@@ -25,6 +25,16 @@ def _num(col: str) -> str:
     return f"CASE WHEN isnan(CAST({col} AS DOUBLE)) THEN NULL ELSE CAST({col} AS DOUBLE) END"
 
 
+def measure_sql(col: str) -> str:
+    """A measure cell as double: ``qty`` text read as a decimal number, others with NaN cleared."""
+    return QTY_FROM_TEXT if col == "qty" else _num(col)
+
+
+def ts_sql(col: str) -> str:
+    """A text cell read as a date, like ``tanggal``."""
+    return TS_FROM_TANGGAL.replace("tanggal", col)
+
+
 # Lines: one copy per (dataset_id, line_no), with ts and the eight measures typed.
 TYPED_LINES_CTE = f"""lines AS (
   SELECT DISTINCT ON (dataset_id, line_no) * FROM sales_rows

@@ -10,6 +10,7 @@ CASES = [
     (profiling.numeric_measures, profiling.NUMERIC_MEASURES_SQL),
     (profiling.dataset_profile, profiling.DATASET_PROFILE_SQL),
     (profiling.cleaning_report, profiling.CLEANING_REPORT_SQL),
+    (profiling.auto_overview, profiling.AUTO_OVERVIEW_SQL),
     (ingest.workbook_sheets, ingest.WORKBOOK_SHEETS_SQL),
     (ingest.workbook_scan, ingest.WORKBOOK_SCAN_SQL),
     (ingest.csv_ingest, ingest.CSV_INGEST_SQL),
