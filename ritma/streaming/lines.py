@@ -13,7 +13,8 @@ streams consume them:
 
 Copies of a line carry the same arrival time, so de-duplication keeps state
 only for a bounded window of arrival time (the watermark), while lines whose
-*sales date* is months old are still accepted.  Every sink is written per
+*sales date* is months old are still accepted.  A row whose arrival time is
+already behind the watermark can only be a redelivered copy and is dropped.  Every sink is written per
 micro-batch id and skips ids it has already committed, so a restart from the
 checkpoint neither loses nor repeats rows.
 """
