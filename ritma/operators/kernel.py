@@ -264,19 +264,25 @@ def annotate_bounded(
     threshold: float = ANOMALY_THRESHOLD,
     sharp_factor: float = SHARP_FACTOR,
     sharp_min_points: int = 2,
+    carry: Sequence[str] = (),
+    running: Sequence[str] = (),
 ) -> DataFrame:
-    """:func:`annotate` for groups whose size the calendar bounds.
+    """:func:`annotate` for groups whose size is bounded.
 
-    Monthly sums (at most 12 points per year) and daily totals (at most 366 per
-    year) cannot grow with the data, so plain windows over ``keys`` are safe
-    here and need a single shuffle.  Adds the same columns as :func:`annotate`.
+    Monthly sums (at most 12 points per year), daily totals (at most 366 per
+    year) and series of uploads below the size limit cannot grow with the
+    data, so plain windows over ``keys`` are safe here and need a single
+    shuffle.  Adds the same columns as :func:`annotate` (without ``_chunk``).
     """
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     g = Window.partitionBy(*keys)
-    out = points.withColumns(
-        {"pos": F.row_number().over(w) - 1, "prev_value": F.lag("value").over(w)}
-    )
+    extra = [c for c in carry if c != "value"]
+    cols = {"pos": F.row_number().over(w) - 1, "prev_value": F.lag("value").over(w)}
+    cols.update({f"prev_{c}": F.lag(c).over(w) for c in extra})
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols.update({f"run_{c}": F.sum(c).over(upto) for c in running})
+    out = points.withColumns(cols)
     diff = F.col("value") - F.col("prev_value")
     out = out.withColumns({"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))})
     d = F.col("diff")
@@ -303,6 +309,45 @@ def annotate_bounded(
     return out.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))
 
 
+NUMERIC_GROUP_COLUMNS = [
+    "n", "mean", "std", "min", "max", "step_sd", "total_increase", "increase_count",
+    "total_decrease", "decrease_count", "avg_pct_change", "max_pct_change", "min_pct_change",
+    "slope", "intercept",
+]
+
+
+def summarize_bounded(
+    series: DataFrame,
+    keys: Sequence[str],
+    *,
+    order: Sequence[str] = DEFAULT_ORDER,
+    threshold: float = ANOMALY_THRESHOLD,
+    with_median: bool = False,
+    with_positions: bool = False,
+) -> DataFrame:
+    """:func:`summarize` for groups whose size is bounded (plain windows and Spark's
+    exact ``median``, whose buffer is then bounded too)."""
+    keys = list(keys)
+    rows = annotate_bounded(series, keys, order, threshold=threshold)
+    aggs = [F.count_if("is_anomaly").alias("anomaly_count")]
+    aggs += [F.first(c).alias(c) for c in NUMERIC_GROUP_COLUMNS]
+    if with_positions:
+        aggs.append(
+            F.array_sort(F.collect_list(F.when(F.col("is_anomaly"), F.col("pos")))).alias(
+                "anomaly_positions"
+            )
+        )
+    if with_median:
+        aggs.append(F.median("value").alias("median"))
+    out = rows.groupBy(*keys).agg(*aggs)
+    return out.withColumns(
+        {
+            "strength": trend_strength(F.col("slope"), F.col("std")),
+            "trend": trend_label(F.col("n"), F.col("mean"), F.col("std"), F.col("slope")),
+        }
+    )
+
+
 def summarize_annotated(annotated: DataFrame, keys: Sequence[str], *, with_positions: bool = False) -> DataFrame:
     """One row per group of annotated rows: group statistics and anomaly count."""
     keys = list(keys)
@@ -315,3 +360,55 @@ def summarize_annotated(annotated: DataFrame, keys: Sequence[str], *, with_posit
         )
     stat_cols = [c for c in group_stats_columns() if c not in keys]
     return annotated.groupBy(*keys).agg(*aggs, *[F.first(c).alias(c) for c in stat_cols])
+
+
+def _parts(parts):
+    """``(small, large)`` from a split, or all rows as large when given a DataFrame."""
+    if isinstance(parts, DataFrame):
+        return None, parts
+    return parts.small, parts.large
+
+
+def annotate_parts(parts, keys: Sequence[str], *, order: Sequence[str] = DEFAULT_ORDER, **kw) -> DataFrame:
+    """:func:`annotate` over a split of rows: bounded groups with plain windows,
+    the rest with the balanced sequencer; one frame with the same columns."""
+    small, large = _parts(parts)
+    out = None
+    if small is not None:
+        out = annotate_bounded(small, keys, order, **kw)
+    if large is not None:
+        big = annotate(large, keys, order=order, **kw).drop("_chunk")
+        out = big if out is None else out.unionByName(big)
+    return out
+
+
+def summarize_parts(parts, keys: Sequence[str], **kw) -> DataFrame:
+    """:func:`summarize` over a split of rows (see :func:`annotate_parts`)."""
+    small, large = _parts(parts)
+    out = None
+    if small is not None:
+        out = summarize_bounded(small, keys, **kw)
+    if large is not None:
+        big = summarize(large, keys, **kw)
+        out = big if out is None else out.unionByName(big.select(*out.columns))
+    return out
+
+
+def steps_parts(parts, keys: Sequence[str], *, order: Sequence[str] = DEFAULT_ORDER, carry=()) -> DataFrame:
+    """:func:`steps` over a split of rows."""
+    small, large = _parts(parts)
+    out = None
+    if small is not None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        extra = [c for c in carry if c != "value"]
+        cols = {"pos": F.row_number().over(w) - 1, "prev_value": F.lag("value").over(w),
+                "group_size": F.count(F.lit(1)).over(Window.partitionBy(*keys))}
+        cols.update({f"prev_{c}": F.lag(c).over(w) for c in extra})
+        diff = F.col("value") - F.col("prev_value")
+        out = small.withColumns(cols).withColumns(
+            {"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))}
+        )
+    if large is not None:
+        big = steps(large, keys, order, carry).drop("_chunk")
+        out = big if out is None else out.unionByName(big.select(*out.columns))
+    return out

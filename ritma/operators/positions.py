@@ -136,6 +136,33 @@ def sequence_with_slices(
     return Sequenced(rows.drop(*drop), chunks.select(*keys, CHUNK), ranged)
 
 
+def sequence_bounded(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    *,
+    carry: Sequence[str] = (),
+    running: Sequence[str] = (),
+    pos_col: str = "pos",
+    size_col: str | None = "group_size",
+) -> DataFrame:
+    """:func:`sequence_rows` with plain windows, for groups known to be small.
+
+    Use it only where a bound on group size is proven (see
+    ``ritma.plans.common.split_by_upload``): every group goes to one task.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    cols = {pos_col: F.row_number().over(w) - 1}
+    if size_col:
+        cols[size_col] = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    for c in carry:
+        cols[f"prev_{c}"] = F.lag(c).over(w)
+    for c in running:
+        cols[f"run_{c}"] = F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumns(cols)
+
+
 def attach_group_values(
     sequenced: DataFrame, group_values: DataFrame, keys: Sequence[str], slices: DataFrame
 ) -> DataFrame:
@@ -178,3 +205,16 @@ def exact_median(
     middle = (F.col("value_rank") == F.floor((n - 1) / 2)) | (F.col("value_rank") == F.floor(n / 2))
     median = ranked.rows.where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))
     return (median, ranked.frozen) if return_input else median
+
+
+def sequence_parts(parts, keys: Sequence[str], order: Sequence[str | Column], **kw) -> DataFrame:
+    """:func:`sequence_rows` over a split of rows (``small``, ``large``): groups known to be
+    small get plain windows, the others the balanced sequencer."""
+    small, large = (None, parts) if isinstance(parts, DataFrame) else (parts.small, parts.large)
+    out = None
+    if small is not None:
+        out = sequence_bounded(small, keys, order, **kw)
+    if large is not None:
+        big = sequence_rows(large, keys, order, **kw).drop(CHUNK)
+        out = big if out is None else out.unionByName(big.select(*out.columns))
+    return out

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typing import NamedTuple
+
 from ritma.functions import calendar as cal
+from ritma.session import broadcast_if_small
 from ritma.sources.sales import MEASURES, distinct_lines, long_measures, typed_lines
 from ritma.sources.tables import read_table
 
+# Uploads with at most this many raw lines have each series analysed with plain
+# windows (one task per series, so the bound matters); larger uploads go through
+# the balanced sequencer of ``ritma.operators.positions``.
+WINDOW_GROUP_LIMIT = 1_000_000
+
 SERIES = ["dataset_id", "column_name"]
 SERIES_MODE = ["dataset_id", "column_name", "analysis_mode"]
 FULL = "full"
@@ -46,3 +54,50 @@ def with_modes(series: DataFrame, holidays: DataFrame) -> DataFrame:
 def load_series_modes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series rows in both analysis modes."""
     return with_modes(load_series(spark, source_dir), read_table(spark, source_dir, "holiday_calendar"))
+
+
+class Split(NamedTuple):
+    """Rows of uploads below the size limit (``small``) and of larger ones (``large``)."""
+
+    small: DataFrame
+    large: DataFrame | None
+
+
+def large_uploads(lines: DataFrame, limit: int | None = None) -> DataFrame | None:
+    """``dataset_id`` of uploads with more than ``limit`` rows in ``lines``, or None.
+
+    Only the ``dataset_id`` column is read and counts are combined map-side.
+    The result has at most ``rows / limit`` entries, so it is broadcast when it
+    is small enough and joined by shuffle otherwise.
+    """
+    limit = WINDOW_GROUP_LIMIT if limit is None else limit
+    counts = lines.select("dataset_id").groupBy("dataset_id").count()
+    big = counts.where(F.col("count") > limit).select("dataset_id")
+    if big.limit(1).count() == 0:
+        return None
+    return broadcast_if_small(big)
+
+
+def split_by_upload(rows: DataFrame, big: DataFrame | None) -> Split:
+    """Split rows by whether their upload is in ``big``."""
+    if big is None:
+        return Split(rows, None)
+    return Split(rows.join(big, "dataset_id", "left_anti"), rows.join(big, "dataset_id", "left_semi"))
+
+
+def split_series(series: DataFrame, limit: int | None = None) -> Split:
+    """Split series rows by the size of their upload (counted on ``series`` itself)."""
+    return split_by_upload(series, large_uploads(series, limit))
+
+
+def load_series_parts(spark: SparkSession, source_dir: str) -> Split:
+    """Series rows of every upload, split by upload size (counted on the raw lines)."""
+    raw = read_table(spark, source_dir, "sales_rows")
+    return split_by_upload(series_from_lines(raw), large_uploads(raw))
+
+
+def load_series_modes_parts(spark: SparkSession, source_dir: str) -> Split:
+    """Series rows in both analysis modes, split by upload size."""
+    raw = read_table(spark, source_dir, "sales_rows")
+    modes = with_modes(series_from_lines(raw), read_table(spark, source_dir, "holiday_calendar"))
+    return split_by_upload(modes, large_uploads(raw))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ritma.functions import calendar as cal
 from ritma.functions.parsing import measure_value, parse_date_text, round_half_up
 from ritma.operators import kernel, periods
-from ritma.plans.common import SERIES, load_series
+from ritma.plans.common import SERIES, load_series, split_series
 from ritma.plans.profiling import date_column_candidates, measure_types
 from ritma.plans.series import trend_overlay_layers
 from ritma.plans.store import output_dir, series_results
@@ -60,7 +60,7 @@ def annotate_points(
         upto = Window.partitionBy(*SERIES).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
         annotated = annotated.withColumn("run__working", F.sum("_working").over(upto))
     else:
-        annotated = kernel.annotate(points, SERIES, running=["_working"])
+        annotated = kernel.annotate_parts(split_series(points), SERIES, running=["_working"])
     pct = F.when(F.col("prev_value") == 0, F.lit(0.0)).otherwise(round_half_up(F.col("pct_change"), 2))
     working_axis = working_only and not hide_non_working
     x_label = F.col("run__working").cast("string") if working_axis else cal.day_label("ts")
@@ -165,4 +165,4 @@ def dashboard_analysis(spark: SparkSession, source_dir: str, out_dir: str | None
     fresh = series_results(series, SERIES).withColumn("analysis_mode", F.lit("full"))
     merged = store_ops.merge_results(read_table(spark, source_dir, "analysis_results"), fresh, store_ops.run_time())
     snapshots.write_snapshot(merged, output_dir(spark, "dashboard_analysis", source_dir, out_dir))
-    return trend_overlay_layers(kernel.annotate(series, SERIES, sharp_min_points=3))
+    return trend_overlay_layers(kernel.annotate_parts(split_series(series), SERIES, sharp_min_points=3))

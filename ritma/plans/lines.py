@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritma.functions import calendar as cal
-from ritma.operators.positions import sequence_rows
+from ritma.operators.positions import sequence_parts
+from ritma.plans.common import large_uploads, split_by_upload
 from ritma.plans.sql_fragments import HOLIDAYS_CTE, TYPED_LINES_CTE
 from ritma.sources.sales import (
     MEASURES,
@@ -103,7 +104,8 @@ def drop_invalid(spark: SparkSession, source_dir: str) -> DataFrame:
 def prepare_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each upload's dated lines in time order: ``seq`` is the 0-based position by (ts, line_no)."""
     dated = _dated(spark, source_dir, "ts")
-    seq = sequence_rows(dated, ["dataset_id"], ["ts", "line_no"], pos_col="seq", size_col=None)
+    parts = split_by_upload(dated, large_uploads(read_table(spark, source_dir, "sales_rows")))
+    seq = sequence_parts(parts, ["dataset_id"], ["ts", "line_no"], pos_col="seq", size_col=None)
     return seq.select("dataset_id", "line_no", "ts", "seq")
 
 
@@ -286,10 +288,11 @@ def working_index(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = cal.with_working_day(dated, _holidays(spark, source_dir)).withColumn(
         "_working", F.col("is_working_day").cast("long")
     )
-    seq = sequence_rows(
+    parts = split_by_upload(
         flagged.select("dataset_id", "line_no", "ts", "is_working_day", "_working"),
-        ["dataset_id"], ["ts", "line_no"], running=["_working"], size_col=None,
+        large_uploads(read_table(spark, source_dir, "sales_rows")),
     )
+    seq = sequence_parts(parts, ["dataset_id"], ["ts", "line_no"], running=["_working"], size_col=None)
     return seq.select(
         "dataset_id", "line_no", "ts", "is_working_day", F.col("run__working").alias("working_index")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ritma.functions.parsing import round_half_up
 from ritma.operators import kernel, periods
-from ritma.plans.common import SERIES, SERIES_MODE, load_series, load_series_modes
+from ritma.plans.common import SERIES, SERIES_MODE, Split, load_series, load_series_modes, load_series_parts
 from ritma.plans.sql_fragments import (
     SERIES_CTE,
     TYPED_LINES_CTE,
@@ -291,10 +291,10 @@ def monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:
     A month of a large upload can hold many rows, so this uses the balanced
     (range-partitioned) kernel rather than one window per month.
     """
-    series = load_series(spark, source_dir).withColumns(
-        {"year": F.year("ts").cast("int"), "month": F.month("ts").cast("int")}
-    )
-    rows = kernel.annotate(series, MONTH)
+    parts = load_series_parts(spark, source_dir)
+    ym = {"year": F.year("ts").cast("int"), "month": F.month("ts").cast("int")}
+    parts = Split(parts.small.withColumns(ym), parts.large.withColumns(ym) if parts.large is not None else None)
+    rows = kernel.annotate_parts(parts, MONTH)
     return rows.select(
         *MONTH, "line_no", "pos", "value", "trend_value", "is_anomaly",
         round_half_up(F.col("pct_change"), 2).alias("pct_change"), "trend",

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from ritma.functions.parsing import round_half_up
 from ritma.operators import kernel
-from ritma.operators.positions import exact_median, sequence_rows
-from ritma.plans.common import FULL, SERIES, SERIES_MODE, load_series, load_series_modes
+from ritma.operators.positions import exact_median, sequence_parts
+from ritma.plans.common import (
+    FULL,
+    SERIES,
+    SERIES_MODE,
+    load_series,
+    load_series_modes_parts,
+    load_series_parts,
+)
 from ritma.plans.sql_fragments import (
     HOLIDAYS_CTE,
     SERIES_CTE,
@@ -44,7 +51,7 @@ modes AS (
 
 def row_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Position of every series row in both analysis modes (working-day rows renumbered)."""
-    seq = sequence_rows(load_series_modes(spark, source_dir), SERIES_MODE, ["ts", "line_no"])
+    seq = sequence_parts(load_series_modes_parts(spark, source_dir), SERIES_MODE, ["ts", "line_no"])
     return seq.select("dataset_id", "column_name", "analysis_mode", "line_no", "pos")
 
 
@@ -56,12 +63,16 @@ FROM modes"""
 
 
 def _annotated(spark, source_dir, **kw) -> DataFrame:
-    return kernel.annotate(load_series(spark, source_dir), SERIES, **kw)
+    return kernel.annotate_parts(load_series_parts(spark, source_dir), SERIES, **kw)
+
+
+def _steps(spark, source_dir, **kw) -> DataFrame:
+    return kernel.steps_parts(load_series_parts(spark, source_dir), SERIES, **kw)
 
 
 def first_difference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each series row's change from the previous row (null on the first)."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = _steps(spark, source_dir)
     return rows.select("dataset_id", "column_name", "line_no", "pos", "diff")
 
 
@@ -71,7 +82,7 @@ SELECT dataset_id, column_name, line_no, pos, diff FROM steps"""
 
 def pct_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each series row's percent change from the previous row (null on a zero base)."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = _steps(spark, source_dir)
     return rows.select("dataset_id", "column_name", "line_no", "pos", "pct_change")
 
 
@@ -117,7 +128,7 @@ FROM steps JOIN stats USING (dataset_id, column_name)"""
 
 def change_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every nonzero step with its start and end line and timestamp, as increase or decrease."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES, carry=["line_no", "ts"])
+    rows = _steps(spark, source_dir, carry=["line_no", "ts"])
     return rows.where(F.col("diff") != 0).select(
         "dataset_id",
         "column_name",
@@ -193,27 +204,38 @@ UNION ALL SELECT dataset_id, column_name, 'sharp_down', line_no, ts, value FROM
 
 
 def _summary(spark, source_dir, **kw) -> DataFrame:
-    return kernel.summarize(load_series(spark, source_dir), SERIES, **kw)
+    return kernel.summarize_parts(load_series_parts(spark, source_dir), SERIES, **kw)
 
 
 def summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, exact median, population std, min, max and count of every series.
 
-    Plain partial aggregates, plus the exact median from a range-partitioned
-    rank (no task ever buffers a whole series).
+    Plain partial aggregates.  Series of uploads below the size limit use
+    Spark's exact ``median``; larger ones take the median from a
+    range-partitioned rank, so no task ever buffers a whole large series.
     """
-    series = load_series(spark, source_dir)
-    median, frozen = exact_median(series, SERIES, "value", ["ts", "line_no"], return_input=True)
-    stats = frozen.groupBy(*SERIES).agg(
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.count(F.lit(1)).alias("count"),
-    )
-    return stats.join(median, SERIES).select(
-        *SERIES, "mean", "median", "std", "min", "max", "count"
-    )
+    parts = load_series_parts(spark, source_dir)
+
+    def basic(df, median=None):
+        aggs = [
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.count(F.lit(1)).alias("count"),
+        ]
+        if median is None:
+            aggs.insert(1, F.median("value").alias("median"))
+        out = df.groupBy(*SERIES).agg(*aggs)
+        if median is not None:
+            out = out.join(median, SERIES)
+        return out.select(*SERIES, "mean", "median", "std", "min", "max", "count")
+
+    out = basic(parts.small)
+    if parts.large is not None:
+        median, frozen = exact_median(parts.large, SERIES, "value", ["ts", "line_no"], return_input=True)
+        out = out.unionByName(basic(frozen, median))
+    return out
 
 
 SUMMARY_STATS_SQL = f"""WITH {SERIES_CTE}
@@ -241,7 +263,7 @@ def approx_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def linear_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares slope and intercept of every series over row position."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = _steps(spark, source_dir)
     stats = kernel.group_stats(rows, SERIES)
     return stats.select(*SERIES, "slope", "intercept")
 
@@ -252,7 +274,7 @@ SELECT dataset_id, column_name, slope, intercept FROM stats"""
 
 def trend_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     """``|slope| / std`` of every series (0 when std is 0)."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = _steps(spark, source_dir)
     return kernel.group_stats(rows, SERIES).select(*SERIES, "strength")
 
 
@@ -263,7 +285,7 @@ FROM stats"""
 
 def classify_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trend label of every series."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = _steps(spark, source_dir)
     return kernel.group_stats(rows, SERIES).select(*SERIES, "trend")
 
 
@@ -273,7 +295,7 @@ SELECT dataset_id, column_name, {trend_sql()} AS trend FROM stats"""
 
 def change_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum and count of the rises and of the falls of every series."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = _steps(spark, source_dir)
     return kernel.group_stats(rows, SERIES).select(
         *SERIES, "total_increase", "increase_count", "total_decrease", "decrease_count"
     )
@@ -290,7 +312,7 @@ FROM steps GROUP BY dataset_id, column_name"""
 
 def pct_change_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, largest and smallest percent step of every series (0 when none)."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = _steps(spark, source_dir)
     return kernel.group_stats(rows, SERIES).select(
         *SERIES, "avg_pct_change", "max_pct_change", "min_pct_change"
     )
@@ -348,7 +370,7 @@ FROM stats JOIN a USING (dataset_id, column_name) JOIN m USING (dataset_id, colu
 
 def dual_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The summary of every upload and measure over all days and over working days only."""
-    s = kernel.summarize(load_series_modes(spark, source_dir), SERIES_MODE, with_median=True)
+    s = kernel.summarize_parts(load_series_modes_parts(spark, source_dir), SERIES_MODE, with_median=True)
     return s.select(
         *SERIES_MODE, "mean", "median", "std", "min", "max",
         F.col("n").alias("count"), "anomaly_count", "trend",
@@ -382,10 +404,10 @@ def series_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     ``dropped_rows`` count the upload's distinct lines and those without a valid
     date or value.
     """
-    modes = load_series_modes(spark, source_dir)
-    s = kernel.summarize(modes, SERIES_MODE, with_median=True, with_positions=True)
+    parts = load_series_modes_parts(spark, source_dir)
+    s = kernel.summarize_parts(parts, SERIES_MODE, with_median=True, with_positions=True)
     valid = (
-        modes.where(F.col("analysis_mode") == FULL)
+        load_series(spark, source_dir)
         .groupBy(*SERIES)
         .agg(F.count(F.lit(1)).alias("valid_rows"))
     )

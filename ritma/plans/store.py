@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritma.operators import kernel
-from ritma.plans.common import FULL, SERIES, SERIES_MODE, load_series, series_from_lines, with_modes
+from ritma.plans.common import (
+    FULL,
+    SERIES,
+    SERIES_MODE,
+    load_series,
+    load_series_parts,
+    series_from_lines,
+    split_series,
+    with_modes,
+)
 from ritma.plans.sql_fragments import SERIES_CTE, STATS_CTE_TEMPLATE, STEPS_CTE, trend_sql
 from ritma.session import work_path
 from ritma.sources import results as store_ops
@@ -30,7 +39,7 @@ def output_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | No
 def series_results(series: DataFrame, keys: list[str]) -> DataFrame:
     """Stored-result metrics of every non-empty series: count, mean, median, std,
     min, max, anomaly count and trend."""
-    s = kernel.summarize(series, keys, with_median=True)
+    s = kernel.summarize_parts(split_series(series), keys, with_median=True)
     return s.select(
         *keys, "mean", "median", "std", "min", "max", F.col("n").alias("count"), "anomaly_count", "trend"
     )
@@ -140,7 +149,7 @@ WHERE dataset_id IS NULL OR dataset_id NOT IN (SELECT dataset_id FROM datasets)"
 
 def stale_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored full-mode results whose row count or trend no longer matches the data."""
-    rows = kernel.steps(load_series(spark, source_dir), SERIES)
+    rows = kernel.steps_parts(load_series_parts(spark, source_dir), SERIES)
     current = kernel.group_stats(rows, SERIES).select(*SERIES, "n", "trend")
     return store_ops.stale_results(read_table(spark, source_dir, "analysis_results"), current)
 
