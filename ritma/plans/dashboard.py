@@ -14,7 +14,7 @@ from ritma.plans.common import SERIES, load_series, split_series
 from ritma.plans.profiling import date_column_candidates, measure_types
 from ritma.plans.series import trend_overlay_layers
 from ritma.plans.store import output_dir, series_results
-from ritma.session import broadcast_if_small
+from ritma.session import broadcast_if_small, freeze
 from ritma.sources import results as store_ops
 from ritma.sources import snapshots
 from ritma.sources.sales import MEASURES, TEXT_COLUMNS, distinct_lines
@@ -162,7 +162,8 @@ def dashboard_analysis(spark: SparkSession, source_dir: str, out_dir: str | None
     layers of every analysed series.
     """
     series, _ = chosen_series(spark, source_dir)
-    fresh = series_results(series, SERIES).withColumn("analysis_mode", F.lit("full"))
+    parts = split_series(freeze(series))
+    fresh = series_results(parts, SERIES).withColumn("analysis_mode", F.lit("full"))
     merged = store_ops.merge_results(read_table(spark, source_dir, "analysis_results"), fresh, store_ops.run_time())
     snapshots.write_snapshot(merged, output_dir(spark, "dashboard_analysis", source_dir, out_dir))
-    return trend_overlay_layers(kernel.annotate_parts(split_series(series), SERIES, sharp_min_points=3))
+    return trend_overlay_layers(kernel.annotate_parts(parts, SERIES, sharp_min_points=3))

@@ -12,9 +12,10 @@ from ritma.plans.common import (
     FULL,
     SERIES,
     SERIES_MODE,
-    load_series,
+    large_uploads,
     load_series_parts,
     series_from_lines,
+    split_by_upload,
     split_series,
     with_modes,
 )
@@ -36,10 +37,14 @@ def output_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | No
     return work_path(spark, job, tag)
 
 
-def series_results(series: DataFrame, keys: list[str]) -> DataFrame:
+def series_results(series, keys: list[str]) -> DataFrame:
     """Stored-result metrics of every non-empty series: count, mean, median, std,
-    min, max, anomaly count and trend."""
-    s = kernel.summarize_parts(split_series(series), keys, with_median=True)
+    min, max, anomaly count and trend.
+
+    ``series`` is a frame of series rows, or a split of them by upload size.
+    """
+    parts = split_series(series) if isinstance(series, DataFrame) else series
+    s = kernel.summarize_parts(parts, keys, with_median=True)
     return s.select(
         *keys, "mean", "median", "std", "min", "max", F.col("n").alias("count"), "anomaly_count", "trend"
     )
@@ -47,7 +52,7 @@ def series_results(series: DataFrame, keys: list[str]) -> DataFrame:
 
 def results_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge fresh full-mode summaries of every series into the stored results, as a new snapshot."""
-    fresh = series_results(load_series(spark, source_dir), SERIES).withColumn("analysis_mode", F.lit(FULL))
+    fresh = series_results(load_series_parts(spark, source_dir), SERIES).withColumn("analysis_mode", F.lit(FULL))
     merged = store_ops.merge_results(
         read_table(spark, source_dir, "analysis_results"), fresh, store_ops.run_time()
     )
@@ -107,7 +112,8 @@ def refresh_results(
         raw = read_table(spark, source_dir, "sales_rows").where(_in_batch(lo, hi))
         raw = raw.join(datasets.select("dataset_id").where(_in_batch(lo, hi)), "dataset_id", "left_semi")
         modes = with_modes(series_from_lines(raw), read_table(spark, source_dir, "holiday_calendar"))
-        snapshots.write_snapshot(series_results(modes, SERIES_MODE), batch_dir)
+        parts = split_by_upload(modes, large_uploads(raw))
+        snapshots.write_snapshot(series_results(parts, SERIES_MODE), batch_dir)
         done += 1
 
     parts = [snapshots.latest_snapshot(spark, f"{work_dir}/batch={i:04d}") for i in range(len(bounds))]
