@@ -7,7 +7,7 @@ one small shuffle; the kernel then runs over calendar-bounded groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ritma.functions import calendar as cal
@@ -190,3 +190,29 @@ def weekend_vs_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 WEEKEND_VS_WEEKDAY_SQL = f"""WITH {SERIES_CTE}, {_DAILY_TOTALS},
 f AS (SELECT *, isodow(date) >= 6 AS is_weekend FROM dt)
 {_compare_sql("is_weekend", "NOT is_weekend", "weekend", "weekday")}"""
+
+
+def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per series and day of the week: days with lines, mean and sum of daily totals.
+
+    ``weekday`` runs from 1 (Monday) to 7 (Sunday); ``share_pct`` is the day's
+    share of the series' sum of daily totals (null when that sum is 0).
+    """
+    daily = periods.daily_totals(load_series(spark, source_dir), SERIES)
+    per_day = daily.groupBy(*SERIES, (F.weekday("date") + 1).alias("weekday")).agg(
+        F.first(F.date_format("date", "EEEE")).alias("day_name"),
+        F.count(F.lit(1)).alias("days"),
+        F.avg("total").alias("mean_total"),
+        F.sum("total").alias("total"),
+    )
+    whole = F.sum("total").over(Window.partitionBy(*SERIES))
+    return per_day.withColumn("share_pct", F.try_divide(F.col("total"), whole) * F.lit(100.0))
+
+
+WEEKDAY_PROFILE_SQL = f"""WITH {SERIES_CTE}, {_DAILY_TOTALS},
+w AS (SELECT dataset_id, column_name, CAST(isodow(date) AS INTEGER) AS weekday, dayname(min(date)) AS day_name,
+        count(*) AS days, avg(total) AS mean_total, sum(total) AS total
+      FROM dt GROUP BY ALL)
+SELECT *, CASE WHEN sum(total) OVER (PARTITION BY dataset_id, column_name) = 0 THEN NULL
+  ELSE total / sum(total) OVER (PARTITION BY dataset_id, column_name) * 100 END AS share_pct
+FROM w"""

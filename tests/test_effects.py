@@ -12,6 +12,7 @@ CASES = [
     (effects.ramadan_uplift, effects.RAMADAN_UPLIFT_SQL),
     (effects.holiday_effect, effects.HOLIDAY_EFFECT_SQL),
     (effects.weekend_vs_weekday, effects.WEEKEND_VS_WEEKDAY_SQL),
+    (effects.weekday_profile, effects.WEEKDAY_PROFILE_SQL),
 ]
 
 
