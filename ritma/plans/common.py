@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from typing import NamedTuple
 
 from ritma.functions import calendar as cal
-from ritma.session import broadcast_if_small
+from ritma.session import BROADCAST_ROW_LIMIT
 from ritma.sources.sales import MEASURES, distinct_lines, long_measures, typed_lines
 from ritma.sources.tables import read_table
 
@@ -73,9 +73,10 @@ def large_uploads(lines: DataFrame, limit: int | None = None) -> DataFrame | Non
     limit = WINDOW_GROUP_LIMIT if limit is None else limit
     counts = lines.select("dataset_id").groupBy("dataset_id").count()
     big = counts.where(F.col("count") > limit).select("dataset_id")
-    if big.limit(1).count() == 0:
+    found = big.limit(BROADCAST_ROW_LIMIT + 1).count()
+    if found == 0:
         return None
-    return broadcast_if_small(big)
+    return F.broadcast(big) if found <= BROADCAST_ROW_LIMIT else big
 
 
 def split_by_upload(rows: DataFrame, big: DataFrame | None) -> Split:
