@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ritma.functions import calendar as cal
 from ritma.functions.parsing import round_half_up
 from ritma.operators import kernel, periods
 from ritma.plans.common import SERIES, SERIES_MODE, Split, load_series, load_series_modes, load_series_parts
@@ -285,19 +286,45 @@ def yearly_filled_series(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_series(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    working_only: bool = False,
+    hide_non_working: bool = False,
+) -> DataFrame:
     """Per series and month: its raw rows with trend line, anomalies, percent changes and label.
 
-    A month of a large upload can hold many rows, so this uses the balanced
-    (range-partitioned) kernel rather than one window per month.
+    By default every row is kept.  With ``working_only`` the rows gain
+    ``is_working_day`` and a running ``working_index`` of working-day rows (a
+    compact x axis for charts); with ``hide_non_working`` as well, rows on
+    weekends and holidays are dropped before the analysis.  Months of large
+    uploads go through the balanced sequencer rather than one window per month.
     """
     parts = load_series_parts(spark, source_dir)
+    holidays = read_table(spark, source_dir, "holiday_calendar")
     ym = {"year": F.year("ts").cast("int"), "month": F.month("ts").cast("int")}
-    parts = Split(parts.small.withColumns(ym), parts.large.withColumns(ym) if parts.large is not None else None)
-    rows = kernel.annotate_parts(parts, MONTH)
+
+    def prepare(df):
+        if df is None:
+            return None
+        df = df.withColumns(ym)
+        if working_only:
+            df = cal.with_working_day(df, holidays).drop("date", "is_weekend", "is_holiday", "holiday_name")
+            if hide_non_working:
+                df = df.where("is_working_day")
+            df = df.withColumn("_working", F.col("is_working_day").cast("long"))
+        return df
+
+    parts = Split(prepare(parts.small), prepare(parts.large))
+    running = ["_working"] if working_only else []
+    rows = kernel.annotate_parts(parts, MONTH, running=running)
+    extra = []
+    if working_only:
+        extra = ["is_working_day", F.col("run__working").alias("working_index")]
     return rows.select(
         *MONTH, "line_no", "pos", "value", "trend_value", "is_anomaly",
-        round_half_up(F.col("pct_change"), 2).alias("pct_change"), "trend",
+        round_half_up(F.col("pct_change"), 2).alias("pct_change"), "trend", *extra,
     )
 
 

@@ -37,3 +37,11 @@ def test_mixed_split_matches_reference_sql(spark, sf_small, monkeypatch):
     monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 300)
     assert_same_rows(series.series_analysis(spark, sf_small), series.SERIES_ANALYSIS_SQL, sf_small)
     assert_same_rows(series.row_position(spark, sf_small), series.ROW_POSITION_SQL, sf_small)
+
+
+def test_working_index_agrees_across_paths(spark, sf_small, monkeypatch):
+    cols = ["dataset_id", "column_name", "line_no", "pos", "working_index", "is_working_day"]
+    small = periods.monthly_series(spark, sf_small, working_only=True).select(*cols)
+    monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 0)
+    large = periods.monthly_series(spark, sf_small, working_only=True).select(*cols)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0

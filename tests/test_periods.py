@@ -29,3 +29,20 @@ def test_reports_without_fixed_output_run(spark, sf_small):
     for job in (periods.yearly_filled_series, periods.monthly_summary):
         df = job(spark, sf_small)
         assert df.count() > 0
+
+
+def test_monthly_series_working_day_options(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    indexed = periods.monthly_series(spark, sf_small, working_only=True)
+    full = periods.monthly_series(spark, sf_small)
+    assert indexed.count() == full.count()
+    # The index counts working-day rows up to each row inside its series-month.
+    first = indexed.where("pos = 0")
+    assert first.where("working_index != CAST(is_working_day AS BIGINT)").count() == 0
+    hidden = periods.monthly_series(spark, sf_small, working_only=True, hide_non_working=True)
+    assert hidden.where(~F.col("is_working_day")).count() == 0
+    assert hidden.count() == indexed.where("is_working_day").count()
+    last = hidden.groupBy("dataset_id", "column_name", "year", "month").agg(
+        F.max("pos").alias("p"), F.max("working_index").alias("w"))
+    assert last.where("w != p + 1").count() == 0
