@@ -1,6 +1,6 @@
-"""Shared SQL building blocks for the reference queries that test the jobs.
+"""Shared SQL building blocks for the expected-result queries that test the jobs.
 
-The reference queries state in plain SQL (DuckDB dialect, over the stored
+Each statement says in plain SQL (DuckDB dialect, over the stored
 tables registered as views under their own names) what a job returns; tests
 compare each job with its query.  These fragments are the common ``WITH``
 clauses: one copy per line, typed dates and measures, and the series rows.

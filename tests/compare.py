@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference SQL query run by DuckDB."""
+"""Compare a Spark result with a expected-result SQL query run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Business analyses against their reference SQL on the stored test tables."""
+"""Business analyses against their expected-result SQL on the stored test tables."""
 
 import pytest
 
@@ -17,5 +17,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_expected_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sql, sf_small)

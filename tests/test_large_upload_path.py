@@ -2,7 +2,7 @@
 
 With the size limit at 0 every upload counts as large, so every series goes
 through the range-partitioned sequencer; the results must still match the
-reference SQL.
+expected-result SQL.
 """
 
 import pytest
@@ -27,12 +27,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_large_upload_path_matches_reference_sql(spark, sf_small, job, sql, monkeypatch):
+def test_large_upload_path_matches_expected_sql(spark, sf_small, job, sql, monkeypatch):
     monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 0)
     assert_same_rows(job(spark, sf_small), sql, sf_small)
 
 
-def test_mixed_split_matches_reference_sql(spark, sf_small, monkeypatch):
+def test_mixed_split_matches_expected_sql(spark, sf_small, monkeypatch):
     # A limit between upload sizes sends some uploads each way.
     monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 300)
     assert_same_rows(series.series_analysis(spark, sf_small), series.SERIES_ANALYSIS_SQL, sf_small)

@@ -1,4 +1,4 @@
-"""Profiling and ingestion jobs against their reference SQL."""
+"""Profiling and ingestion jobs against their expected-result SQL."""
 
 import pytest
 
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_expected_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sql, sf_small)
 
 

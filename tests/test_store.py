@@ -1,4 +1,4 @@
-"""Stored-results jobs: reference SQL where the output is fixed, merge rules otherwise."""
+"""Stored-results jobs: expected-result SQL where the output is fixed, merge rules otherwise."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_expected_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sql, sf_small)
 
 
