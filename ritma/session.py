@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It comes from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``).
     Jobs that cut lineage or write intermediate tables need it, because on a
-    cluster only a shared folder survives the loss of an executor.
+    cluster only a shared folder survives the loss of an executor; a cluster
+    session without it is an error.  A local-mode session without it gets a
+    fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,9 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session has one filesystem, so a fresh local folder is shared.
+        configured = tempfile.mkdtemp(prefix="ritma-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
