@@ -98,13 +98,20 @@ def workbook_rows(cells: DataFrame, datasets: DataFrame) -> DataFrame:
     ``dataset_id, row_idx, ts, id_produk, kategori`` and the eight measures.
     Missing cells give null.  When a header repeats, its leftmost column wins.
     """
-    sheet = chosen_sheet_cells(cells, datasets)
-    headers = sheet.where(F.col("row_idx") == 1).select(
-        "dataset_id", "col_idx", header_name(F.col("value")).alias("header")
-    ).where(F.col("header").isin(*KNOWN_HEADERS))
-    data = sheet.where(F.col("row_idx") > 1).join(
-        broadcast_if_small(headers), ["dataset_id", "col_idx"]
+    chosen = broadcast_if_small(chosen_sheets(cells, datasets))
+    # Header cells are read on their own (row 1 reaches the Parquet scan), so
+    # sizing them does not de-duplicate the whole sheet.
+    headers = (
+        cells.where(F.col("row_idx") == 1)
+        .join(chosen, ["dataset_id", "sheet_index"], "left_semi")
+        .select("dataset_id", "col_idx", header_name(F.col("value")).alias("header"))
+        .where(F.col("header").isin(*KNOWN_HEADERS))
+        .distinct()
+    )
+    body = distinct_cells(cells.where(F.col("row_idx") > 1)).join(
+        chosen, ["dataset_id", "sheet_index"], "left_semi"
     )
+    data = body.join(broadcast_if_small(headers), ["dataset_id", "col_idx"])
     number = cell_number()
     nan_free = F.when(~F.isnan(number), number)
     specs = [
