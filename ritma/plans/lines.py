@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ritma.functions import calendar as cal
 from ritma.operators.positions import sequence_parts
 from ritma.plans.common import large_uploads, split_by_upload
-from ritma.plans.sql_fragments import HOLIDAYS_CTE, TYPED_LINES_CTE
+from ritma.plans.sql_fragments import HOLIDAYS_CTE, SERIES_CTE, TYPED_LINES_CTE
 from ritma.sources.sales import (
     MEASURES,
     distinct_lines,
@@ -101,6 +101,10 @@ def drop_invalid(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+DROP_INVALID_SQL = f"""WITH {SERIES_CTE}
+SELECT dataset_id, line_no, column_name, ts, value FROM series"""
+
+
 def prepare_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each upload's dated lines in time order: ``seq`` is the 0-based position by (ts, line_no)."""
     dated = _dated(spark, source_dir, "ts")

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 CASES = [
     (lines.coerce_timestamp, lines.COERCE_TIMESTAMP_SQL),
     (lines.coerce_numeric, lines.COERCE_NUMERIC_SQL),
+    (lines.drop_invalid, lines.DROP_INVALID_SQL),
     (lines.prepare_series, lines.PREPARE_SERIES_SQL),
     (lines.late_arrivals, lines.LATE_ARRIVALS_SQL),
     (lines.filter_year, lines.FILTER_YEAR_SQL),
