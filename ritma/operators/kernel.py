@@ -247,15 +247,6 @@ def summarize(
     return out
 
 
-def group_stats_columns() -> list[str]:
-    """Names of the per-series columns produced by :func:`group_stats`."""
-    return [
-        "n", "mean", "std", "min", "max", "step_sd", "total_increase", "increase_count",
-        "total_decrease", "decrease_count", "avg_pct_change", "max_pct_change",
-        "min_pct_change", "slope", "intercept", "strength", "trend",
-    ]
-
-
 def annotate_bounded(
     points: DataFrame,
     keys: Sequence[str],
@@ -348,20 +339,6 @@ def summarize_bounded(
     )
 
 
-def summarize_annotated(annotated: DataFrame, keys: Sequence[str], *, with_positions: bool = False) -> DataFrame:
-    """One row per group of annotated rows: group statistics and anomaly count."""
-    keys = list(keys)
-    aggs = [F.count_if("is_anomaly").alias("anomaly_count")]
-    if with_positions:
-        aggs.append(
-            F.array_sort(F.collect_list(F.when(F.col("is_anomaly"), F.col("pos")))).alias(
-                "anomaly_positions"
-            )
-        )
-    stat_cols = [c for c in group_stats_columns() if c not in keys]
-    return annotated.groupBy(*keys).agg(*aggs, *[F.first(c).alias(c) for c in stat_cols])
-
-
 def _parts(parts):
     """``(small, large)`` from a split, or all rows as large when given a DataFrame."""
     if isinstance(parts, DataFrame):

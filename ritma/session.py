@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +43,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), "ritma", *parts])
 
 
-def new_run_path(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``."""
-    return work_path(spark, job, uuid.uuid4().hex)
-
-
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -54,6 +54,3 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     writer.parquet(path)
     return path
 
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
