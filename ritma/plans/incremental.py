@@ -1,12 +1,14 @@
 """Incremental monthly totals: merge newly arrived lines into a stored monthly table.
 
 A batch is the set of lines that arrived in a window of time (normally one
-calendar day of ``ingested_at``).  The stored state has two parts, committed
-together as one snapshot: the monthly table (``dataset_id, column_name, year,
-month, total, row_count``) and a ledger part listing the lines counted by that
-batch.  A line already in the ledger is never counted again, so a copy in a
-later batch counts once and rerunning a batch leaves the table unchanged; a
-late line simply adds to its own month.
+calendar day of ``ingested_at``).  Each merge commits one snapshot holding the
+whole monthly table (``dataset_id, column_name, year, month, total,
+row_count``; small, one row per series and month) and a ledger part listing
+only the lines this batch counted, partitioned by ``dataset_id``.  The ledger
+is the union of the committed parts, so no merge rewrites history.  A line
+already in the ledger is never counted again, so a copy in a later batch
+counts once and rerunning a batch leaves the table unchanged; a late line
+simply adds to its own month.
 """
 
 from __future__ import annotations
@@ -20,19 +22,25 @@ from pyspark.sql import functions as F
 from ritma.operators import periods
 from ritma.plans.common import SERIES, series_from_lines
 from ritma.plans.sql_fragments import SERIES_CTE
-from ritma.session import work_path
+from ritma.session import freeze, work_path
 from ritma.sources import snapshots
 from ritma.sources.tables import read_table
 
 MONTH_KEY = [*SERIES, "year", "month"]
 
 
+def _snapshots_root(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/snapshots"
+
+
+def _ledger_root(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/ledger"
+
+
 def _latest(spark: SparkSession, table_dir: str) -> str | None:
     """Newest snapshot whose ``commit`` part finished (it is written last)."""
-    for path in reversed(_snapshot_dirs(spark, table_dir)):
-        if _has(spark, f"{path}/commit/_SUCCESS"):
-            return path
-    return None
+    committed = _committed(spark, table_dir)
+    return committed[-1] if committed else None
 
 
 def _snapshot_dirs(spark: SparkSession, table_dir: str) -> list[str]:
@@ -50,6 +58,27 @@ def _has(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _committed(spark: SparkSession, table_dir: str) -> list[str]:
+    root = _snapshots_root(table_dir)
+    return [p for p in _snapshot_dirs(spark, root) if _has(spark, f"{p}/commit/_SUCCESS")]
+
+
+def read_ledger(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """``dataset_id, line_no`` of every line counted by a committed merge.
+
+    The ledger is one table partitioned by ``batch`` (the snapshot that
+    counted the lines) and ``dataset_id``; parts of merges that never
+    committed are pruned away by their ``batch`` value.
+    """
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in _committed(spark, table_dir)]
+    if not names:
+        return None
+    ledger = spark.read.parquet(_ledger_root(table_dir))
+    return ledger.where(F.col("batch").cast("string").isin(names)).select(
+        F.col("dataset_id").cast("bigint"), "line_no"
+    )
+
+
 def merge_arrivals(spark: SparkSession, raw_batch: DataFrame, table_dir: str) -> str:
     """Merge one batch of raw lines into the monthly table at ``table_dir``.
 
@@ -57,9 +86,10 @@ def merge_arrivals(spark: SparkSession, raw_batch: DataFrame, table_dir: str) ->
     """
     latest = _latest(spark, table_dir)
     new_lines = raw_batch.dropDuplicates(["dataset_id", "line_no"])
-    if latest is not None:
-        ledger = spark.read.parquet(f"{latest}/ledger")
+    ledger = read_ledger(spark, table_dir)
+    if ledger is not None:
         new_lines = new_lines.join(ledger, ["dataset_id", "line_no"], "left_anti")
+    new_lines = freeze(new_lines)
     added = periods.monthly_totals(series_from_lines(new_lines), SERIES).select(
         *SERIES, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         "total", "row_count",
@@ -69,15 +99,14 @@ def merge_arrivals(spark: SparkSession, raw_batch: DataFrame, table_dir: str) ->
         merged = current.unionByName(added).groupBy(*MONTH_KEY).agg(
             F.sum("total").alias("total"), F.sum("row_count").alias("row_count")
         )
-        ledger_parts = spark.read.parquet(f"{latest}/ledger").unionByName(
-            new_lines.select("dataset_id", "line_no")
-        )
     else:
         merged = added
-        ledger_parts = new_lines.select("dataset_id", "line_no")
-    path = f"{table_dir.rstrip('/')}/{snapshots.new_snapshot_name()}"
+    name = snapshots.new_snapshot_name()
+    path = f"{_snapshots_root(table_dir)}/{name}"
     merged.write.mode("errorifexists").parquet(f"{path}/monthly")
-    ledger_parts.write.mode("errorifexists").parquet(f"{path}/ledger")
+    new_lines.select("dataset_id", "line_no").write.mode("errorifexists").partitionBy("dataset_id").parquet(
+        f"{_ledger_root(table_dir)}/batch={name}"
+    )
     spark.range(1).write.mode("errorifexists").parquet(f"{path}/commit")
     return path
 

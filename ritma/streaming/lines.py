@@ -170,11 +170,16 @@ def run_results_refresh(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if _committed(spark, _batch_dir(summaries_dir, batch_id)):
             return
-        write_batch_once(batch, lines_dir, batch_id)
-        all_lines = distinct_lines(spark.read.parquet(*committed_batches(spark, lines_dir)))
-        series = stream_series(all_lines)
-        touched = stream_series(spark.read.parquet(_batch_dir(lines_dir, batch_id))).select(*SERIES).distinct()
-        changed = series.join(broadcast_if_small(touched), SERIES, "left_semi")
+        write_batch_once(batch, lines_dir, batch_id, partition_by=["dataset_id"])
+        done = [int(p.rstrip("/").rsplit("=", 1)[-1]) for p in committed_batches(spark, lines_dir)]
+        stored = spark.read.parquet(lines_dir).withColumn("dataset_id", F.col("dataset_id").cast("bigint"))
+        touched = stream_series(stored.where(F.col("batch") == batch_id)).select(*SERIES).distinct()
+        # The semi-join on the touched uploads prunes the lines table to their
+        # partitions, so a micro-batch reads only the history it needs.
+        uploads = broadcast_if_small(touched.select("dataset_id").distinct())
+        history = stored.where(F.col("batch").isin(done)).join(uploads, "dataset_id", "left_semi")
+        all_lines = distinct_lines(history.drop("batch"))
+        changed = stream_series(all_lines).join(broadcast_if_small(touched), SERIES, "left_semi")
         fresh = summarize(changed).withColumn("analysis_mode", F.lit("full"))
         write_batch_once(fresh, summaries_dir, batch_id)
         latest = snapshots.latest_snapshot(spark, store_dir)
