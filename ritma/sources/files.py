@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from ritma.functions.parsing import round_half_up
 from ritma.operators.positions import sequence_rows
 from ritma.session import broadcast_if_small
 from ritma.sources.sales import DATA_COLUMNS
+from ritma.sources.workbooks import chosen_sheet_cells
 
 # Upper bound on the columns of one CSV line that are read.
 MAX_CSV_COLUMNS = 64
@@ -203,3 +205,48 @@ def read_workbook_uploads(spark: SparkSession, datasets: DataFrame) -> DataFrame
         F.col("dataset_id").cast(LongType()).alias("dataset_id"),
         "sheet_index", "sheet_name", "row_idx", "col_idx", "cell_type", "value", "number_format",
     )
+
+
+def file_sizes(spark: SparkSession, datasets: DataFrame) -> DataFrame:
+    """``dataset_id, size_bytes`` of every registered ``.csv`` or ``.xlsx`` file.
+
+    Only the ``length`` of each file is read (the contents are pruned away).
+    """
+    registry = datasets.where(
+        F.lower(F.col("path_file")).endswith(".csv") | F.lower(F.col("path_file")).endswith(".xlsx")
+    ).select("dataset_id", _normalized(F.col("path_file")).alias("path"))
+    sizes = spark.read.format("binaryFile").load(_paths(registry)).select(
+        _normalized(F.col("path")).alias("path"), F.col("length").alias("size_bytes")
+    )
+    return registry.join(sizes, "path").select("dataset_id", "size_bytes")
+
+
+def upload_file_profile(spark: SparkSession, datasets: DataFrame) -> DataFrame:
+    """Rows, columns and size in MB (bytes / 1024², 2 places) of every registered upload file.
+
+    Rows and columns follow the stored-table profile: distinct data lines and
+    filled data columns of a CSV file; data rows and columns of a workbook's
+    chosen sheet.
+    """
+    csv = read_csv_uploads(spark, datasets).groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("csv_rows"),
+        sum((F.count(F.col(c)) > 0).cast("int") for c in DATA_COLUMNS).alias("csv_columns"),
+    )
+    cells = chosen_sheet_cells(read_workbook_uploads(spark, datasets), datasets)
+    book = cells.groupBy("dataset_id").agg(
+        F.count_distinct(F.when(F.col("row_idx") > 1, F.col("row_idx"))).alias("xlsx_rows"),
+        F.count_distinct("col_idx").alias("xlsx_columns"),
+    )
+    out = (
+        datasets.select("dataset_id", "filename")
+        .join(csv, "dataset_id", "left")
+        .join(book, "dataset_id", "left")
+        .join(file_sizes(spark, datasets), "dataset_id", "left")
+    )
+    return out.select(
+        "dataset_id",
+        "filename",
+        F.coalesce(F.col("csv_rows"), F.col("xlsx_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.col("csv_columns"), F.col("xlsx_columns"), F.lit(0)).cast("int").alias("total_columns"),
+        round_half_up(F.col("size_bytes") / F.lit(1024.0 * 1024.0), 2).alias("size_mb"),
+    )

@@ -97,3 +97,19 @@ def test_workbook_files_become_cells_and_rows(spark, tmp_path):
     plain = registry.withColumn("sheet_name", F.lit(None).cast("string"))
     assert workbook_rows(cells, plain).count() == 0
     assert os.path.exists(path)
+
+
+def test_upload_file_profile(spark, upload_dir, tmp_path):
+    book = tmp_path / "book.xlsx"
+    _xlsx(book)
+    registry = spark.createDataFrame(
+        [(7, "a.csv", str(upload_dir / "a.csv"), None), (8, "b.CSV", str(upload_dir / "b.CSV"), None),
+         (9, "book.xlsx", str(book), "Penjualan")],
+        "dataset_id long, filename string, path_file string, sheet_name string",
+    )
+    got = {r["dataset_id"]: r for r in files.upload_file_profile(spark, registry).collect()}
+    assert (got[7]["total_rows"], got[7]["total_columns"]) == (5, 6)
+    assert (got[8]["total_rows"], got[8]["total_columns"]) == (2, 6)
+    assert (got[9]["total_rows"], got[9]["total_columns"]) == (3, 3)
+    size = os.path.getsize(upload_dir / "a.csv")
+    assert got[7]["size_mb"] == round(size / 1024 / 1024 + 1e-12, 2)
