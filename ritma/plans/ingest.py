@@ -30,13 +30,14 @@ def _slices(spark: SparkSession) -> int:
 def distinct_typed_lines(raw: DataFrame) -> DataFrame:
     """Typed lines, one copy each, range-partitioned by ``(dataset_id, line_no)``.
 
-    The range exchange both removes copies (they fall in the same slice) and
-    keeps each output file to a narrow band of uploads, while a large upload is
-    still cut into many slices.
+    Copies are removed first, so they collapse map-side before any shuffle
+    (even a line delivered a huge number of times reaches a reducer once per
+    map task).  The now unique keys are then range-partitioned, which keeps
+    each output file to a narrow band of uploads while a large upload is still
+    cut into many slices.
     """
-    typed = typed_lines(raw)
-    ranged = typed.repartitionByRange(_slices(raw.sparkSession), "dataset_id", "line_no")
-    return ranged.dropDuplicates(["dataset_id", "line_no"])
+    lines = typed_lines(raw).dropDuplicates(["dataset_id", "line_no"])
+    return lines.repartitionByRange(_slices(raw.sparkSession), "dataset_id", "line_no")
 
 
 def land_csv(raw: DataFrame, out_dir: str) -> dict[str, str]:
