@@ -93,16 +93,20 @@ def series_points(
     )
 
 
-def resolve_columns(lines: DataFrame, datasets: DataFrame) -> DataFrame:
+def resolve_columns(lines: DataFrame, datasets: DataFrame, user_selected: str | None = None) -> DataFrame:
     """Date column and default measure of every CSV upload.
 
     A pinned ``date_column`` (compared without case) wins when it names one of
-    the text columns; otherwise the single detected candidate; otherwise none.
-    Columns: ``dataset_id, date_col, measure, status`` (``ok``, ``no_date``,
-    ``no_measure``).
+    the text columns; otherwise ``user_selected`` when it qualifies as a date
+    column of that upload; otherwise the single detected candidate; otherwise
+    none.  Columns: ``dataset_id, date_col, measure, status`` (``ok``,
+    ``no_date``, ``no_measure``).
     """
-    cands = date_column_candidates(lines).where("is_candidate").groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("column_name").alias("_detected")
+    candidates = date_column_candidates(lines).where("is_candidate")
+    cands = candidates.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.first("column_name").alias("_detected"),
+        F.max(F.col("column_name") == F.lit((user_selected or "").lower())).alias("_user_ok"),
     )
     default = measure_types(lines).where("is_default").select("dataset_id", F.col("column_name").alias("measure"))
     pinned = F.lower(F.trim("date_column"))
@@ -113,7 +117,8 @@ def resolve_columns(lines: DataFrame, datasets: DataFrame) -> DataFrame:
         .join(cands, "dataset_id", "left")
         .join(default, "dataset_id", "left")
     )
-    date_col = F.coalesce(F.col("_pinned"), F.when(F.col("_n") == 1, F.col("_detected")))
+    user = F.when(F.col("_user_ok"), F.lit((user_selected or "").lower()))
+    date_col = F.coalesce(F.col("_pinned"), user, F.when(F.col("_n") == 1, F.col("_detected")))
     out = out.select("dataset_id", date_col.alias("date_col"), "measure")
     status = F.when(F.col("date_col").isNull(), "no_date").when(F.col("measure").isNull(), "no_measure")
     return out.withColumn("status", status.otherwise("ok"))

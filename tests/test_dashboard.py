@@ -40,3 +40,21 @@ def test_dashboard_writes_store_and_layers(spark, sf_small, tmp_path):
     assert snapshots.latest_snapshot(spark, out) is not None
     _, choice = dashboard.chosen_series(spark, sf_small)
     assert choice.where("status = 'ok'").count() > 0
+
+
+def test_date_column_choice_order(spark):
+    from ritma.plans.dashboard import resolve_columns
+
+    # Two uploads made up for the test: both tanggal and kategori hold dates in upload 1.
+    days = [f"2024-01-{d:02d}" for d in range(1, 11)]
+    rows = [(1, i + 2, d, "P", d, "5", None, None, None, None, None, None, None) for i, d in enumerate(days)]
+    rows += [(2, i + 2, d, "P", "x", "5", None, None, None, None, None, None, None) for i, d in enumerate(days)]
+    lines = spark.createDataFrame(rows, "dataset_id long, line_no long, tanggal string, id_produk string, "
+                                        "kategori string, qty string, harga long, total double, "
+                                        "banyak_penjualan long, penjualan_kotor long, diskon long, "
+                                        "penjualan_bersih long, total_uang_diterima double")
+    registry = spark.createDataFrame([(1, None), (2, "Kategori")], "dataset_id long, date_column string")
+    plain = {r["dataset_id"]: r["date_col"] for r in resolve_columns(lines, registry).collect()}
+    assert plain == {1: None, 2: "kategori"}  # several candidates; a pin wins even if it does not parse
+    chosen = {r["dataset_id"]: r["date_col"] for r in resolve_columns(lines, registry, "Tanggal").collect()}
+    assert chosen == {1: "tanggal", 2: "kategori"}
