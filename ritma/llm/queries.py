@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ritma.llm import bpe, token_files
+from ritma.llm import bpe, line_quality, rules, secrets, token_files
 from ritma.session import work_path
 
 
@@ -31,3 +32,48 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json")
     )
     return token_files.read_checksums(spark, path)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    docs = _table(spark, folder, "documents")
+    return rules.apply_rules(docs, rules.order_rules(docs)).drop("failed_rule")
+
+
+def _of_kinds(secrets_column: str, *kinds: str) -> Column:
+    return F.filter(secrets_column, lambda s: s["kind"].isin(*kinds))
+
+
+def _spans(secrets_column: str, kinds: tuple[str, ...]) -> Column:
+    """``kind:start:end`` of the secrets of some kinds, joined by commas."""
+    return F.array_join(
+        F.transform(_of_kinds(secrets_column, *kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of the plain kinds, and all spans."""
+    found = secrets.scan_secrets(_table(spark, folder, "documents"))
+    plain = ("assign", "access", "hex")
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kinds("secrets", kind)).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(_spans("secrets", plain), 256).alias("base_sha256"),
+        _spans("secrets", secrets.KINDS).alias("spans"),
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out of the training."""
+    docs = _table(spark, folder, "documents")
+    model = line_quality.train(docs, _table(spark, folder, "labels").where(~_held_out()))
+    return line_quality.score_documents(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
