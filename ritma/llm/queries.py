@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritma.llm import bpe, line_quality, rules, secrets, token_files
+from ritma.llm import bpe, line_quality, repeats, rules, secrets, token_files
 from ritma.session import work_path
 
 
@@ -77,3 +77,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier one holds."""
+    return repeats.repeat_digests(_table(spark, folder, "documents"))
