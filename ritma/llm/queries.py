@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritma.llm import bpe, line_quality, repeats, rules, secrets, token_files
+from ritma.llm import bpe, line_quality, near_duplicates, repeats, rules, secrets, token_files
 from ritma.session import work_path
 
 
@@ -82,3 +82,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier one holds."""
     return repeats.repeat_digests(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's set size and the smallest id of its group of near duplicates."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
