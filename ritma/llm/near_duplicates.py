@@ -86,7 +86,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for block in W.blocks(batch.column(1), lower=True):
+            for block in W.blocks(batch.column(1), W.LOWER):
                 gram, doc = _sets(block, np.zeros(0, np.uint64))
                 ends = np.searchsorted(doc, np.arange(block.until - block.first + 1))
                 sums = [
@@ -112,7 +112,7 @@ def _prefixes(frequent: np.ndarray):
 
     def places(batch: pa.RecordBatch) -> Iterator[Places]:
         ids = batch.column(0).to_numpy()
-        for block in W.blocks(batch.column(1), lower=True):
+        for block in W.blocks(batch.column(1), W.LOWER):
             gram, doc = _sets(block, frequent)
             first = np.searchsorted(doc, np.arange(block.until - block.first + 1))
             size = np.diff(first)
@@ -134,7 +134,7 @@ def _segments(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in W.blocks(batch.column(1), lower=True):
+            for block in W.blocks(batch.column(1), W.LOWER):
                 gram, doc = _sets(block, np.zeros(0, np.uint64))
                 part = doc * FRAGMENTS + (gram >> np.uint64(62)).astype(np.int64) % FRAGMENTS
                 # Sets are sorted by n-gram, so fragments already lie one after another.

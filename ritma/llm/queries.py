@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritma.llm import bpe, line_quality, near_duplicates, repeats, rules, secrets, token_files
+from ritma.llm import bpe, decontamination, line_quality, near_duplicates, repeats, rules, secrets, token_files
 from ritma.session import work_path
 
 
@@ -87,3 +87,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's set size and the smallest id of its group of near duplicates."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased."""
+    return decontamination.find_contamination(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    )

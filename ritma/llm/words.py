@@ -20,6 +20,13 @@ BLOCK_BYTES = 2 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+# Lower case, and spaces for ASCII punctuation.
+PLAIN = LOWER.copy()
+PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LEFT = np.uint64(0xBF58476D1CE4E5B9)
 _RIGHT = np.uint64(0x94D049BB133111EB)
@@ -61,10 +68,10 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
+def blocks(texts: pa.Array, letters: np.ndarray | None = None) -> Iterator[Block]:
     """Split an array of texts into blocks of words; a null text has none.
 
-    ``lower`` maps A-Z to a-z first.
+    ``letters`` replaces every byte first, such as ``LOWER`` or ``PLAIN``.
     """
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, raw_offsets, raw = texts.buffers()
@@ -75,8 +82,8 @@ def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
         until = int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1
         until = min(max(until, first + 1), len(texts))
         data = raw[bounds[first] : bounds[until]]
-        if lower:
-            data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+        if letters is not None:
+            data = letters[data]
         yield _block(first, until, data, bounds[first : until + 1] - bounds[first])
         first = until
 
