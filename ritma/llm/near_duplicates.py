@@ -37,7 +37,7 @@ PERCENT = 80
 # N-grams that go last in the global order at most; which ones do changes only the time.
 FREQUENT_NGRAMS = 1_000_000
 # N-grams counted at a time by a task, and the documents that make one frequent there.
-COUNTED_NGRAMS = 4_000_000
+COUNTED_NGRAMS = 2_000_000
 FREQUENT_IN = 4
 # Ranges of the n-gram order in which the overlap of whole sets is counted.
 FRAGMENTS = 4
@@ -123,8 +123,8 @@ def _prefixes(frequent: np.ndarray):
     return places
 
 
-def _postings(keys: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    yield pa.RecordBatch.from_arrays(
+def _postings(keys: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
         [pa.array(keys.view(np.int64)), pa.array(owners), pa.array(sizes)], names=["gram", "doc_id", "size"]
     )
 

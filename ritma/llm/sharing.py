@@ -16,25 +16,41 @@ from pyspark.sql import DataFrame
 
 # Keys sorted at a time by a task.
 CHUNK_KEYS = 1_000_000
-# Groups per shuffle partition; one is held in memory at a time.
-GROUPS_PER_PARTITION = 8
+# Groups of keys per shuffle partition; one is held in memory at a time.
+GROUPS_PER_PARTITION = 2
+# Answered entries sent in one row.
+PIECE = 1 << 17
 
 Places = tuple[np.ndarray, np.ndarray, np.ndarray]
 _PACKED = "bucket int, known boolean, keys binary, owners binary, places binary"
 
 
-def _packed(bucket: np.ndarray, buckets: int, known: bool, entries: Places) -> Iterator[pa.RecordBatch]:
+_KINDS = (np.uint64, np.int64, np.int32)
+
+
+def _rows(buckets: list[int], known: bool, packed: list[list[bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(buckets, pa.int32()),
+            pa.array([known] * len(buckets), pa.bool_()),
+            *(pa.array(column, pa.binary()) for column in packed),
+        ],
+        names=["bucket", "known", "keys", "owners", "places"],
+    )
+
+
+def _packed(bucket: np.ndarray, buckets: int, entries: Places) -> pa.RecordBatch:
     """Entries of each bucket as a row, in order of their documents, which compresses well."""
-    if not len(bucket):
-        return
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    columns = [e[order] for e in entries]
     used = np.flatnonzero(edges[1:] > edges[:-1])
-    binary = [[c[edges[b] : edges[b + 1]].tobytes() for b in used] for c in columns]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), pa.array([known] * len(used)), *(pa.array(b, pa.binary()) for b in binary)],
-        names=["bucket", "known", "keys", "owners", "places"],
+    columns = [e[order] if len(e) else e for e in entries]
+    return _rows(used.tolist(), False, [[c[edges[b] : edges[b + 1]].tobytes() for b in used] for c in columns])
+
+
+def _unpacked(rows: list[list[bytes]]) -> Places:
+    return tuple(
+        np.concatenate([np.frombuffer(r[i], kind) for r in rows]) for i, kind in enumerate(_KINDS)
     )
 
 
@@ -53,15 +69,16 @@ def shared_places(
     docs: DataFrame,
     places: Callable[[pa.RecordBatch], Iterator[Places]],
     smaller_only: bool,
-    result: Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
+    result: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch],
     schema: str,
+    keep_keys: bool = True,
 ) -> DataFrame:
     """Entries whose key another document holds.
 
     ``places`` gives a batch's keys (uint64), documents (int64) and positions
     (int32, not negative).  With ``smaller_only``, an entry counts only if a
     document with a smaller id holds the key.  ``result`` turns entries, in
-    pieces, into rows of ``schema``.
+    pieces, into rows of ``schema``; without ``keep_keys`` it gets no keys.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * GROUPS_PER_PARTITION
@@ -82,8 +99,11 @@ def shared_places(
             open_[order] = alone | new
         bucket = (keys % np.uint64(buckets)).astype(np.int64)
         witness = np.where(known, -1, at).astype(np.int32)
-        yield from _packed(bucket[known], buckets, True, (keys[known], owners[known], at[known]))
-        yield from _packed(bucket[open_], buckets, False, (keys[open_], owners[open_], witness[open_]))
+        yield _packed(bucket[open_], buckets, (keys[open_], owners[open_], witness[open_]))
+        told = (keys[known] if keep_keys else keys[:0], owners[known], at[known])
+        for first in range(0, len(told[1]), PIECE):
+            piece = [[x[first : first + PIECE].tobytes()] for x in told]
+            yield _rows([int(owners[first]) % buckets], True, piece)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = [], 0
@@ -97,11 +117,8 @@ def shared_places(
         if chunk:
             yield from ask(chunk)
 
-    def answer(rows: list[tuple[bytes, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-        keys, owners, at = (
-            np.concatenate([np.frombuffer(r[i], kind) for r in rows])
-            for i, kind in enumerate((np.uint64, np.int64, np.int32))
-        )
+    def answer(rows: list[list[bytes]]) -> Places:
+        keys, owners, at = _unpacked(rows)
         order, is_first, alone = _groups(keys, owners)
         keys, owners, at = keys[order], owners[order], at[order]
         if smaller_only:
@@ -110,25 +127,30 @@ def shared_places(
             new = np.append(True, keys[1:] != keys[:-1])
             told = np.logical_or.reduceat(at < 0, np.flatnonzero(new))[np.cumsum(new) - 1]
             shared = (~alone | told) & (at >= 0)
-        yield from result(keys[shared], owners[shared], at[shared])
+        return keys[shared] if keep_keys else keys[:0], owners[shared], at[shared]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rows = None, []
+        current, rows, done, held = None, [], [], 0
         for batch in batches:
             for bucket, known, *packed in zip(*batch.columns, strict=True):
                 packed = [p.as_py() for p in packed]
                 if known.as_py():
-                    yield from result(
-                        *(np.frombuffer(p, k) for p, k in zip(packed, (np.uint64, np.int64, np.int32), strict=True))
-                    )
-                    continue
-                if bucket.as_py() != current and rows:
-                    yield from answer(rows)
-                    rows = []
-                current = bucket.as_py()
-                rows.append(packed)
+                    done.append(_unpacked([packed]))
+                    held += len(done[-1][1])
+                else:
+                    if bucket.as_py() != current and rows:
+                        done.append(answer(rows))
+                        held += len(done[-1][1])
+                        rows = []
+                    current = bucket.as_py()
+                    rows.append(packed)
+                if held >= CHUNK_KEYS:
+                    yield result(*(np.concatenate(x) for x in zip(*done, strict=True)))
+                    done, held = [], 0
         if rows:
-            yield from answer(rows)
+            done.append(answer(rows))
+        if done:
+            yield result(*(np.concatenate(x) for x in zip(*done, strict=True)))
 
     asked = docs.mapInArrow(local, _PACKED).repartition(partitions, "bucket")
     return asked.sortWithinPartitions("bucket").mapInArrow(gather, schema)
@@ -143,9 +165,8 @@ def places_by_document(
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * GROUPS_PER_PARTITION
 
-    def by_owner(keys: np.ndarray, owners: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for batch in _packed(owners % buckets, buckets, True, (keys, owners, at)):
-            yield batch.select(["bucket", "owners", "places"])
+    def by_owner(keys: np.ndarray, owners: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        return _packed(owners % buckets, buckets, (keys, owners, at)).select(["bucket", "owners", "places"])
 
     def collect(rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
         owners = np.concatenate([np.frombuffer(r[0], np.int64) for r in rows])
@@ -168,6 +189,6 @@ def places_by_document(
         if rows:
             yield collect(rows)
 
-    found = shared_places(docs, places, smaller_only, by_owner, "bucket int, owners binary, places binary")
+    found = shared_places(docs, places, smaller_only, by_owner, "bucket int, owners binary, places binary", False)
     found = found.repartition(partitions, "bucket").sortWithinPartitions("bucket")
     return found.mapInArrow(gather, "doc_id long, places array<int>")
