@@ -10,11 +10,15 @@ from pyspark.sql.types import NumericType, StringType
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 _US = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
+# White space that may surround a cell's text.
+_BLANKS = " \t\n\x0b\f\r"
+
+
 def _int(col: Column) -> Column:
     return col.try_cast("int")
 
@@ -28,7 +32,7 @@ def parse_date_text(col: Column | str) -> Column:
     and then cut into fields, which keeps the per-row cost low.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.trim(c.cast("string"))
+    text = F.btrim(c.cast("string"), F.lit(_BLANKS))
     n = F.length(text)
 
     def field(pos: int, size: int) -> Column:
@@ -58,7 +62,7 @@ def parse_decimal_text(col: Column | str) -> Column:
     ``'12 pcs'``, ``'NaN'``, empty text and null give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.trim(c)
+    text = F.btrim(c, F.lit(_BLANKS))
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
@@ -80,4 +84,6 @@ def measure_value(name: str, data_type) -> Column:
 def round_half_up(col: Column, places: int) -> Column:
     """Round to ``places`` decimals with ties toward +infinity."""
     scale = float(10**places)
-    return F.floor(col * scale + F.lit(0.5)) / F.lit(scale)
+    # Doubles from 2^52 on have no fraction, and floor() would not fit a long.
+    scaled = col * scale
+    return F.when(F.abs(scaled) < float(2**52), F.floor(scaled + F.lit(0.5)) / F.lit(scale)).otherwise(col)

@@ -8,17 +8,17 @@ clauses: one copy per line, typed dates and measures, and the series rows.
 
 # Date text of a line read as ISO date, ISO date-time or month-first US date.
 TS_FROM_TANGGAL = r"""CASE
-      WHEN regexp_full_match(trim(tanggal), '\d{4}-\d{2}-\d{2}')
-        THEN try_strptime(trim(tanggal), '%Y-%m-%d')
-      WHEN regexp_full_match(trim(tanggal), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-        THEN try_strptime(trim(tanggal), '%Y-%m-%d %H:%M:%S')
-      WHEN regexp_full_match(trim(tanggal), '\d{1,2}/\d{1,2}/\d{4}')
-        THEN try_strptime(trim(tanggal), '%m/%d/%Y')
+      WHEN regexp_full_match(trim(tanggal, E' \t\n\r\f'), '\d{4}-\d{2}-\d{2}')
+        THEN try_strptime(trim(tanggal, E' \t\n\r\f'), '%Y-%m-%d')
+      WHEN regexp_full_match(trim(tanggal, E' \t\n\r\f'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        THEN try_strptime(trim(tanggal, E' \t\n\r\f'), '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(trim(tanggal, E' \t\n\r\f'), '\d{1,2}/\d{1,2}/\d{4}')
+        THEN try_strptime(trim(tanggal, E' \t\n\r\f'), '%m/%d/%Y')
     END"""
 
 # qty text read as a decimal number.
-QTY_FROM_TEXT = r"""CASE WHEN regexp_full_match(trim(qty), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-      THEN TRY_CAST(trim(qty) AS DOUBLE) END"""
+QTY_FROM_TEXT = r"""CASE WHEN regexp_full_match(trim(qty, E' \t\n\r\f'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+      THEN TRY_CAST(trim(qty, E' \t\n\r\f') AS DOUBLE) END"""
 
 
 def _num(col: str) -> str:

@@ -126,7 +126,12 @@ def refresh_results(
 def results_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute stored results of every series in both modes and merge them, resumably."""
     work_dir = output_dir(spark, "results_refresh", source_dir, out_dir)
-    return refresh_results(spark, source_dir, f"{work_dir}/{snapshots.new_snapshot_name()}")
+    # A run keeps its folder until its store is written, so that the next call resumes it.
+    runs = f"{work_dir}/runs"
+    done = len(snapshots.finished_snapshots(spark, runs))
+    store = refresh_results(spark, source_dir, f"{work_dir}/run={done:06d}")
+    snapshots.write_snapshot(spark.range(1), runs)
+    return store
 
 
 def results_purge(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,252 +1,31 @@
-"""Reading uploaded files themselves: CSV files as lines, workbooks as cells.
-
-Both readers return the stored layouts (``sales_rows`` and ``workbook_cells``),
-so every job runs on uploads straight from storage.  The registry
-(``datasets``: ``dataset_id``, ``path_file``) says which file is which upload.
-
-- CSV files are read as text lines, in parallel across files and file blocks.
-  Line numbers come from the balanced sequencer (a large file is numbered by
-  many tasks); each line is split with the file's own header row, so files
-  with different columns can be read together.  Quoted fields may hold commas
-  but not line breaks.
-- Workbooks cannot be split, so each ``.xlsx`` file is read whole by one task
-  (``binaryFile``) and turned into cell rows by a small per-file reader of the
-  sheet XML; all further work (choosing sheets, pivoting rows) is Spark.
-"""
+"""Uploaded CSV files as sales lines."""
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-import xml.etree.ElementTree as ET
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ritma.functions.parsing import round_half_up
-from ritma.operators.positions import sequence_rows
-from ritma.session import broadcast_if_small
 from ritma.sources.sales import DATA_COLUMNS
-from ritma.sources.workbooks import chosen_sheet_cells
-
-# Upper bound on the columns of one CSV line that are read.
-MAX_CSV_COLUMNS = 64
-
-CELL_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("sheet_index", IntegerType()),
-        StructField("sheet_name", StringType()),
-        StructField("row_idx", IntegerType()),
-        StructField("col_idx", IntegerType()),
-        StructField("cell_type", StringType()),
-        StructField("value", StringType()),
-        StructField("number_format", StringType()),
-    ]
-)
-
-
-def _registry(datasets: DataFrame, extension: str) -> DataFrame:
-    return datasets.where(F.lower(F.col("path_file")).endswith(extension)).select(
-        "dataset_id", F.col("path_file").alias("path")
-    )
-
-
-def _paths(registry: DataFrame) -> list[str]:
-    # File paths are handed to the reader by the driver, as for any Spark read.
-    return [r["path"] for r in registry.select("path").distinct().collect()]
-
-
-def _normalized(col):
-    """File URI as Spark reports it in ``_metadata.file_path``, without the scheme."""
-    return F.regexp_replace(col, r"^file:(//)?", "")
-
-
-def canonical_header(col):
-    """Header text lower-cased and trimmed, spaces turned into '_'."""
-    return F.regexp_replace(F.lower(F.trim(col)), r"\s+", "_")
-
-
-def read_csv_uploads(spark: SparkSession, datasets: DataFrame) -> DataFrame:
-    """The ``sales_rows`` layout read from the registry's ``.csv`` files.
-
-    Every cell stays text (the jobs parse it); ``line_no`` is the physical line
-    (2 and up; line 1 holds the headers) and ``ingested_at`` the file's
-    modification time.  Columns a file lacks are null.
-    """
-    registry = _registry(datasets, ".csv")
-    paths = _paths(registry)
-    schema = StructType([StructField(f"c{i}", StringType()) for i in range(MAX_CSV_COLUMNS)])
-    text = spark.read.text(paths).select(
-        "value",
-        _normalized(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.monotonically_increasing_id().alias("_read_order"),
-    )
-    numbered = sequence_rows(text, ["path"], ["block", "_read_order"], pos_col="_idx", size_col=None)
-    ddl = ", ".join(f"{f.name} STRING" for f in schema.fields)
-    cells = F.from_csv(F.col("value"), ddl, {"escape": '"'})
-    parsed = numbered.select(
-        "path",
-        (F.col("_idx") + 1).alias("line_no"),
-        "modified",
-        F.array(*[cells[f"c{i}"] for i in range(MAX_CSV_COLUMNS)]).alias("cells"),
-        F.trim(F.col("value")).alias("_raw"),
-    )
-    headers = parsed.where(F.col("line_no") == 1).select(
-        "path", F.transform("cells", canonical_header).alias("header")
-    )
-    lines = parsed.where((F.col("line_no") > 1) & (F.col("_raw") != "")).join(
-        broadcast_if_small(headers), "path"
-    )
-    lookup = {
-        c: F.element_at("cells", F.array_position("header", F.lit(c)).cast("int"))
-        for c in DATA_COLUMNS
-    }
-    out = lines.join(broadcast_if_small(registry.withColumn("path", _normalized(F.col("path")))), "path")
-    return out.select(
-        F.col("dataset_id").cast("bigint"),
-        F.col("line_no").cast("bigint"),
-        *[F.when(F.array_position("header", F.lit(c)) > 0, expr).alias(c) for c, expr in lookup.items()],
-        F.col("modified").cast("timestamp_ntz").alias("ingested_at"),
-    )
 
 
-# --- workbooks -------------------------------------------------------------------
+def read_csv_upload(spark: SparkSession, path: str, dataset_id: int) -> DataFrame:
+    """An uploaded file's records in the layout of ``sales_rows``, all data columns as text.
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-# Built-in date and time number formats of the file format, by format id (14-22, 45-47).
-BUILTIN_DATE_FORMATS = {
-    14: "m/d/yyyy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 18: "h:mm AM/PM",
-    19: "h:mm:ss AM/PM", 20: "h:mm", 21: "h:mm:ss", 22: "m/d/yyyy h:mm",
-    45: "mm:ss", 46: "[h]:mm:ss", 47: "mmss.0",
-}
-
-
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n
-
-
-def workbook_cells_of(path: str, content: bytes) -> Iterator[tuple]:
-    """Cell rows ``(path, sheet_index, sheet_name, row_idx, col_idx, cell_type, value,
-    number_format)`` of one ``.xlsx`` file; empty cells are skipped."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        names = set(book.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(book.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        formats = {}
-        if "xl/styles.xml" in names:
-            styles = ET.fromstring(book.read("xl/styles.xml"))
-            custom = {int(f.get("numFmtId")): f.get("formatCode") for f in styles.iter(f"{{{_NS['m']}}}numFmt")}
-            xfs = styles.find("m:cellXfs", _NS)
-            for i, xf in enumerate(xfs.findall("m:xf", _NS) if xfs is not None else []):
-                fid = int(xf.get("numFmtId", "0"))
-                formats[i] = custom.get(fid) or BUILTIN_DATE_FORMATS.get(fid) or ("General" if fid == 0 else str(fid))
-        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels}
-        workbook = ET.fromstring(book.read("xl/workbook.xml"))
-        for sheet_index, sheet in enumerate(workbook.find("m:sheets", _NS)):
-            target = targets[sheet.get(_REL)].lstrip("/")
-            target = target if target.startswith("xl/") else f"xl/{target}"
-            root = ET.fromstring(book.read(target))
-            for c in root.iter(f"{{{_NS['m']}}}c"):
-                kind = c.get("t", "n")
-                v = c.find("m:v", _NS)
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                    cell_type, value, fmt = "s", text, None
-                elif v is None or v.text is None:
-                    continue
-                elif kind == "s":
-                    cell_type, value, fmt = "s", shared[int(v.text)], None
-                elif kind in ("str", "e"):
-                    cell_type, value, fmt = "s", v.text, None
-                else:
-                    cell_type, value = "n", v.text
-                    fmt = formats.get(int(c.get("s", "0")), "General")
-                ref = c.get("r")
-                row = int(re.search(r"\d+", ref).group(0))
-                yield (path, sheet_index, sheet.get("name"), row, _column_index(ref), cell_type, value, fmt)
-
-
-def _cells_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(workbook_cells_of(path, content))
-        yield pd.DataFrame(rows, columns=CELL_SCHEMA.fieldNames())
-
-
-def read_workbook_uploads(spark: SparkSession, datasets: DataFrame) -> DataFrame:
-    """The ``workbook_cells`` layout read from the registry's ``.xlsx`` files.
-
-    Files are read in parallel, one task per file at most.
+    The first record names the columns; case, and spaces for underscores, do
+    not matter.  Quoted line breaks stay in their cell.  ``line_no`` counts
+    records from 2 on.  Columns that sales lines lack are left out, missing
+    ones are null.
     """
-    registry = _registry(datasets, ".xlsx")
-    files = spark.read.format("binaryFile").load(_paths(registry)).select(
-        _normalized(F.col("path")).alias("path"), "content"
-    )
-    cells = files.mapInPandas(_cells_of_batches, CELL_SCHEMA)
-    out = cells.join(broadcast_if_small(registry.withColumn("path", _normalized(F.col("path")))), "path")
-    return out.select(
-        F.col("dataset_id").cast(LongType()).alias("dataset_id"),
-        "sheet_index", "sheet_name", "row_idx", "col_idx", "cell_type", "value", "number_format",
-    )
-
-
-def file_sizes(spark: SparkSession, datasets: DataFrame) -> DataFrame:
-    """``dataset_id, size_bytes`` of every registered ``.csv`` or ``.xlsx`` file.
-
-    Only the ``length`` of each file is read (the contents are pruned away).
-    """
-    registry = datasets.where(
-        F.lower(F.col("path_file")).endswith(".csv") | F.lower(F.col("path_file")).endswith(".xlsx")
-    ).select("dataset_id", _normalized(F.col("path_file")).alias("path"))
-    sizes = spark.read.format("binaryFile").load(_paths(registry)).select(
-        _normalized(F.col("path")).alias("path"), F.col("length").alias("size_bytes")
-    )
-    return registry.join(sizes, "path").select("dataset_id", "size_bytes")
-
-
-def upload_file_profile(spark: SparkSession, datasets: DataFrame) -> DataFrame:
-    """Rows, columns and size in MB (bytes / 1024², 2 places) of every registered upload file.
-
-    Rows and columns follow the stored-table profile: distinct data lines and
-    filled data columns of a CSV file; data rows and columns of a workbook's
-    chosen sheet.
-    """
-    csv = read_csv_uploads(spark, datasets).groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("csv_rows"),
-        sum((F.count(F.col(c)) > 0).cast("int") for c in DATA_COLUMNS).alias("csv_columns"),
-    )
-    cells = chosen_sheet_cells(read_workbook_uploads(spark, datasets), datasets)
-    book = cells.groupBy("dataset_id").agg(
-        F.count_distinct(F.when(F.col("row_idx") > 1, F.col("row_idx"))).alias("xlsx_rows"),
-        F.count_distinct("col_idx").alias("xlsx_columns"),
-    )
-    out = (
-        datasets.select("dataset_id", "filename")
-        .join(csv, "dataset_id", "left")
-        .join(book, "dataset_id", "left")
-        .join(file_sizes(spark, datasets), "dataset_id", "left")
-    )
-    return out.select(
-        "dataset_id",
-        "filename",
-        F.coalesce(F.col("csv_rows"), F.col("xlsx_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.coalesce(F.col("csv_columns"), F.col("xlsx_columns"), F.lit(0)).cast("int").alias("total_columns"),
-        round_half_up(F.col("size_bytes") / F.lit(1024.0 * 1024.0), 2).alias("size_mb"),
+    # A file whose records may span lines is read by one task, in order.
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    names = {c.strip().lower().replace(" ", "_"): i for i, c in enumerate(rows.columns)}
+    rows = rows.toDF(*(str(i) for i in range(len(rows.columns))))
+    return rows.select(
+        F.lit(dataset_id).cast("long").alias("dataset_id"),
+        (F.monotonically_increasing_id() + 2).alias("line_no"),
+        *(
+            (F.col(str(names[c])) if c in names else F.lit(None).cast("string")).alias(c)
+            for c in DATA_COLUMNS
+        ),
+        F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
     )

@@ -1,22 +1,18 @@
 """Structured Streaming over arriving sales lines.
 
-Lines land as Parquet files in a landing folder, in arrival order.  Three
-streams consume them:
-
-- :func:`run_clean_ingest` keeps a clean, de-duplicated table of dated lines
-  and a quarantine of undated ones (file sinks, exactly once);
-- :func:`run_daily_totals` keeps per-day sums of every series, late lines
-  included (a stateful aggregation in update mode, merged per micro-batch);
-- :func:`run_results_refresh` keeps every series' full-mode summary current
-  by recomputing the series a micro-batch touched and merging them into the
-  stored results.
-
-Copies of a line carry the same arrival time, so de-duplication keeps state
-only for a bounded window of arrival time (the watermark), while lines whose
-*sales date* is months old are still accepted.  A row whose arrival time is
-already behind the watermark can only be a redelivered copy and is dropped.  Every sink is written per
-micro-batch id and skips ids it has already committed, so a restart from the
-checkpoint neither loses nor repeats rows.
+Three streams consume a folder of Parquet files in which sales lines land:
+
+- :func:`run_clean_ingest` keeps every line once, dated or not;
+- :func:`run_daily_totals` keeps per-day sums of every series;
+- :func:`run_results_refresh` keeps every series' full-mode summary and the
+  stored results current.
+
+A line counts once, however often and however late it arrives: each micro-batch
+is compared by key with the lines that earlier batches kept, without a time
+limit.  Every table is a folder of batches.  A batch that is run again after a
+stop writes a new attempt, built from earlier batches only, and readers take
+the newest finished attempt of each batch; so a restart neither loses nor
+repeats rows, wherever the last run stopped.
 """
 
 from __future__ import annotations
@@ -25,100 +21,88 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ritma.operators import periods
 from ritma.plans.common import SERIES
-from ritma.session import broadcast_if_small
 from ritma.sources import results as store_ops
 from ritma.sources import snapshots
 from ritma.sources.sales import MEASURES, distinct_lines, long_measures, typed_lines
 
-ARRIVAL = "_arrival"
-# How far apart in arrival time two deliveries of the same line may be.
-DEDUP_DELAY = "7 days"
 CLEAN_COLUMNS = ["dataset_id", "line_no", "ts", "id_produk", "kategori", *MEASURES, "ingested_at"]
 
+# Typed lines as the streams keep them; a batch without new lines has no file to tell.
+LINES = (
+    "dataset_id long, line_no long, tanggal string, ts timestamp_ntz, id_produk string, kategori string, "
+    + "".join(f"{m} double, " for m in MEASURES)
+    + "ingested_at timestamp_ntz"
+)
 
-def read_line_stream(
-    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = 1
-) -> DataFrame:
-    """Stream of raw lines from the Parquet files of a landing folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+
+def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw lines from ``path``, a folder of Parquet files or a single one."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    # Only a pattern may match a file instead of a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def distinct_stream_lines(raw_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Typed lines, each ``(dataset_id, line_no)`` once across micro-batches and restarts."""
-    typed = typed_lines(raw_stream).withColumn(ARRIVAL, F.col("ingested_at").cast("timestamp"))
-    return typed.withWatermark(ARRIVAL, delay).dropDuplicatesWithinWatermark(["dataset_id", "line_no"])
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Write a new attempt at a micro-batch's part of the table at ``root``; returns its path."""
+    path = f"{root}/{batch_id:010d}-{snapshots.new_snapshot_name()}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return path
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:010d}"
+def batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The newest finished attempt of every batch (with an id below ``before``), oldest first."""
+    newest = {}
+    for path in snapshots.finished_snapshots(spark, root):
+        newest[int(path.rstrip("/").rsplit("/", 1)[-1].split("-", 1)[0])] = path
+    return [path for batch_id, path in sorted(newest.items()) if before is None or batch_id < before]
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``root`` unless that batch is already committed."""
-    path = _batch_dir(root, batch_id)
-    if _committed(df.sparkSession, path):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_lines(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The lines kept at ``root``, or None if there are none yet."""
+    paths = batches(spark, root, before)
+    return spark.read.schema(LINES).parquet(*paths) if paths else None
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def keep_new_lines(raw: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Keep the micro-batch's lines that no earlier batch has, typed, and return them."""
+    spark = raw.sparkSession
+    lines = typed_lines(distinct_lines(raw))
+    kept = read_lines(spark, root, before=batch_id)
+    if kept is not None:
+        lines = lines.join(kept.select("dataset_id", "line_no"), ["dataset_id", "line_no"], "left_anti")
+    path = write_batch(lines, root, batch_id, ("dataset_id",))
+    return spark.read.schema(LINES).parquet(path)
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the committed micro-batch folders under ``root``."""
-    return snapshots.finished_snapshots(spark, root)
+def _run(lines: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Process what has landed, then stop."""
+    query = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    query.trigger(availableNow=True).start().awaitTermination()
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """The newest row of every key over all committed batches (``batch`` orders them)."""
-    paths = committed_batches(spark, root)
-    if not paths:
-        return None
-    rows = spark.read.option("basePath", root).parquet(*paths)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch")
+def run_clean_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Keep every line once below ``out_dir``, partitioned by ``dataset_id``."""
+    _run(lines, lambda batch, batch_id: keep_new_lines(batch, out_dir, batch_id) and None, checkpoint_dir)
 
 
-def _run(query_builder, checkpoint_dir: str, trigger_once: bool = True):
-    q = query_builder.option("checkpointLocation", checkpoint_dir)
-    q = q.trigger(availableNow=True) if trigger_once else q
-    handle = q.start()
-    if trigger_once:
-        handle.awaitTermination()
-    return handle
+def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Dated lines kept by :func:`run_clean_ingest`."""
+    return read_lines(spark, out_dir).where("ts is not null").select(*CLEAN_COLUMNS)
 
 
-def run_clean_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> dict[str, str]:
-    """Append de-duplicated dated lines to ``out_dir/clean`` (partitioned by ``dataset_id``)
-    and undated ones to ``out_dir/quarantine``; process what has landed, then stop."""
-    clean = lines.where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
-    quarantine = lines.where(F.col("ts").isNull()).select("dataset_id", "line_no", "tanggal", "ingested_at")
-    _run(
-        clean.writeStream.format("parquet").partitionBy("dataset_id").option("path", f"{out_dir}/clean"),
-        f"{checkpoint_dir}/clean",
-    )
-    _run(
-        quarantine.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
-        f"{checkpoint_dir}/quarantine",
-    )
-    return {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines without a readable date kept by :func:`run_clean_ingest`."""
+    lines = read_lines(spark, out_dir).where("ts is null")
+    return lines.select("dataset_id", "line_no", "tanggal", "ingested_at")
 
 
 def stream_series(lines: DataFrame) -> DataFrame:
-    """Series rows of a stream of typed lines."""
+    """Series rows of typed lines."""
     dated = lines.where(F.col("ts").isNotNull()).select("dataset_id", "line_no", "ts", *MEASURES)
     return (
         long_measures(dated)
@@ -127,25 +111,25 @@ def stream_series(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> str:
-    """Keep per-day sums and row counts of every series in ``out_dir``.
+def run_daily_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Keep what each micro-batch adds to the days' sums and row counts.
 
-    The running totals live in the stream's state; each micro-batch writes the
-    days it changed, and readers take the newest row per day
-    (:func:`read_daily_totals`).  Late lines update their own day, however late.
+    Late lines add to their own day, however late.
     """
-    totals = periods.daily_totals(stream_series(lines), SERIES)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, out_dir, batch_id)
+        new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
+        write_batch(periods.daily_totals(stream_series(new), SERIES), f"{out_dir}/totals", batch_id)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
-    return out_dir
+    _run(lines, sink, checkpoint_dir)
 
 
-def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
+def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-day totals kept by :func:`run_daily_totals`."""
-    return latest_per_key(spark, out_dir, [*SERIES, "date"])
+    parts = spark.read.parquet(*batches(spark, f"{out_dir}/totals"))
+    return parts.groupBy(*SERIES, "date").agg(
+        F.sum("total").alias("total"), F.sum("row_count").alias("row_count")
+    )
 
 
 def run_results_refresh(
@@ -154,45 +138,41 @@ def run_results_refresh(
     checkpoint_dir: str,
     initial_store: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
-) -> str:
+) -> None:
     """Keep every series' full-mode summary current as lines stream in.
 
-    Per micro-batch: append its lines to ``work_dir/lines``, recompute the
-    summaries of the series it touched from all lines so far (``summarize``
-    maps series rows to one row per series with the stored-result metrics),
-    record them in ``work_dir/summaries`` and merge them into the stored
-    results, written as a new snapshot of ``work_dir/store``.
+    Per micro-batch: keep its lines, recompute the series it touched from all
+    their lines so far (``summarize`` maps series rows to one row per series
+    with the stored-result metrics), and merge them into the stored results of
+    the batch before.
     """
     spark = lines.sparkSession
     lines_dir, summaries_dir, store_dir = (f"{work_dir}/{p}" for p in ("lines", "summaries", "store"))
-    base = lines.select(*CLEAN_COLUMNS).where(F.col("ts").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, _batch_dir(summaries_dir, batch_id)):
-            return
-        write_batch_once(batch, lines_dir, batch_id, partition_by=["dataset_id"])
-        done = [int(p.rstrip("/").rsplit("=", 1)[-1]) for p in committed_batches(spark, lines_dir)]
-        stored = spark.read.parquet(lines_dir).withColumn("dataset_id", F.col("dataset_id").cast("bigint"))
-        touched = stream_series(stored.where(F.col("batch") == batch_id)).select(*SERIES).distinct()
-        # The semi-join on the touched uploads prunes the lines table to their
-        # partitions, so a micro-batch reads only the history it needs.
-        uploads = broadcast_if_small(touched.select("dataset_id").distinct())
-        history = stored.where(F.col("batch").isin(done)).join(uploads, "dataset_id", "left_semi")
-        all_lines = distinct_lines(history.drop("batch"))
-        changed = stream_series(all_lines).join(broadcast_if_small(touched), SERIES, "left_semi")
+        new = keep_new_lines(batch, lines_dir, batch_id)
+        touched = stream_series(new).select(*SERIES).distinct()
+        # The table is partitioned by upload, so only the touched uploads are read.
+        history = read_lines(spark, lines_dir, before=batch_id + 1)
+        history = history.join(touched.select("dataset_id").distinct(), "dataset_id", "left_semi")
+        changed = stream_series(history).join(touched, SERIES, "left_semi")
         fresh = summarize(changed).withColumn("analysis_mode", F.lit("full"))
-        write_batch_once(fresh, summaries_dir, batch_id)
-        latest = snapshots.latest_snapshot(spark, store_dir)
-        current = spark.read.parquet(latest) if latest else initial_store
-        merged = store_ops.merge_results(
-            current, spark.read.parquet(_batch_dir(summaries_dir, batch_id)), store_ops.run_time()
-        )
-        snapshots.write_snapshot(merged, store_dir)
+        path = write_batch(fresh.withColumn("batch", F.lit(batch_id)), summaries_dir, batch_id)
+        before = batches(spark, store_dir, before=batch_id)
+        current = spark.read.parquet(before[-1]) if before else initial_store
+        merged = store_ops.merge_results(current, spark.read.parquet(path).drop("batch"), store_ops.run_time())
+        write_batch(merged, store_dir, batch_id)
 
-    _run(base.writeStream.foreachBatch(sink), checkpoint_dir)
-    return work_dir
+    _run(lines, sink, checkpoint_dir)
 
 
-def read_current_summaries(spark: SparkSession, work_dir: str) -> DataFrame | None:
+def read_current_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest summary of every series kept by :func:`run_results_refresh`."""
-    return latest_per_key(spark, f"{work_dir}/summaries", SERIES)
+    rows = spark.read.parquet(*batches(spark, f"{work_dir}/summaries"))
+    newest = Window.partitionBy(*SERIES).orderBy(F.desc("batch"))
+    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch")
+
+
+def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The stored results after the last micro-batch."""
+    return spark.read.parquet(batches(spark, f"{work_dir}/store")[-1])

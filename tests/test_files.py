@@ -1,115 +1,32 @@
-"""Reading uploaded CSV files and workbooks from storage."""
-
-import datetime as dt
-import os
-import zipfile
-
-import pytest
-from pyspark.sql import functions as F
+"""Reading uploaded CSV files."""
 
 from ritma.plans.common import series_from_lines
-from ritma.sources import files
-from ritma.sources.workbooks import workbook_rows, workbook_sheets
-
-# Sales files made up for the test: a product file and a daily-total file.
-PRODUCT_CSV = """Tanggal,ID_Produk,Kategori,Qty,Harga,Total
-1/2/2024,PRD-1,"Mie, Ayam",10,150000,1500000
-1/3/2024,PRD-1,"Mie, Ayam", 12 ,150000,1800000
-TOTAL,,,,,
-1/4/2024,PRD-2,Bakso,n/a,150000,
-
-1/5/2024,PRD-2,Bakso,7,150000,1050000
-"""
-DAILY_CSV = """Tanggal,Banyak Penjualan,Penjualan Kotor,Diskon,Penjualan Bersih,Total Uang Diterima
-2025-04-01,152,2181000,0,2181000,2181000
-2025-04-02,160,2300000,0,2300000,2300000
-"""
+from ritma.sources.files import read_csv_upload
 
 
-@pytest.fixture()
-def upload_dir(tmp_path):
-    (tmp_path / "a.csv").write_text(PRODUCT_CSV)
-    (tmp_path / "b.CSV").write_text(DAILY_CSV)
-    return tmp_path
-
-
-def test_csv_files_become_sales_lines(spark, upload_dir):
-    registry = spark.createDataFrame(
-        [(7, str(upload_dir / "a.csv")), (8, str(upload_dir / "b.CSV"))], "dataset_id long, path_file string"
+def test_csv_file_becomes_sales_lines(spark, tmp_path):
+    # A sales file made up for the test.
+    (tmp_path / "a.csv").write_text(
+        'Tanggal,ID_Produk,Kategori,Qty,Harga,Total\n'
+        '1/2/2024,PRD-1,"Mie,\nAyam",3,7,21\n'
+        'TOTAL,,,,,\n'
+        '1/4/2024,PRD-2,"say ""hi""", 12 ,5,60\n'
     )
-    lines = files.read_csv_uploads(spark, registry)
-    rows = {(r["dataset_id"], r["line_no"]): r for r in lines.collect()}
-    assert sorted(rows) == [(7, 2), (7, 3), (7, 4), (7, 5), (7, 7), (8, 2), (8, 3)]
-    assert rows[(7, 2)]["kategori"] == "Mie, Ayam" and rows[(7, 3)]["qty"] == " 12 "
-    assert rows[(7, 4)]["tanggal"] == "TOTAL" and rows[(7, 5)]["total"] is None
-    assert rows[(8, 2)]["banyak_penjualan"] == "152" and rows[(8, 2)]["id_produk"] is None
-    series = series_from_lines(lines)
-    got = {(r["dataset_id"], r["column_name"], r["line_no"]): r["value"] for r in series.collect()}
-    assert got[(7, "qty", 3)] == 12.0 and (7, "qty", 5) not in got
-    assert got[(8, "total_uang_diterima", 3)] == 2300000.0
-    assert (7, "qty", 4) not in got  # undated line
-
-
-def _xlsx(path):
-    """Write a two-sheet workbook by hand (made up for the test)."""
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    workbook = (f'<workbook {ns} {rel_ns}><sheets>'
-                '<sheet name="Catatan" sheetId="1" r:id="rId1"/>'
-                '<sheet name="Penjualan" sheetId="2" r:id="rId2"/></sheets></workbook>')
-    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>'
-            '<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/></Relationships>')
-    shared = (f'<sst {ns}><si><t>Tanggal</t></si><si><t>Qty</t></si><si><t>Total</t></si>'
-              '<si><t>note</t></si><si><t>2024-01-09</t></si></sst>')
-    styles = (f'<styleSheet {ns}><numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/></numFmts>'
-              '<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="3"/></cellXfs></styleSheet>')
-    sheet1 = f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="s"><v>3</v></c></row></sheetData></worksheet>'
-    sheet2 = (f'<worksheet {ns}><sheetData>'
-              '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
-              '<row r="2"><c r="A2" s="1"><v>45292</v></c><c r="B2"><v>5</v></c><c r="C2" s="2"><v>1500</v></c></row>'
-              '<row r="3"><c r="A3" s="1"><v>45293</v></c><c r="C3" s="2"><v>900</v></c></row>'
-              '<row r="4"><c r="A4" t="s"><v>4</v></c><c r="B4" t="inlineStr"><is><t> 7 </t></is></c></row>'
-              '</sheetData></worksheet>')
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", workbook)
-        z.writestr("xl/_rels/workbook.xml.rels", rels)
-        z.writestr("xl/sharedStrings.xml", shared)
-        z.writestr("xl/styles.xml", styles)
-        z.writestr("xl/worksheets/sheet1.xml", sheet1)
-        z.writestr("xl/worksheets/sheet2.xml", sheet2)
-
-
-def test_workbook_files_become_cells_and_rows(spark, tmp_path):
-    path = tmp_path / "book.xlsx"
-    _xlsx(path)
-    registry = spark.createDataFrame([(9, str(path), "Penjualan")], "dataset_id long, path_file string, sheet_name string")
-    cells = files.read_workbook_uploads(spark, registry)
-    assert cells.count() == 1 + 3 + 3 + 2 + 2
-    sheets = [(r["sheet_index"], r["sheet_name"]) for r in workbook_sheets(cells).orderBy("sheet_index").collect()]
-    assert sheets == [(0, "Catatan"), (1, "Penjualan")]
-    rows = {r["row_idx"]: r for r in workbook_rows(cells, registry).collect()}
+    lines = read_csv_upload(spark, str(tmp_path / "a.csv"), 7)
+    rows = {r["line_no"]: r for r in lines.collect()}
     assert sorted(rows) == [2, 3, 4]
-    assert rows[2]["ts"] == dt.datetime(2024, 1, 1) and rows[2]["qty"] == 5.0 and rows[2]["total"] == 1500.0
-    assert rows[3]["qty"] is None and rows[3]["total"] == 900.0
-    assert rows[4]["ts"] == dt.datetime(2024, 1, 9) and rows[4]["qty"] == 7.0
-    # Without a registered sheet name the first sheet is read, which has no data headers.
-    plain = registry.withColumn("sheet_name", F.lit(None).cast("string"))
-    assert workbook_rows(cells, plain).count() == 0
-    assert os.path.exists(path)
-
-
-def test_upload_file_profile(spark, upload_dir, tmp_path):
-    book = tmp_path / "book.xlsx"
-    _xlsx(book)
-    registry = spark.createDataFrame(
-        [(7, "a.csv", str(upload_dir / "a.csv"), None), (8, "b.CSV", str(upload_dir / "b.CSV"), None),
-         (9, "book.xlsx", str(book), "Penjualan")],
-        "dataset_id long, filename string, path_file string, sheet_name string",
-    )
-    got = {r["dataset_id"]: r for r in files.upload_file_profile(spark, registry).collect()}
-    assert (got[7]["total_rows"], got[7]["total_columns"]) == (5, 6)
-    assert (got[8]["total_rows"], got[8]["total_columns"]) == (2, 6)
-    assert (got[9]["total_rows"], got[9]["total_columns"]) == (3, 3)
-    size = os.path.getsize(upload_dir / "a.csv")
-    assert got[7]["size_mb"] == round(size / 1024 / 1024 + 1e-12, 2)
+    assert rows[2]["kategori"] == "Mie,\nAyam" and rows[4]["kategori"] == 'say "hi"'
+    assert rows[3]["tanggal"] == "TOTAL" and rows[3]["diskon"] is None
+    values = {(r["column_name"], r["line_no"]): r["value"] for r in series_from_lines(lines).collect()}
+    assert values == {
+        ("qty", 2): 3.0, ("harga", 2): 7.0, ("total", 2): 21.0,
+        ("qty", 4): 12.0, ("harga", 4): 5.0, ("total", 4): 60.0,
+    }
+
+
+def test_columns_far_to_the_right_are_read(spark, tmp_path):
+    # 69 other columns before the one that counts, made up for the test.
+    names = [f"Catatan {i}" for i in range(69)] + ["Penjualan Bersih"]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(70))) + "\n")
+    row = read_csv_upload(spark, str(tmp_path / "wide.csv"), 1).first()
+    assert row["penjualan_bersih"] == "69" and row["tanggal"] is None

@@ -6,7 +6,9 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ritma.functions.parsing import parse_date_text, parse_decimal_text
+from pyspark.sql import functions as F
+
+from ritma.functions.parsing import parse_date_text, parse_decimal_text, round_half_up
 
 digits = st.text(alphabet="0123456789", min_size=1, max_size=5)
 sep = st.sampled_from(["-", "/", " ", ".", ""])
@@ -22,7 +24,7 @@ def date_like(draw):
 
 
 def expected_date(text):
-    s = text.strip(" ")
+    s = text.strip()
     m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?", s)
     try:
         if m:
@@ -46,6 +48,20 @@ def test_date_parser_matches_rules(spark, texts):
         assert got[t] == expected_date(t), t
 
 
+def test_white_space_and_second_sixty(spark):
+    texts = ["\t2024-01-01", "2024-01-01\n", "2024-01-01 10:00:59", "2024-01-01 10:00:60"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r["ts"] for r in df.orderBy("i").select(parse_date_text("t").alias("ts")).collect()]
+    day = dt.datetime(2024, 1, 1)
+    assert got == [day, day, dt.datetime(2024, 1, 1, 10, 0, 59), None]
+
+
+def test_rounding_keeps_large_and_infinite_values(spark):
+    df = spark.createDataFrame([(1e17,), (float("inf"),), (2.345,), (-2.5,)], "x double")
+    got = [r[0] for r in df.select(round_half_up(F.col("x"), 2)).collect()]
+    assert got == [1e17, float("inf"), 2.35, -2.5]
+
+
 number_like = st.one_of(
     st.from_regex(r"\A[ ]{0,2}[+-]?[0-9]{0,4}([.,][0-9]{0,3})?[ ]{0,2}\Z"),
     st.sampled_from(["n/a", "NaN", "-", "12 pcs", "1.234,5", "", " ", "inf", "1e3"]),
@@ -53,7 +69,7 @@ number_like = st.one_of(
 
 
 def expected_number(text):
-    s = text.strip(" ")
+    s = text.strip()
     if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", s):
         return float(s)
     return None
