@@ -18,6 +18,7 @@ repeats rows, wherever the last run stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,8 +65,9 @@ def batches(spark: SparkSession, root: str, before: int | None = None) -> list[s
 
 def read_lines(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The lines kept at ``root``, or None if there are none yet."""
-    paths = batches(spark, root, before)
-    return spark.read.schema(LINES).parquet(*paths) if paths else None
+    # Each batch is partitioned on its own, so Spark has to read them one by one.
+    parts = [spark.read.schema(LINES).parquet(path) for path in batches(spark, root, before)]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def keep_new_lines(raw: DataFrame, root: str, batch_id: int) -> DataFrame:
