@@ -35,10 +35,10 @@ PASSAGE = 64
 DIMENSIONS = 96
 PASSES = 2
 # Words in a larger share of the passages have no weight, but each item's rarest few always have.
-COMMON = 0.05
+COMMON = 0.01
 RAREST = 6
 # Least cosine of a candidate, in the latent space.
-CLOSE = 0.4
+CLOSE = 0.75
 # Shares of the item's and of its answer's words that must appear in order.
 COVERED = 0.7
 ANSWERED = 0.5
@@ -217,7 +217,7 @@ def _candidates(hits: DataFrame, items: Items, weight: np.ndarray, basis: np.nda
     np.add.at(wanted, items.rows, vectors[items.columns])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
     distinct = np.unique(np.column_stack([items.rows, items.columns])[weight[items.columns] > 0], axis=0)
-    fewest = min(3, int(np.bincount(distinct[:, 0], minlength=len(items.ids)).min()))
+    fewest = min(4, int(np.bincount(distinct[:, 0], minlength=len(items.ids)).min()))
 
     def search(places: np.ndarray, columns: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
         # Windows begin at every weighted word and hold those of the next PASSAGE words.
@@ -238,9 +238,10 @@ def _candidates(hits: DataFrame, items: Items, weight: np.ndarray, basis: np.nda
             places, columns = (batch.column(i).flatten().to_numpy() for i in (1, 2))
             doc = np.repeat(np.arange(len(ids)), sizes)
             found = []
-            for first in range(0, len(doc), 20_000):
+            piece = max(1000, 4_000_000 // len(items.ids))
+            for first in range(0, len(doc), piece):
                 # Windows at a piece's end also look at the words that follow it.
-                until = min(first + 20_000, len(doc))
+                until = min(first + piece, len(doc))
                 more = min(until + PASSAGE, len(doc))
                 d, item, place, cosine = search(places[first:more], columns[first:more], doc[first:more])
                 found.append((d, item, place, cosine))

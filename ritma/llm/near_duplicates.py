@@ -8,9 +8,9 @@ fragment and summed per pair, first over prefixes, which rules out most pairs,
 then over the whole sets, which decides.
 
 Groups of copies are not expanded into pairs.  Equal sets fold into one
-representative.  Each other document is first compared with the one document
-it shares most n-grams with as the smallest holder; only pairs that this
-leaves in different components are then compared, and all of those are.
+representative.  Then every n-gram names its least changed holder, and each document
+is compared with the one named most often by its n-grams.  Only pairs that are
+still in different groups are then compared, and all of those are.
 
 A text with fewer than five words has its whole word sequence as its only
 n-gram; one without words has none and is linked with nothing.
@@ -38,9 +38,9 @@ PERCENT = 80
 FREQUENT_NGRAMS = 1_000_000
 # N-grams counted at a time by a task, and the documents that make one frequent there.
 COUNTED_NGRAMS = 2_000_000
-FREQUENT_IN = 4
+FREQUENT_IN = 3
 # Ranges of the n-gram order in which the overlap of whole sets is counted.
-FRAGMENTS = 4
+FRAGMENTS = 3
 
 
 def _sets(block: W.Block, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(frequent: np.ndarray):
-    """Keys of the n-grams in each document's prefix; the position is the set's size."""
+    """Keys of the n-grams in each document's prefix, and their ranks in its set."""
 
     def places(batch: pa.RecordBatch) -> Iterator[Places]:
         ids = batch.column(0).to_numpy()
@@ -117,15 +117,16 @@ def _prefixes(frequent: np.ndarray):
             first = np.searchsorted(doc, np.arange(block.until - block.first + 1))
             size = np.diff(first)
             length = size - -(-PERCENT * size // 100) + 1
-            use = np.arange(len(gram)) - first[doc] < length[doc]
-            yield gram[use], ids[block.first + doc[use]], size[doc[use]].astype(np.int32)
+            rank = np.arange(len(gram)) - first[doc]
+            use = rank < length[doc]
+            yield gram[use], ids[block.first + doc[use]], rank[use].astype(np.int32)
 
     return places
 
 
-def _postings(keys: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+def _postings(keys: np.ndarray, owners: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(owners), pa.array(sizes)], names=["gram", "doc_id", "size"]
+        [pa.array(keys.view(np.int64)), pa.array(owners), pa.array(ranks)], names=["gram", "doc_id", "rank"]
     )
 
 
@@ -136,7 +137,7 @@ def _segments(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for block in W.blocks(batch.column(1), W.LOWER):
                 gram, doc = _sets(block, np.zeros(0, np.uint64))
-                part = doc * FRAGMENTS + (gram >> np.uint64(62)).astype(np.int64) % FRAGMENTS
+                part = doc * FRAGMENTS + ((gram >> np.uint64(32)) * np.uint64(FRAGMENTS) >> np.uint64(32)).astype(np.int64)
                 # Sets are sorted by n-gram, so fragments already lie one after another.
                 first = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
                 lists = pa.ListArray.from_arrays(
@@ -191,14 +192,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = freeze(first_of.where("doc_id <> first").distinct())
 
     shared_places(
-        texts, _prefixes(frequent), False, _postings, "gram long, doc_id long, size int"
+        texts, _prefixes(frequent), False, _postings, "gram long, doc_id long, rank int"
     ).write.parquet(f"{path}/postings")
     postings = spark.read.parquet(f"{path}/postings").join(copies.select("doc_id"), "doc_id", "left_anti")
-    postings = freeze(postings.distinct())
+    # A doc_id that occurs with several texts takes its largest set's size.
+    sizes = signatures.groupBy("doc_id").agg(F.max("size").alias("size"))
+    postings = postings.groupBy("gram", "doc_id").agg(F.min("rank").alias("rank"))
+    postings = freeze(postings.join(sizes, "doc_id"))
 
-    links = _close_to_first(texts, postings)
-    groups = connected_components(links)
-    links = links.union(_across_groups(texts, postings, groups))
+    links = _close_to_named(texts, postings)
+    links = links.union(_across_groups(texts, _placed(postings, connected_components(links))))
     links = links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(links)
     return signatures.select("doc_id", F.col("size").alias("n_shingles")).join(
@@ -206,43 +209,60 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _close_to_first(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Links of documents with the one they share most prefix n-grams with as the smallest holder."""
+def _placed(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """N-grams held by several groups so far, with each holder's group."""
+    placed = postings.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "gram", "doc_id", "size", "rank", F.coalesce("component", "doc_id").alias("group")
+    )
+    mixed = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return freeze(placed.join(mixed.where("low < high").select("gram"), "gram", "left_semi"))
+
+
+def _close_to_named(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """Links of documents with the other one that most of their n-grams name."""
     # Sets of similar size only: bands of a quarter.
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.25)))
     banded = postings.withColumn("band", band)
-    holders = banded.groupBy("gram", "band").agg(
-        F.min(F.struct("doc_id", "size")).alias("holder"), F.count("*").alias("n")
-    )
+    # The holder with the fewest rarer n-grams is the copy with the fewest changes, which most
+    # others are closest to.
+    holder = F.struct("rank", "doc_id", "size")
+    holders = banded.groupBy("gram", "band").agg(F.min(holder).alias("holder"), F.count("*").alias("n"))
     pairs = (
         banded.join(holders.where("n > 1"), ["gram", "band"])
         .where("doc_id <> holder.doc_id")
-        .groupBy(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("holder.doc_id").alias("a"), F.col("holder.size").alias("size_a"))
+        .groupBy(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), "holder.doc_id", "holder.size")
         .agg(F.count("*").alias("n"))
         .groupBy("b", "size_b")
-        .agg(F.max(F.struct("n", "a", "size_a")).alias("best"))
-        .select(F.col("best.a").alias("a"), "b", F.col("best.size_a").alias("size_a"), "size_b", F.col("best.n").alias("n"))
+        .agg(F.max(F.struct("n", F.col("doc_id").alias("a"), F.col("size").alias("size_a"))).alias("best"))
+        .select("best.a", "b", "best.size_a", "size_b", "best.n")
     )
     # Too few common n-grams make a link unlikely; the later comparison covers those pairs.
-    return freeze(_linked(texts, freeze(pairs.where("10 * n >= size_b * 0.3").drop("n"))))
+    return freeze(_linked(texts, freeze(pairs.where("n >= size_b * 0.03").drop("n"))))
 
 
-def _across_groups(texts: DataFrame, postings: DataFrame, groups: DataFrame) -> DataFrame:
+def _across_groups(texts: DataFrame, placed: DataFrame) -> DataFrame:
     """Links between documents of different groups."""
-    placed = postings.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "gram", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
+    a, b = (
+        placed.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "rank", "group")))
+        for side in "ab"
     )
-    mixed = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    placed = freeze(placed.join(mixed.where("low < high").select("gram"), "gram", "left_semi"))
-    a = placed.select("gram", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("group").alias("group_a"))
-    b = placed.select("gram", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
+    # The first n-gram that two similar sets share has the whole overlap still to come in both.
+    needed = f"{PERCENT} * (size_a + size_b)"
     pairs = (
         a.join(b, "gram")
-        .where(f"a < b and group_a <> group_b and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("n"))
+        .where(
+            "doc_id_a < doc_id_b and group_a <> group_b "
+            f"and {100 + PERCENT} * (size_a - rank_a) >= {needed} "
+            f"and {100 + PERCENT} * (size_b - rank_b) >= {needed}"
+        )
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "size_a", "size_b")
+        .distinct()
     )
-    # What two sets share beyond their common prefix n-grams is at most the longer rest.
+    # Beyond the prefixes, two sets share at most the longer rest; prefixes hold the rare n-grams,
+    # so their overlap alone rules out most pairs.
+    held = placed.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
+    for side in "ab":
+        pairs = pairs.join(held.toDF(side, f"grams_{side}"), side)
     rest = f"ceil({PERCENT} * greatest(size_a, size_b) / 100) - 1"
-    pairs = pairs.where(f"{100 + PERCENT} * (n + {rest}) >= {PERCENT} * (size_a + size_b)")
-    return freeze(_linked(texts, freeze(pairs.drop("n"))))
+    pairs = pairs.where(f"{100 + PERCENT} * (size(array_intersect(grams_a, grams_b)) + {rest}) >= {needed}")
+    return freeze(_linked(texts, freeze(pairs.drop("grams_a", "grams_b"))))
