@@ -147,6 +147,12 @@ def group_stats(step_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return finish_group_stats(step_rows.groupBy(*keys).agg(*step_aggregates(keys)))
 
 
+def jump_anomaly(threshold: float = ANOMALY_THRESHOLD) -> Column:
+    """Whether a row's ``diff`` is unusually large, given ``n`` and ``step_sd`` of its series."""
+    d, sd = F.col("diff"), F.col("step_sd")
+    return F.coalesce((F.col("n") >= 3) & (sd != 0) & (F.abs(d) > F.lit(threshold) * sd), F.lit(False))
+
+
 def flag_columns(
     threshold: float = ANOMALY_THRESHOLD,
     sharp_factor: float = SHARP_FACTOR,
@@ -160,12 +166,11 @@ def flag_columns(
     ``sharp_min_points`` is 3 (as the chart overlay uses).
     """
     d, sd, n = F.col("diff"), F.col("step_sd"), F.col("n")
-    anomaly = (n >= 3) & (sd != 0) & (F.abs(d) > F.lit(threshold) * sd)
     t = F.lit(sharp_factor) * F.coalesce(sd, F.lit(0.0))
     enough = n >= sharp_min_points
     return {
         "trend_value": F.col("slope") * F.col("pos") + F.col("intercept"),
-        "is_anomaly": F.coalesce(anomaly, F.lit(False)),
+        "is_anomaly": jump_anomaly(threshold),
         "sharp_up": F.coalesce(enough & (d > t), F.lit(False)),
         "sharp_down": F.coalesce(enough & (d < -t), F.lit(False)),
     }
@@ -300,13 +305,6 @@ def annotate_bounded(
     return out.withColumns(flag_columns(threshold, sharp_factor, sharp_min_points))
 
 
-NUMERIC_GROUP_COLUMNS = [
-    "n", "mean", "std", "min", "max", "step_sd", "total_increase", "increase_count",
-    "total_decrease", "decrease_count", "avg_pct_change", "max_pct_change", "min_pct_change",
-    "slope", "intercept",
-]
-
-
 def summarize_bounded(
     series: DataFrame,
     keys: Sequence[str],
@@ -319,9 +317,15 @@ def summarize_bounded(
     """:func:`summarize` for groups whose size is bounded (plain windows and Spark's
     exact ``median``, whose buffer is then bounded too)."""
     keys = list(keys)
-    rows = annotate_bounded(series, keys, order, threshold=threshold)
-    aggs = [F.count_if("is_anomaly").alias("anomaly_count")]
-    aggs += [F.first(c).alias(c) for c in NUMERIC_GROUP_COLUMNS]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    rows = series.withColumns({"pos": F.row_number().over(w) - 1, "prev_value": F.lag("value").over(w)})
+    diff = F.col("value") - F.col("prev_value")
+    rows = rows.withColumns({"diff": diff, "pct_change": pct_step(diff, F.col("prev_value"))})
+    # Only what decides a jump is needed on the rows; all else is aggregated, on the same partitioning.
+    g = Window.partitionBy(*keys)
+    rows = rows.withColumns({"n": F.count(F.lit(1)).over(g), "step_sd": F.stddev_pop("diff").over(g)})
+    rows = rows.withColumn("is_anomaly", jump_anomaly(threshold))
+    aggs = [*step_aggregates(keys), F.count_if("is_anomaly").alias("anomaly_count")]
     if with_positions:
         aggs.append(
             F.array_sort(F.collect_list(F.when(F.col("is_anomaly"), F.col("pos")))).alias(
@@ -330,13 +334,7 @@ def summarize_bounded(
         )
     if with_median:
         aggs.append(F.median("value").alias("median"))
-    out = rows.groupBy(*keys).agg(*aggs)
-    return out.withColumns(
-        {
-            "strength": trend_strength(F.col("slope"), F.col("std")),
-            "trend": trend_label(F.col("n"), F.col("mean"), F.col("std"), F.col("slope")),
-        }
-    )
+    return finish_group_stats(rows.groupBy(*keys).agg(*aggs))
 
 
 def _parts(parts):

@@ -194,17 +194,23 @@ FROM g WINDOW w AS (PARTITION BY dataset_id, column_name, year ORDER BY month)""
 # --- period reports ------------------------------------------------------------
 
 
-def _monthly_points(spark, source_dir) -> DataFrame:
-    monthly = periods.monthly_totals(load_series(spark, source_dir), SERIES)
+def _monthly_points(spark, source_dir, working_only) -> DataFrame:
+    series = load_series(spark, source_dir)
+    if working_only:
+        series = cal.working_days_only(series, read_table(spark, source_dir, "holiday_calendar"))
+    monthly = periods.monthly_totals(series, SERIES)
     return monthly.select(
         *SERIES, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         F.col("total").alias("value"),
     )
 
 
-def yearly_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per series and year: monthly sums with trend line, anomalies, percent changes and label."""
-    rows = kernel.annotate_bounded(_monthly_points(spark, source_dir), [*SERIES, "year"], ["month"])
+def yearly_series(spark: SparkSession, source_dir: str, *, working_only: bool = False) -> DataFrame:
+    """Per series and year: monthly sums with trend line, anomalies, percent changes and label.
+
+    ``working_only`` sums the lines on working days only.
+    """
+    rows = kernel.annotate_bounded(_monthly_points(spark, source_dir, working_only), [*SERIES, "year"], ["month"])
     return rows.select(
         *SERIES, "year", "month", F.col("value").alias("total"), "trend_value", "is_anomaly",
         round_half_up(F.col("pct_change"), 2).alias("pct_change"), "trend",
@@ -239,10 +245,13 @@ SELECT dataset_id, column_name, year, month, value AS total, slope * pos + inter
 FROM pk JOIN ps USING (dataset_id, column_name, year)"""
 
 
-def yearly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per series and year: statistics of the monthly sums, label, anomalies and completeness."""
+def yearly_summary(spark: SparkSession, source_dir: str, *, working_only: bool = False) -> DataFrame:
+    """Per series and year: statistics of the monthly sums, label, anomalies and completeness.
+
+    ``working_only`` sums the lines on working days only.
+    """
     keys = [*SERIES, "year"]
-    rows = kernel.annotate_bounded(_monthly_points(spark, source_dir), keys, ["month"])
+    rows = kernel.annotate_bounded(_monthly_points(spark, source_dir, working_only), keys, ["month"])
     s = rows.groupBy(*keys).agg(
         F.count_if("is_anomaly").alias("anomaly_count"),
         F.median("value").alias("median"),

@@ -22,7 +22,7 @@ from ritma.plans.common import (
     load_series_parts,
 )
 from ritma.plans.sql_fragments import (
-    HOLIDAYS_CTE,
+    MODES_CTE,
     SERIES_CTE,
     STATS_CTE_TEMPLATE,
     STEPS_CTE,
@@ -37,13 +37,7 @@ APPROX_MEDIAN_ACCURACY = 10_000
 
 _STATS = STATS_CTE_TEMPLATE.format(keys="dataset_id, column_name")
 _KERNEL_CTE = f"{SERIES_CTE}, {STEPS_CTE}, {_STATS}"
-_MODES_CTE = f"""{SERIES_CTE}, {HOLIDAYS_CTE},
-modes AS (
-  SELECT *, 'full' AS analysis_mode FROM series
-  UNION ALL
-  SELECT s.*, 'working_day' AS analysis_mode FROM series s LEFT JOIN hol ON CAST(s.ts AS DATE) = hdate
-  WHERE isodow(s.ts) < 6 AND hdate IS NULL
-)"""
+
 
 
 # --- per-row jobs -------------------------------------------------------------
@@ -55,7 +49,7 @@ def row_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return seq.select("dataset_id", "column_name", "analysis_mode", "line_no", "pos")
 
 
-ROW_POSITION_SQL = f"""WITH {_MODES_CTE}
+ROW_POSITION_SQL = f"""WITH {MODES_CTE}
 SELECT dataset_id, column_name, analysis_mode, line_no,
   row_number() OVER (PARTITION BY dataset_id, column_name, analysis_mode ORDER BY ts, line_no) - 1
     AS pos
@@ -377,7 +371,7 @@ def dual_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-DUAL_ANALYSIS_SQL = f"""WITH {_MODES_CTE},
+DUAL_ANALYSIS_SQL = f"""WITH {MODES_CTE},
 steps AS (
   SELECT *, row_number() OVER w - 1 AS pos, value - lag(value) OVER w AS diff
   FROM modes WINDOW w AS (PARTITION BY dataset_id, column_name, analysis_mode ORDER BY ts, line_no)

@@ -77,6 +77,15 @@ HOLIDAYS_CTE = """hol AS (
   FROM holiday_calendar GROUP BY holiday_date
 )"""
 
+# Series rows in both analysis modes: all of them, and again those on working days.
+MODES_CTE = f"""{SERIES_CTE}, {HOLIDAYS_CTE},
+modes AS (
+  SELECT *, 'full' AS analysis_mode FROM series
+  UNION ALL
+  SELECT s.*, 'working_day' AS analysis_mode FROM series s LEFT JOIN hol ON CAST(s.ts AS DATE) = hdate
+  WHERE isodow(s.ts) < 6 AND hdate IS NULL
+)"""
+
 # Steps of every series over its rows in (ts, line_no) order.
 STEPS_CTE = """steps AS (
   SELECT *, row_number() OVER w - 1 AS pos, lag(value) OVER w AS prev,
