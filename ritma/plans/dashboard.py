@@ -94,7 +94,7 @@ def series_points(
 
 
 def resolve_columns(lines: DataFrame, datasets: DataFrame, user_selected: str | None = None) -> DataFrame:
-    """Date column and default measure of every CSV upload.
+    """Date column and default measure of every upload.
 
     A pinned ``date_column`` (compared without case) wins when it names one of
     the text columns; otherwise ``user_selected`` when it qualifies as a date
@@ -124,49 +124,57 @@ def resolve_columns(lines: DataFrame, datasets: DataFrame, user_selected: str |
     return out.withColumn("status", status.otherwise("ok"))
 
 
-def chosen_series(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Series rows of each upload's resolved date column and default measure.
+def _workbook_lines(spark: SparkSession, source_dir: str, datasets: DataFrame) -> DataFrame:
+    """Workbook rows in the layout of CSV lines, and their date cells as ``_date_cell``."""
+    rows = freeze(workbook_rows(read_table(spark, source_dir, "workbook_cells"), datasets))
+    return rows.select(
+        "dataset_id", F.col("row_idx").cast("bigint").alias("line_no"),
+        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("tanggal"), "id_produk", "kategori", *MEASURES,
+        F.col("ts").alias("_date_cell"),
+    )
 
-    CSV uploads resolve both columns from their lines; workbook uploads use
-    their ``tanggal`` column and first measure with values.  Returns the series
-    rows and the per-upload choice table.
-    """
-    datasets = read_table(spark, source_dir, "datasets")
-    raw = read_table(spark, source_dir, "sales_rows")
-    lines = distinct_lines(raw.select("dataset_id", "line_no", *TEXT_COLUMNS, *MEASURES[1:]))
-    choice = resolve_columns(lines, datasets)
+
+def _chosen(lines: DataFrame, choice: DataFrame, dates: dict) -> DataFrame:
+    """Series rows of each upload's chosen date column (``dates`` reads each one) and measure."""
     types = {f.name: f.dataType for f in lines.schema.fields}
-    ts = F.coalesce(*[F.when(F.col("date_col") == c, parse_date_text(c)) for c in TEXT_COLUMNS])
+    ts = F.coalesce(*[F.when(F.col("date_col") == c, date) for c, date in dates.items()])
     value = F.coalesce(*[F.when(F.col("measure") == m, measure_value(m, types[m])) for m in MEASURES])
-    ok = broadcast_if_small(choice.where(F.col("status") == "ok"))
-    csv_series = lines.join(ok, "dataset_id").select(
+    return lines.join(broadcast_if_small(choice.where("status = 'ok'")), "dataset_id").select(
         "dataset_id", F.col("measure").alias("column_name"), "line_no", ts.alias("ts"), value.alias("value")
     )
 
-    book = workbook_rows(read_table(spark, source_dir, "workbook_cells"), datasets)
-    present = book.groupBy("dataset_id").agg(*[F.count(m).alias(m) for m in MEASURES])
-    first_measure = F.coalesce(*[F.when(F.col(m) > 0, F.lit(m)) for m in MEASURES])
-    book_choice = present.select(
-        "dataset_id", F.lit("tanggal").alias("date_col"), first_measure.alias("measure")
-    ).withColumn("status", F.when(F.col("measure").isNull(), "no_measure").otherwise("ok"))
-    book_value = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in MEASURES])
-    book_series = book.join(broadcast_if_small(book_choice.where("status = 'ok'")), "dataset_id").select(
-        "dataset_id", F.col("measure").alias("column_name"),
-        F.col("row_idx").cast("bigint").alias("line_no"), "ts", book_value.alias("value"),
+
+def chosen_series(
+    spark: SparkSession, source_dir: str, user_selected: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Series rows of each upload's resolved date column and default measure.
+
+    CSV and workbook uploads follow the same rules (see :func:`resolve_columns`).
+    Returns the series rows and the per-upload choice table.
+    """
+    datasets = read_table(spark, source_dir, "datasets")
+    raw = read_table(spark, source_dir, "sales_rows")
+    lines = distinct_lines(raw.select("dataset_id", "line_no", *TEXT_COLUMNS, *MEASURES[1:]))
+    book = _workbook_lines(spark, source_dir, datasets)
+    choice, book_choice = (freeze(resolve_columns(x, datasets, user_selected)) for x in (lines, book))
+    dates = {c: parse_date_text(F.col(c).cast("string")) for c in TEXT_COLUMNS}
+    series = _chosen(lines, choice, dates).unionByName(
+        _chosen(book, book_choice, dates | {"tanggal": F.col("_date_cell")})
     )
-    series = csv_series.unionByName(book_series).where(F.col("ts").isNotNull() & F.col("value").isNotNull())
-    return series, choice.unionByName(book_choice)
+    return series.where("ts is not null and value is not null"), choice.unionByName(book_choice)
 
 
-def dashboard_analysis(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_analysis(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, user_selected: str | None = None
+) -> DataFrame:
     """The whole upload-to-dashboard pass for every upload.
 
-    Resolves each upload's date column (pinned, else detected) and default
-    measure, analyses that series in full mode, merges the results into the
+    Resolves each upload's date column (pinned, else ``user_selected`` where it
+    qualifies, else detected) and default measure, analyses that series in full mode, merges the results into the
     stored results (a new snapshot under ``out_dir``), and returns the chart
     layers of every analysed series.
     """
-    series, _ = chosen_series(spark, source_dir)
+    series, _ = chosen_series(spark, source_dir, user_selected)
     parts = split_series(freeze(series))
     fresh = series_results(parts, SERIES).withColumn("analysis_mode", F.lit("full"))
     merged = store_ops.merge_results(read_table(spark, source_dir, "analysis_results"), fresh, store_ops.run_time())

@@ -1,7 +1,7 @@
 """Incremental monthly totals: merge newly arrived lines into a stored monthly table.
 
-A batch is the set of lines that arrived in a window of time (normally one
-calendar day of ``ingested_at``).  Each merge commits one snapshot holding the
+A batch is the set of lines that arrived on one calendar day of
+``ingested_at``; the first one may hold all earlier days.  Each merge commits one snapshot holding the
 whole monthly table (``dataset_id, column_name, year, month, total,
 row_count``; small, one row per series and month) and a ledger part listing
 only the lines this batch counted, partitioned by ``dataset_id``.  The ledger
@@ -88,6 +88,8 @@ def merge_arrivals(spark: SparkSession, raw_batch: DataFrame, table_dir: str) ->
     new_lines = raw_batch.dropDuplicates(["dataset_id", "line_no"])
     ledger = read_ledger(spark, table_dir)
     if ledger is not None:
+        # The ledger is partitioned by upload: only those of this batch are read.
+        ledger = ledger.join(raw_batch.select("dataset_id").distinct(), "dataset_id", "left_semi")
         new_lines = new_lines.join(ledger, ["dataset_id", "line_no"], "left_anti")
     new_lines = freeze(new_lines)
     added = periods.monthly_totals(series_from_lines(new_lines), SERIES).select(
@@ -119,50 +121,30 @@ def read_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{latest}/monthly")
 
 
-def arrival_windows(raw: DataFrame, days: int) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive arrival windows of ``days`` calendar days covering every ``ingested_at``."""
-    lo, hi = raw.agg(F.min(F.to_date("ingested_at")), F.max(F.to_date("ingested_at"))).first()
-    if lo is None:
-        return []
-    out, start = [], lo
-    while start <= hi:
-        end = start + dt.timedelta(days=days)
-        out.append((start, end))
-        start = end
-    return out
-
-
 def incremental_monthly_totals(
-    spark: SparkSession, source_dir: str, table_dir: str | None = None, window_days: int = 366
+    spark: SparkSession, source_dir: str, table_dir: str | None = None, days: int = 3
 ) -> DataFrame:
-    """Replay every arrival window of ``sales_rows`` into a fresh monthly table and return it.
+    """Build the monthly table as a running job does: the history once, then day by day.
 
-    Each window's lines are selected by ``ingested_at`` (pushed to the Parquet
-    scan) and merged with :func:`merge_arrivals`; the last window is merged a
-    second time to show that a rerun changes nothing.  A daily run passes
-    ``window_days=1``.
+    Lines that arrived before the last ``days`` calendar days of ``ingested_at``
+    (or at an unknown time) are merged as the first load, each later day as a
+    batch of its own.  The last day is merged twice, which changes nothing.
     """
     if table_dir is None:
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
         table_dir = work_path(spark, "incremental_monthly_totals", tag, snapshots.new_snapshot_name())
     raw = read_table(spark, source_dir, "sales_rows")
-    windows = arrival_windows(raw, window_days)
-    for start, end in windows:
-        batch = raw.where(
-            (F.col("ingested_at") >= F.lit(f"{start} 00:00:00").cast("timestamp_ntz"))
-            & (F.col("ingested_at") < F.lit(f"{end} 00:00:00").cast("timestamp_ntz"))
-        )
+    last = raw.agg(F.max(F.to_date("ingested_at"))).first()[0] or dt.date.today()
+    daily = [last - dt.timedelta(days=k) for k in reversed(range(days))]
+
+    def midnight(day: dt.date):
+        return F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+
+    arrived = F.col("ingested_at")
+    merge_arrivals(spark, raw.where(arrived.isNull() | (arrived < midnight(last - dt.timedelta(days=days - 1)))), table_dir)
+    for day in [*daily, last]:
+        batch = raw.where((arrived >= midnight(day)) & (arrived < midnight(day + dt.timedelta(days=1))))
         merge_arrivals(spark, batch, table_dir)
-    if windows:
-        start, end = windows[-1]
-        merge_arrivals(
-            spark,
-            raw.where(
-                (F.col("ingested_at") >= F.lit(f"{start} 00:00:00").cast("timestamp_ntz"))
-                & (F.col("ingested_at") < F.lit(f"{end} 00:00:00").cast("timestamp_ntz"))
-            ),
-            table_dir,
-        )
     return read_monthly(spark, table_dir).select(*MONTH_KEY, "total", "row_count")
 
 

@@ -1,9 +1,10 @@
 """Structured Streaming over arriving sales lines.
 
-Three streams consume a folder of Parquet files in which sales lines land:
+Four streams consume a folder of Parquet files in which sales lines land:
 
 - :func:`run_clean_ingest` keeps every line once, dated or not;
 - :func:`run_daily_totals` keeps per-day sums of every series;
+- :func:`run_jump_alerts` keeps the list of unusual jumps in those sums;
 - :func:`run_results_refresh` keeps every series' full-mode summary and the
   stored results current.
 
@@ -23,7 +24,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ritma.operators import periods
+from ritma.functions import calendar as cal
+from ritma.operators import kernel, periods
 from ritma.plans.common import SERIES
 from ritma.sources import results as store_ops
 from ritma.sources import snapshots
@@ -126,14 +128,52 @@ def run_daily_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> Non
     _run(lines, sink, checkpoint_dir)
 
 
-def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-day totals kept by :func:`run_daily_totals`."""
-    parts = spark.read.parquet(*batches(spark, f"{out_dir}/totals"))
+def read_daily_totals(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Current per-day totals kept by :func:`run_daily_totals` (as of the batches below ``before``)."""
+    parts = spark.read.parquet(*batches(spark, f"{out_dir}/totals", before))
     return parts.groupBy(*SERIES, "date").agg(
         F.sum("total").alias("total"), F.sum("row_count").alias("row_count")
     )
 
 
+def run_jump_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Keep a list of the days whose total jumped unusually far from the day before.
+
+    A micro-batch recomputes the alerts of the series that it touches, so lines
+    that arrive late also withdraw alerts that no longer hold.
+    """
+    spark = lines.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
+        added = write_batch(periods.daily_totals(stream_series(new), SERIES), f"{out_dir}/totals", batch_id)
+        touched = spark.read.parquet(added).select(*SERIES).distinct()
+        days = read_daily_totals(spark, out_dir, before=batch_id + 1).join(touched, SERIES, "left_semi")
+        days = days.withColumnRenamed("total", "value")
+        days = kernel.annotate_bounded(days, SERIES, ["date"], carry=["date"]).where("is_anomaly")
+        alerts = days.select(*SERIES, "date", "prev_date", F.col("value").alias("total"), F.col("diff").alias("change"))
+        earlier = batches(spark, f"{out_dir}/alerts", before=batch_id)
+        if earlier:
+            others = spark.read.parquet(earlier[-1]).join(touched, SERIES, "left_anti")
+            alerts = others.unionByName(alerts)
+        write_batch(alerts, f"{out_dir}/alerts", batch_id)
+
+    _run(lines, sink, checkpoint_dir)
+
+
+def read_jump_alerts(spark: SparkSession, out_dir: str, holidays: DataFrame, ramadan: DataFrame) -> DataFrame:
+    """The current alerts of :func:`run_jump_alerts`, with calendar facts that may explain them."""
+    alerts = spark.read.parquet(batches(spark, f"{out_dir}/alerts")[-1])
+    alerts = cal.with_ramadan(cal.with_holidays(alerts, holidays), ramadan)
+    before = cal.holiday_dates(holidays).select(F.col("date").alias("prev_date"), F.lit(True).alias("_prev_holiday"))
+    return alerts.join(before, "prev_date", "left").select(
+        *SERIES, "date", "prev_date", "total", "change",
+        (~cal.is_weekend("date") & ~F.col("is_holiday")).alias("is_working_day"),
+        (~cal.is_weekend("prev_date") & F.col("_prev_holiday").isNull()).alias("prev_is_working_day"),
+        F.coalesce("holiday_name", F.lit("")).alias("holiday_name"), "is_ramadan",
+    )
+
+
 def run_results_refresh(
     lines: DataFrame,
     work_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritma.plans.sql_fragments import (
+    HOLIDAYS_CTE,
     SERIES_CTE,
     STATS_CTE_TEMPLATE,
     STEPS_CTE,
@@ -44,6 +45,15 @@ def streaming_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def streaming_jump_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unusual jumps in the daily totals of every series, kept current by the alert stream."""
+    out = _folder(spark, "streaming_jump_alerts")
+    streams.run_jump_alerts(_lines(spark, source_dir), out, f"{out}/checkpoint")
+    return streams.read_jump_alerts(
+        spark, out, read_table(spark, source_dir, "holiday_calendar"), read_table(spark, source_dir, "ramadan_periods")
+    )
+
+
 def streaming_results_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current full-mode summaries kept by the refresh stream."""
     out = _folder(spark, "streaming_results_refresh")
@@ -68,6 +78,20 @@ STREAMING_DAILY_TOTALS_SQL = f"""WITH {SERIES_CTE}
 SELECT dataset_id, column_name, CAST(ts AS DATE) AS date, sum(value) AS total, count(*) AS row_count
 FROM series GROUP BY ALL"""
 
+STREAMING_JUMP_ALERTS_SQL = f"""WITH {SERIES_CTE}, {HOLIDAYS_CTE},
+t AS (SELECT dataset_id, column_name, CAST(ts AS DATE) AS date, sum(value) AS total FROM series GROUP BY ALL),
+c AS (
+  SELECT *, lag(date) OVER w AS prev_date, total - lag(total) OVER w AS change
+  FROM t WINDOW w AS (PARTITION BY dataset_id, column_name ORDER BY date)
+),
+s AS (SELECT dataset_id, column_name, count(*) AS n, stddev_pop(change) AS sd FROM c GROUP BY ALL)
+SELECT dataset_id, column_name, date, prev_date, total, change,
+  isodow(date) < 6 AND h.hdate IS NULL AS is_working_day,
+  isodow(prev_date) < 6 AND p.hdate IS NULL AS prev_is_working_day, coalesce(h.hname, '') AS holiday_name,
+  EXISTS (SELECT 1 FROM ramadan_periods r WHERE c.date BETWEEN r.start_date AND r.end_date) AS is_ramadan
+FROM c JOIN s USING (dataset_id, column_name) LEFT JOIN hol h ON h.hdate = date LEFT JOIN hol p ON p.hdate = prev_date
+WHERE n >= 3 AND sd <> 0 AND abs(change) > 1.5 * sd"""
+
 STREAMING_RESULTS_REFRESH_SQL = f"""WITH {SERIES_CTE}, {STEPS_CTE},
 {STATS_CTE_TEMPLATE.format(keys="dataset_id, column_name")},
 a AS (SELECT dataset_id, column_name, count(*) FILTER (WHERE {anomaly_sql()}) AS anomaly_count

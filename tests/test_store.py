@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ritma.plans import series, store
+from ritma.plans import deletion, series, store
 from ritma.sources import results as store_ops
 from ritma.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -12,6 +12,7 @@ CASES = [
     (store.results_purge, store.RESULTS_PURGE_SQL),
     (store.orphan_results, store.ORPHAN_RESULTS_SQL),
     (store.stale_results, store.STALE_RESULTS_SQL),
+    (deletion.upload_deletion, deletion.UPLOAD_DELETION_SQL),
 ]
 
 
@@ -75,3 +76,16 @@ def test_refresh_resumes_to_the_same_store(spark, sf_small, tmp_path):
     assert pairs.where(off[0] | off[1] | off[2] | off[3] | off[4] | off[5]).count() == 0
     modes = {r[0] for r in resumed.select("analysis_mode").distinct().collect()}
     assert {"full", "working_day"} <= modes
+
+
+def test_requests_take_effect_in_order(spark):
+    # Made-up requests: a stranger, the owner, an administrator too late, and an unknown upload.
+    requests = spark.createDataFrame(
+        [(1, 10, 7, "2024-01-01"), (2, 10, 5, "2024-01-02"), (3, 10, 9, "2024-01-03"), (4, 99, 9, "2024-01-01"),
+         (5, 11, None, "2024-01-01"), (6, 11, 9, "2024-01-01")],
+        "request_id long, dataset_id long, requested_by long, requested_at string",
+    )
+    datasets = spark.createDataFrame([(10, 5), (11, 5)], "dataset_id long, owner_id long")
+    accounts = spark.createDataFrame([(5, "user"), (7, "user"), (9, "admin")], "owner_id long, role string")
+    decided = {r.request_id: r.status for r in deletion.decide_requests(requests, datasets, accounts).collect()}
+    assert decided == {1: "forbidden", 2: "deleted", 3: "not_found", 4: "not_found", 5: "forbidden", 6: "deleted"}

@@ -1,6 +1,7 @@
 """Streams over sales lines: late and repeated lines, many files, and restarts after a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ritma.operators import periods
 from ritma.plans import incremental
@@ -15,6 +16,7 @@ from tests.compare import assert_same_rows
 CASES = [
     (queries.streaming_ingest, queries.STREAMING_INGEST_SQL),
     (queries.streaming_daily_totals, queries.STREAMING_DAILY_TOTALS_SQL),
+    (queries.streaming_jump_alerts, queries.STREAMING_JUMP_ALERTS_SQL),
     (queries.streaming_results_refresh, queries.STREAMING_RESULTS_REFRESH_SQL),
     (incremental.incremental_monthly_totals, incremental.INCREMENTAL_MONTHLY_TOTALS_SQL),
 ]
@@ -37,6 +39,17 @@ def landing(spark, sf_small, tmp_path_factory):
     return path
 
 
+def test_late_lines_change_the_alerts(spark, sf_small, landing, tmp_path):
+    calendar = [read_table(spark, sf_small, t) for t in ("holiday_calendar", "ramadan_periods")]
+    found = []
+    for files in (1, None):  # several batches, then all files at once
+        out = str(tmp_path / f"files-{files}")
+        streams.run_jump_alerts(streams.read_line_stream(spark, landing, files), out, f"{out}-checkpoint")
+        alerts = streams.read_jump_alerts(spark, out, *calendar)
+        found.append(_rows(alerts.withColumns({c: F.round(c, 4) for c in ("total", "change")})))
+    assert found[0] == found[1] and found[0]
+
+
 def _rows(df):
     return sorted(map(repr, df.collect()))
 
