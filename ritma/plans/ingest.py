@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritma.session import work_path
+from ritma.session import freeze, work_path
 from ritma.sources import snapshots
 from ritma.sources.sales import MEASURES, typed_lines
 from ritma.sources.tables import read_table
@@ -45,7 +45,7 @@ def land_csv(raw: DataFrame, out_dir: str) -> dict[str, str]:
 
     Returns the snapshot paths as ``{"clean": ..., "quarantine": ...}``.
     """
-    lines = distinct_typed_lines(raw)
+    lines = freeze(distinct_typed_lines(raw))
     clean = lines.where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS, "ingested_at")
     quarantine = lines.where(F.col("ts").isNull()).select("dataset_id", "line_no", "tanggal")
     return {
@@ -151,7 +151,7 @@ def land_all_uploads(raw: DataFrame, cells: DataFrame, datasets: DataFrame, out_
         "dataset_id", F.col("row_idx").cast("bigint").alias("line_no"), *CLEAN_COLUMNS[2:],
         F.lit("xlsx").alias("source"),
     )
-    rows = csv_lines.unionByName(book)
+    rows = freeze(csv_lines.unionByName(book))
     clean = rows.where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
     quarantine = rows.where(F.col("ts").isNull()).select("dataset_id", "line_no", "source")
     return {

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from ritma.functions.parsing import measure_value, parse_date_text
 from ritma.plans.sql_fragments import QTY_FROM_TEXT, SERIES_CTE, TS_FROM_TANGGAL, measure_sql, ts_sql
-from ritma.session import broadcast_if_small
+from ritma.session import broadcast_if_small, freeze
 from ritma.sources.sales import DATA_COLUMNS, MEASURES, TEXT_COLUMNS, distinct_lines
 from ritma.sources.tables import read_table
 from ritma.sources.workbooks import chosen_sheet_cells
@@ -244,6 +244,7 @@ def auto_overview(spark: SparkSession, source_dir: str) -> DataFrame:
             F.when(F.col("date_col").isNull(), "no_date").when(F.col("measure").isNull(), "no_measure").otherwise("ok"),
         )
     )
+    choice = freeze(choice)
     types = {f.name: f.dataType for f in lines.schema.fields}
     ts = F.coalesce(*[F.when(F.col("date_col") == c, parse_date_text(c)) for c in TEXT_COLUMNS])
     value = F.coalesce(*[F.when(F.col("measure") == m, measure_value(m, types[m])) for m in MEASURES])

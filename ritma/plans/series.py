@@ -7,7 +7,7 @@ dated lines in ``(ts, line_no)`` order.  The jobs share the kernel in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ritma.functions.parsing import round_half_up
@@ -400,17 +400,14 @@ def series_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     parts = load_series_modes_parts(spark, source_dir)
     s = kernel.summarize_parts(parts, SERIES_MODE, with_median=True, with_positions=True)
-    valid = (
-        load_series(spark, source_dir)
-        .groupBy(*SERIES)
-        .agg(F.count(F.lit(1)).alias("valid_rows"))
-    )
+    # Full mode analyses every valid row.
+    valid = F.max(F.when(F.col("analysis_mode") == FULL, F.col("n"))).over(Window.partitionBy(*SERIES))
     lines = (
         distinct_lines(read_table(spark, source_dir, "sales_rows").select("dataset_id", "line_no"))
         .groupBy("dataset_id")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    out = s.join(valid, SERIES).join(lines, "dataset_id")
+    out = s.withColumn("valid_rows", valid).join(lines, "dataset_id")
     return out.select(
         *SERIES_MODE,
         round_half_up(F.col("mean"), 2).alias("mean"),
