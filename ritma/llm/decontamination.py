@@ -15,6 +15,7 @@ an item without words is never found.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritma.llm import words as W
-from ritma.session import broadcast_if_small, freeze
+from ritma.session import freeze
 
 # Benchmark items searched for at a time.
 ITEMS_AT_ONCE = 4000
-# Words of a passage.
+# Words of a passage when the latent space is computed.
 PASSAGE = 64
+# Passages compared with an item are as long as the item or shorter by less than this factor.
+STEP = 1.25
 # Dimensions of the latent space, and passes of the iteration that finds it.
 DIMENSIONS = 96
 PASSES = 2
@@ -38,7 +41,7 @@ PASSES = 2
 COMMON = 0.01
 RAREST = 6
 # Least cosine of a candidate, in the latent space.
-CLOSE = 0.75
+CLOSE = 0.4
 # Shares of the item's and of its answer's words that must appear in order.
 COVERED = 0.7
 ANSWERED = 0.5
@@ -210,97 +213,118 @@ def _latent_space(hits: DataFrame, items: Items, weight: np.ndarray) -> np.ndarr
     return basis
 
 
-def _candidates(hits: DataFrame, items: Items, weight: np.ndarray, basis: np.ndarray) -> DataFrame:
-    """For each document and item, the place most similar to the item, if it is close."""
-    vectors = basis * weight[:, None].astype(np.float32)
-    wanted = np.zeros((len(items.ids), basis.shape[1]), np.float32)
-    np.add.at(wanted, items.rows, vectors[items.columns])
-    wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
-    distinct = np.unique(np.column_stack([items.rows, items.columns])[weight[items.columns] > 0], axis=0)
-    fewest = min(4, int(np.bincount(distinct[:, 0], minlength=len(items.ids)).min()))
-
-    def search(places: np.ndarray, columns: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
-        # Windows begin at every weighted word and hold those of the next PASSAGE words.
-        key = doc * (1 << 32) + places
-        end = np.searchsorted(key, key + PASSAGE)
-        start = np.flatnonzero(end - np.arange(len(key)) >= fewest)
-        sums = np.vstack([np.zeros((1, vectors.shape[1])), np.cumsum(vectors[columns], axis=0, dtype=np.float64)])
-        window = (sums[end[start]] - sums[start]).astype(np.float32)
-        window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
-        cosine = window @ wanted.T
-        row, item = np.nonzero(cosine >= CLOSE)
-        return doc[start[row]], item, places[start[row]], cosine[row, item]
+def _windows(items: Items) -> np.ndarray:
+    """Words of the passages compared with each item: its length, rounded down to a power of STEP."""
+    size = np.array([len(w) for w in items.words])
+    return np.maximum(1, np.floor(STEP ** np.floor(np.log(size) / np.log(STEP) + 1e-9))).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            sizes = batch.column(1).value_lengths().to_numpy()
-            places, columns = (batch.column(i).flatten().to_numpy() for i in (1, 2))
-            doc = np.repeat(np.arange(len(ids)), sizes)
-            found = []
-            piece = max(1000, 4_000_000 // len(items.ids))
-            for first in range(0, len(doc), piece):
-                # Windows at a piece's end also look at the words that follow it.
-                until = min(first + piece, len(doc))
-                more = min(until + PASSAGE, len(doc))
-                d, item, place, cosine = search(places[first:more], columns[first:more], doc[first:more])
-                found.append((d, item, place, cosine))
-            if not found:
-                continue
-            d, item, place, cosine = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((place, -cosine, item, d))
-            d, item, place, cosine = d[order], item[order], place[order], cosine[order]
-            best = np.append(True, (d[1:] != d[:-1]) | (item[1:] != item[:-1])) if len(d) else np.zeros(0, bool)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids[d[best]]),
-                    pa.array(item[best].astype(np.int32)),
-                    pa.array(place[best].astype(np.int32)),
-                    pa.array(cosine[best].astype(np.float64)),
-                ],
-                names=["doc_id", "item", "place", "cosine"],
-            )
 
-    return hits.mapInArrow(run, "doc_id long, item int, place int, cosine double")
+def _word_bits(words: list[int]) -> dict[int, int]:
+    """Each word's places in a text, one bit per place."""
+    bits: dict[int, int] = {}
+    for i, word in enumerate(words):
+        bits[word] = bits.get(word, 0) | 1 << i
+    return bits
 
 
-def common_words(item: list[bytes], text: list[bytes]) -> int:
-    """Length of the longest common subsequence; one bit per item word."""
-    masks: dict[bytes, int] = {}
-    for i, word in enumerate(item):
-        masks[word] = masks.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
-    row = full
-    for word in text:
-        if hit := row & masks.get(word, 0):
+def common_words(bits: dict[int, int], size: int, text: list[int], least: int = 0) -> int:
+    """Length of the longest common subsequence with ``size`` words; 0 if it cannot reach ``least``."""
+    hits = [bits[word] for word in text if word in bits]
+    if len(hits) < least:
+        return 0
+    row = full = (1 << size) - 1
+    for places in hits:
+        if hit := row & places:
             row = ((row + hit) | (row - hit)) & full
-    return len(item) - row.bit_count()
+    return size - row.bit_count()
 
 
-def _aligned(docs: DataFrame, candidates: DataFrame, items: Items) -> DataFrame:
-    """Candidates whose text follows the item closely enough."""
-    near = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("item", "place", "cosine")).alias("near"))
-    rows = docs.join(broadcast_if_small(near), "doc_id")
+def _contaminated(docs: DataFrame, items: Items, weight: np.ndarray, basis: np.ndarray) -> DataFrame:
+    """Documents with a place that is close to an item and follows it word by word.
+
+    Places are aligned where they are found, so candidates are never collected
+    and a low threshold costs time, not memory.
+    """
+    vectors = basis * weight[:, None].astype(np.float32)
+    wanted = np.zeros((len(items.ids), basis.shape[1]), np.float32)
+    np.add.at(wanted, items.rows, vectors[items.columns])
+    wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
+    windows, lengths = _windows(items), np.bincount(items.rows, minlength=len(items.ids))
+    # An aligned copy lacks few of the item's words, so it has at least so many weighted ones.
+    weighted = np.bincount(items.rows, weight[items.columns] > 0, minlength=len(items.ids))
+    needed = np.ceil(weighted - (1 - COVERED) * lengths - 1e-6)
+    pairs = np.unique(items.rows * len(weight) + items.columns)
+    piece = max(1000, 4_000_000 // max(len(items.ids), DIMENSIONS))
+
+    def around(begin: np.ndarray, size: np.ndarray, length: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Bounds in ``key`` of the words in reach of the windows that begin in a stretch of ``size`` words."""
+        return np.searchsorted(key, begin - length), np.searchsorted(key, begin + 2 * size + length)
+
+    def search(key: np.ndarray, column: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Stretches with windows close to an item: key (document and place), item and highest cosine."""
+        for first in range(0, len(key), piece):
+            # Windows at a piece's end also look at the words that follow it.
+            until = min(first + piece, len(key))
+            near = key[first : until + int(windows.max())]
+            sums = np.zeros((len(near) + 1, vectors.shape[1]))
+            np.cumsum(vectors[column[first : first + len(near)]], axis=0, dtype=np.float64, out=sums[1:])
+            for size in np.unique(windows):
+                items_here = np.flatnonzero(windows == size)
+                begin = near[: until - first] - (near[: until - first] & 0xFFFFFFFF) % size
+                low, high = around(begin, size, lengths[items_here].max(), key)
+                start = np.flatnonzero(high - low >= needed[items_here].min())
+                window = (sums[np.searchsorted(near, near[start] + size)] - sums[start]).astype(np.float32)
+                window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
+                cosine = window @ wanted[items_here].T
+                row, which = np.nonzero(cosine >= CLOSE)
+                begin, item, cosine = begin[start[row]], items_here[which], cosine[row, which]
+                enough = (high - low)[start[row]] >= needed[item]
+                begin, item, cosine = begin[enough], item[enough], cosine[enough]
+                # Overlapping windows that begin in the same stretch are aligned together.
+                order = np.lexsort((-cosine, begin, item))
+                begin, item, cosine = begin[order], item[order], cosine[order]
+                new = np.append(True, (begin[1:] != begin[:-1]) | (item[1:] != item[:-1]))[: len(begin)]
+                begin, item, cosine = begin[new], item[new], cosine[new]
+                low, high = around(begin, size, lengths[item], key)
+                count = high - low
+                owner = np.repeat(np.arange(len(item)), count)
+                word = column[np.arange(len(owner)) - np.repeat(np.cumsum(count) - count - low, count)]
+                pair = item[owner] * len(weight) + word
+                shared = pairs[np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)] == pair
+                enough = np.bincount(owner, shared, minlength=len(item)) >= needed[item]
+                yield begin[enough], item[enough], cosine[enough]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.searchsorted(items.rows, np.arange(len(items.ids) + 1))
+        words = [items.columns[a:b].tolist() for a, b in itertools.pairwise(edges)]
+        bits = [_word_bits(w) for w in words]
+        answers = [_word_bits(w[-len(a) :]) for w, a in zip(words, items.answers, strict=True)]
         for batch in batches:
-            out = []
-            for doc_id, text, near in zip(*(batch.column(i) for i in range(3)), strict=True):
-                words = plain_words(text.as_py().encode())
-                for x in near.as_py():
-                    item, answer = items.words[x["item"]], items.answers[x["item"]]
-                    around = words[max(0, x["place"] - len(item)) : x["place"] + PASSAGE + len(item)]
-                    covered = common_words(item, around) / len(item)
-                    if covered >= COVERED and common_words(answer, around) >= ANSWERED * len(answer):
-                        out.append((doc_id.as_py(), items.ids[x["item"]], x["cosine"], covered))
-            columns = zip(*out, strict=True) if out else ([], [], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                names=["doc_id", "item_id", "cosine", "covered"],
-            )
+            for block, doc, place, column in _hits(batch, items):
+                out: dict[tuple[int, int], tuple[float, float]] = {}
+                key = doc * (1 << 32) + place
+                use = weight[column] > 0
+                for begin, item, cosine in search(key[use], column[use]):
+                    found = (begin >> 32, item, cosine, *around(begin, windows[item], lengths[item], key))
+                    for d, i, c, a, b in zip(*(x.tolist() for x in found), strict=True):
+                        n, least = len(words[i]), COVERED * len(words[i])
+                        if b - a < least:
+                            continue
+                        text = column[a:b].tolist()
+                        common = common_words(bits[i], n, text, least)
+                        answer = len(items.answers[i])
+                        if common >= least and common_words(answers[i], answer, text) >= ANSWERED * answer:
+                            out[d, i] = max(out.get((d, i), (0.0, 0.0)), (common / n, c))
+                ids = batch.column(0)[block.first : block.until].to_pylist()
+                rows = [(ids[d], items.ids[i], c, covered) for (d, i), (covered, c) in out.items()]
+                columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                    names=["doc_id", "item_id", "cosine", "covered"],
+                )
 
-    return rows.mapInArrow(run, "doc_id long, item_id long, cosine double, covered double")
+    return docs.mapInArrow(run, "doc_id long, item_id long, cosine double, covered double")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -316,11 +340,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         last = rows[-1][0]
         if items := read_items(rows):
             weight = _word_weights(texts, items)
-            hits = freeze(_weighted_hits(texts, items, weight))
-            basis = _latent_space(hits, items, weight)
-            part = _aligned(texts, freeze(_candidates(hits, items, weight, basis)), items)
+            basis = _latent_space(freeze(_weighted_hits(texts, items, weight)), items, weight)
+            part = _contaminated(texts, items, weight, basis)
             found = part if found is None else found.union(part)
     if found is None:
         schema = "doc_id long, item_id long, cosine double, covered double"
         return docs.sparkSession.createDataFrame([], schema)
-    return found.dropDuplicates(["doc_id", "item_id"])
+    best = F.max(F.struct("covered", "cosine"))
+    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+        "doc_id", "item_id", "best.cosine", "best.covered"
+    )

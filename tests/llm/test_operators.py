@@ -159,6 +159,28 @@ def test_contamination_finds_paraphrases(spark, docs):
     assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(100, 1)]
 
 
+def test_contamination_finds_copies_of_many_items(spark):
+    # Made-up words; rare and common ones as in natural text.
+    random = np.random.default_rng(0)
+
+    def words(n):
+        return [f"v{int(x)}" for x in np.minimum(random.zipf(1.3, n), 20_000)]
+
+    items = [words(int(random.integers(12, 90))) for _ in range(240)]
+    texts = []
+    for item in items:
+        changed = list(item)
+        for place in random.choice(len(item) - 5, len(item) // 5, replace=False):
+            changed[place] = f"new{place}"
+        for copy in (item, changed):
+            texts.append(" ".join([*words(150), *copy, *words(150)]))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    # The last five words are the answer of a changed copy and stay.
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(docs, benchmark).collect()}
+    assert {(d, d // 2) for d in range(len(texts))} - found == set()
+
+
 def test_archive_damage_is_located(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i * 37 % 5000)) for i in range(300)], "page_id long, url string, html string")
     records = warc.warc_records(pages, 200)
