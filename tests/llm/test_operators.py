@@ -181,6 +181,16 @@ def test_contamination_finds_copies_of_many_items(spark):
     assert {(d, d // 2) for d in range(len(texts))} - found == set()
 
 
+def test_contamination_aligns_every_close_place(spark, docs):
+    # Made-up text: the item's words in reverse, and far from them a changed copy.
+    item = [f"k{i}" for i in range(30)]
+    copy = [w if i % 5 else f"x{i}" for i, w in enumerate(item)]
+    text = " ".join([*item[::-1], *[LONG] * 40, *copy])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    more = docs.select("doc_id", "text").union(spark.createDataFrame([(100, text)], "doc_id long, text string"))
+    assert [r["doc_id"] for r in decontamination.find_contamination(more, benchmark).collect()] == [100]
+
+
 def test_archive_damage_is_located(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i * 37 % 5000)) for i in range(300)], "page_id long, url string, html string")
     records = warc.warc_records(pages, 200)
