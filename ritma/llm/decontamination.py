@@ -330,14 +330,17 @@ def _contaminated(docs: DataFrame, items: Items, weight: np.ndarray, basis: np.n
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, latent ``cosine`` and ``covered`` share of every item in a document."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    listed = freeze(benchmark.select("item_id", "text").where("item_id is not null"))
+    listed = freeze(benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct())
     found, last = None, None
     while True:
-        rest = listed if last is None else listed.where(F.col("item_id") > last)
-        rows = [tuple(r) for r in rest.orderBy("item_id").limit(ITEMS_AT_ONCE).collect()]
+        # An item may have several texts, and a block may end between them.
+        rest = listed if last is None else listed.where(
+            (F.col("item_id") > last[0]) | ((F.col("item_id") == last[0]) & (F.col("text") > last[1]))
+        )
+        rows = [tuple(r) for r in rest.orderBy("item_id", "text").limit(ITEMS_AT_ONCE).collect()]
         if not rows:
             break
-        last = rows[-1][0]
+        last = rows[-1]
         if items := read_items(rows):
             weight = _word_weights(texts, items)
             basis = _latent_space(freeze(_weighted_hits(texts, items, weight)), items, weight)

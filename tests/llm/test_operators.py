@@ -191,6 +191,17 @@ def test_contamination_aligns_every_close_place(spark, docs):
     assert [r["doc_id"] for r in decontamination.find_contamination(more, benchmark).collect()] == [100]
 
 
+def test_contamination_reads_all_texts_of_an_item(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 1)
+    texts = [" ".join(f"{c}{i}" for i in range(20)) for c in "ab"]
+    benchmark = spark.createDataFrame([(1, t) for t in texts], "item_id long, text string")
+    more = docs.select("doc_id", "text").union(
+        spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string")
+    )
+    found = decontamination.find_contamination(more, benchmark).collect()
+    assert sorted(r["doc_id"] for r in found) == [100, 101]
+
+
 def test_archive_damage_is_located(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i * 37 % 5000)) for i in range(300)], "page_id long, url string, html string")
     records = warc.warc_records(pages, 200)
