@@ -223,3 +223,14 @@ def test_quotes_link_replies(spark):
         (0, 0, 0, None, "Shall we meet?"), (0, 1, 1, 0, "Yes, at noon."), (0, 2, 2, 1, "Fine."),
         (3, 0, 3, None, "Hello"), (4, 0, 4, None, ""),
     ]
+
+
+def _parents(spark, texts):
+    messages = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
+    return [r["parent_id"] for r in quotes.link_replies(messages).orderBy("message_id").collect()]
+
+
+def test_equal_texts_in_several_conversations(spark):
+    # Made-up messages: "Yes." answers two questions.
+    texts = ["Tea?", "> Tea?\nYes.", "Cake?", "> Cake?\nYes.", "> > Tea?\n> Yes.\nHere.", "> > Cake?\n> Yes.\nSoon.", "> Yes.\nFine."]
+    assert _parents(spark, texts) == [None, 0, None, 2, 1, 3, 3]
