@@ -234,3 +234,9 @@ def test_equal_texts_in_several_conversations(spark):
     # Made-up messages: "Yes." answers two questions.
     texts = ["Tea?", "> Tea?\nYes.", "Cake?", "> Cake?\nYes.", "> > Tea?\n> Yes.\nHere.", "> > Cake?\n> Yes.\nSoon.", "> Yes.\nFine."]
     assert _parents(spark, texts) == [None, 0, None, 2, 1, 3, 3]
+
+
+def test_trimmed_quotes_link_replies(spark):
+    # Made-up messages.
+    texts = ["Hello all.\n\nThe train leaves\nat nine.\nBring food.", "Hello all.", "> Hello all.\n> The train leaves\n> at nine.\nGood.", "> bring  food.\nSure."]
+    assert _parents(spark, texts) == [None, None, 0, 0]
