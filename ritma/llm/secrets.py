@@ -24,12 +24,16 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
+ANY_HEX = re.compile(rb"[0-9A-Fa-f]{24,}")
+# Line breaks may be written out, as in JSON and environment files.
+_BREAK = rb"(?:\\+[nr]|\r?\n[\x20\t]*)"
 # Base64 of a DER sequence begins with M, of a JSON object with eyJ.
-DER_TEXT = re.compile(rb"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{39,}={0,2}")
+DER_START = re.compile(rb"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))M[A-I]")
+DER_LINE = re.compile(rb"([A-Za-z0-9+/]+)(={0,2})(" + _BREAK + rb"*)")
 JWT_TEXT = re.compile(rb"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-OPENSSH_TEXT = re.compile(rb"b3BlbnNzaC1rZXktdjE(?:[A-Za-z0-9+/]|\r?\n)+={0,2}")
+OPENSSH_TEXT = re.compile(rb"b3BlbnNzaC1rZXktdjE(?:[A-Za-z0-9+/]|\\+[nr]|\r?\n)+={0,2}")
 PEM_TEXT = re.compile(
-    rb"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----\s([A-Za-z0-9+/=\s]+?)\s?-----END (?:[A-Z]+ )?PRIVATE KEY-----"
+    rb"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----(?:\s|\\+[nr])((?:[A-Za-z0-9+/=\s]|\\+[nr])+?)-----END (?:[A-Z]+ )?PRIVATE KEY-----"
 )
 KINDS = ("assign", "access", "hex", "der_key", "signed_token", "openssh_key", "private_key")
 
@@ -37,7 +41,7 @@ _WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
 
 def _unbase64(text: bytes) -> bytes:
-    text = re.sub(rb"\s", b"", text).replace(b"-", b"+").replace(b"_", b"/").rstrip(b"=")
+    text = re.sub(rb"\\+[nr]|\s", b"", text).replace(b"-", b"+").replace(b"_", b"/").rstrip(b"=")
     try:
         return base64.b64decode(text + b"=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -73,6 +77,33 @@ def is_der_key(data: bytes) -> bool:
     return len(tags) >= 3 and tags[0] == 0x02 and tags[1] in (0x02, 0x30, 0x04)
 
 
+def _der_keys(text: bytes) -> Iterator[tuple[int, int]]:
+    """Bounds of base64 DER keys; their first bytes tell how many characters to join over lines."""
+    done = 0
+    for start in DER_START.finditer(text):
+        at, parts, have, need = start.start(), [], 0, 0
+        if at < done:
+            continue
+        while line := DER_LINE.match(text, at):
+            parts.append(line[1])
+            have += len(line[1])
+            if not need and have >= 8:
+                head = base64.b64decode(b"".join(parts)[:8])
+                long = head[1] & 0x7F if head[1] > 0x80 else 0
+                if long > 4:
+                    break
+                size = int.from_bytes(head[2 : 2 + long]) if long else head[1]
+                need = max(40, -(-(2 + long + size) * 4 // 3))
+            if need and have >= need:
+                if have == need and is_der_key(_unbase64(b"".join(parts))):
+                    done = line.end(2)
+                    yield start.start(), done
+                break
+            if line[2] or not line[3]:
+                break
+            at = line.end()
+
+
 def is_openssh_key(data: bytes) -> bool:
     """The OpenSSH private key layout: cipher, derivation and options with fitting lengths."""
     head = b"openssh-key-v1\0"
@@ -107,12 +138,16 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
         found.append(("hex", *m.span()))
         if m[0].startswith(b"30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0].decode())):
             found.append(("der_key", *m.span()))
+    for m in ANY_HEX.finditer(text):
+        key = ("der_key", *m.span())
+        if m[0].startswith(b"30") and len(m[0]) % 2 == 0 and key not in found and is_der_key(bytes.fromhex(m[0].decode())):
+            found.append(key)
     if b"-----BEGIN " in text:
         for m in PEM_TEXT.finditer(text):
             body = _unbase64(m[1])
             if is_der_key(body) or is_openssh_key(body):
                 found.append(("private_key", *m.span()))
-    found += [("der_key", *m.span()) for m in DER_TEXT.finditer(text) if is_der_key(_unbase64(m[0]))]
+    found += [("der_key", *span) for span in _der_keys(text)]
     if b"eyJ" in text:
         found += [
             ("signed_token", *m.span())

@@ -139,6 +139,18 @@ def test_secrets_need_structure(spark):
     }
 
 
+def test_keys_in_other_notations():
+    # A made-up key: a DER sequence of a version and two numbers.
+    key = bytes([0x30, 43, 2, 1, 0, 2, 18, *range(18), 2, 18, *range(18)])
+    text = base64.b64encode(key)
+    for gap in (b"\n", b"\r\n", b"\\n"):
+        wrapped = gap.join(text[i : i + 16] for i in range(0, len(text), 16))
+        assert secrets.find_secrets(b"Mine:\n" + wrapped + b"\nMore") == [("der_key", 6, 6 + len(wrapped))]
+        pem = b"-----BEGIN PRIVATE KEY-----" + gap + wrapped + gap + b"-----END PRIVATE KEY-----"
+        assert ("private_key", 1, 1 + len(pem)) in secrets.find_secrets(b'"' + pem + b'"')
+    assert ("der_key", 0, 2 * len(key)) in secrets.find_secrets(key.hex().upper().encode())
+
+
 def test_line_quality_on_held_out_documents(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
