@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ritma.llm import words as W
 
-# Labelled documents the model is fitted on at most.
+# Labelled documents the model is fitted on at most, and the longest text among them.
 TRAINING_DOCUMENTS = 3000
+TRAINING_CHARACTERS = 200_000
 
 _CLASSES = {
     "symbols": b"#*$%&<>",
@@ -186,6 +187,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     """Fit on at most ``limit`` labelled documents, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); other values are ignored.
+    Without any labelled document, all documents score 0.5.
     """
     picked = (
         labels.where("doc_id is not null and quality in (0, 1)")
@@ -193,9 +195,11 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    rows = docs.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "quality").toArrow()
+    texts = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS)
+    rows = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "quality").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        width = document_lines(pa.array([""]))[0].shape[1]
+        return LineModel(np.zeros(width), np.zeros((2, 2)), (0.0, 0.0))
     rows = rows.sort_by("doc_id").combine_chunks()
     return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy())
 

@@ -13,7 +13,8 @@ is compared with the one named most often by its n-grams.  Only pairs that are
 still in different groups are then compared, and all of those are.
 
 A text with fewer than five words has its whole word sequence as its only
-n-gram; one without words has none and is linked with nothing.
+n-gram; one without words has none and is linked with nothing.  Rows with one
+``doc_id`` are one document, of which the first text in order counts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ritma.llm import words as W
 from ritma.llm.components import connected_components
-from ritma.llm.sharing import Places, shared_places
+from ritma.llm.sharing import Places, one_text_each, shared_places
 from ritma.session import broadcast_if_small, freeze, work_path
 
 SHINGLE = 5
@@ -174,11 +175,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     spark = docs.sparkSession
     path = work_path(spark, "near-duplicates", uuid.uuid4().hex)
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    texts = one_text_each(docs).where("doc_id is not null")
 
     _signatures(texts).write.parquet(f"{path}/signatures")
     rows = spark.read.parquet(f"{path}/signatures")
-    # A repeated doc_id is one document: its smallest fingerprint stands for it.
     signatures = rows.where("doc_id is not null")
     frequent = (
         rows.where("doc_id is null").groupBy("one").agg(F.sum("size").alias("n"))
@@ -195,10 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         texts, _prefixes(frequent), False, _postings, "gram long, doc_id long, rank int"
     ).write.parquet(f"{path}/postings")
     postings = spark.read.parquet(f"{path}/postings").join(copies.select("doc_id"), "doc_id", "left_anti")
-    # A doc_id that occurs with several texts takes its largest set's size.
-    sizes = signatures.groupBy("doc_id").agg(F.max("size").alias("size"))
-    postings = postings.groupBy("gram", "doc_id").agg(F.min("rank").alias("rank"))
-    postings = freeze(postings.join(sizes, "doc_id"))
+    postings = freeze(postings.join(signatures.select("doc_id", "size"), "doc_id"))
 
     links = _close_to_named(texts, postings)
     links = links.union(_across_groups(texts, _placed(postings, connected_components(links))))

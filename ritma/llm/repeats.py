@@ -7,8 +7,8 @@ difference cover: any two positions reach the cover together after at most 30
 steps, so two equal windows share at least one anchor.  Windows are then
 hashed only around shared anchors.
 
-Null, empty and short texts lose nothing.  Rows that repeat a ``doc_id`` count
-as one document and are compared with others only.
+Null, empty and short texts lose nothing.  Rows with one ``doc_id`` are one
+document, of which the first text in order counts.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ritma.llm import words as W
-from ritma.llm.sharing import Places, places_by_document
+from ritma.llm.sharing import Places, one_text_each, places_by_document
 
 WINDOW = 50
 PERIOD = 31
@@ -80,7 +80,8 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
 
 def _cut(docs: DataFrame, digest: bool) -> DataFrame:
     name = "kept_sha256" if digest else "kept_text"
-    rows = docs.select("doc_id", "text").join(repeated_windows(docs), "doc_id", "left")
+    texts = one_text_each(docs)
+    rows = texts.join(repeated_windows(texts), "doc_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

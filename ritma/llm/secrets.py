@@ -121,7 +121,7 @@ def is_token_header(data: bytes) -> bool:
     """A JSON object that names its signing algorithm."""
     try:
         header = json.loads(data)
-    except ValueError:
+    except (ValueError, RecursionError):  # no JSON, or nested deeper than any header
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Keys sorted at a time by a task.
 CHUNK_KEYS = 1_000_000
@@ -28,6 +29,19 @@ _PACKED = "bucket int, known boolean, keys binary, owners binary, places binary"
 _KINDS = (np.uint64, np.int64, np.int32)
 
 
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``; of several rows with one ``doc_id``, only the first text in order.
+
+    Rows without ``doc_id`` all stay.  Texts are moved only if ids repeat.
+    """
+    docs = docs.select("doc_id", "text")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return docs.join(repeated, "doc_id", "left_anti").union(first)
+
+
 def _rows(buckets: list[int], known: bool, packed: list[list[bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [

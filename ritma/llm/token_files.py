@@ -182,11 +182,12 @@ def write_token_files(
     """Write the ids of every text, each document closed by ``end_id``, in ascending ``doc_id``.
 
     ``path`` is a new folder that every executor can reach.  Null texts hold
-    the end id only; documents without ``doc_id`` come first.
+    the end id only; documents without ``doc_id`` come first.  Rows with equal
+    ``doc_id`` follow each other by their text.
     """
     spark = docs.sparkSession
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     _tokenised(ordered, tokenizer_path, end_id).write.parquet(f"{path}/plain", compression="zstd")
     plain = spark.read.parquet(f"{path}/plain")
 
