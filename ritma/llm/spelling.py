@@ -4,9 +4,9 @@ All words form a trie, stored as a table of edges: a node is the text that
 leads to it.  A state (word, position, node, edits) follows the trie along a
 word.  Without an edit it is on the word's own path; from each of its nodes it
 may take another letter's edge, as a replaced or an added letter.  States with
-an edit then follow the rest of their word level by level, one join each, and
-die where the trie has no such edge.  States at the end of their word and of
-another one are neighbours.
+an edit then follow the rest of their word, and die where the trie has no such
+edge.  All states advance together, one join per level of the trie.  Those at
+the end of their word and of another one are neighbours.
 
 Near the root every state survives, so edits are only tried in the second half
 of a word.  A trie of the reversed words covers the first half.
@@ -19,10 +19,12 @@ Null and empty words, and words without a count, take no part.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ritma.session import freeze
+from ritma.session import freeze, work_path
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 FEWEST_LETTERS = 7
@@ -41,66 +43,78 @@ def count_words(docs: DataFrame) -> DataFrame:
     return words.where(F.col("n") >= FEWEST_OCCURRENCES)
 
 
-def _letter(word: str | Column, position: str | Column) -> Column:
-    """The letter after the first ``position`` ones; empty at the end."""
-    return F.substring(word, F.col(position) + 1 if isinstance(position, str) else position + 1, F.lit(1))
+def _letters(word: str, position: str, skip: int, count: int) -> Column:
+    """``count`` letters, or those left, after the first ``position + skip`` ones."""
+    return F.substring(word, F.col(position) + skip + 1, F.lit(count))
 
 
-def _trie(words: DataFrame) -> DataFrame:
-    """Edges by node: ``node`` and ``edges``, one (letter, ends) each; ``ends`` if a word ends there.
+def _edges(texts: DataFrame) -> DataFrame:
+    """The trie: the letters that lead on from each ``node`` to each pair of ``following`` letters.
 
-    Only nodes that lie in a word's second half, or one letter before.
+    Fewer than two following letters end a word.  Only nodes in a text's second
+    half, or one letter before.  ``back`` tells the two tries apart.
     """
-    positions = F.sequence(F.floor((F.length("word") - 1) / 2).cast("int"), F.length("word") - 1)
-    steps = words.select("word", F.explode(positions).alias("position")).select(
-        F.left("word", F.col("position")).alias("node"),
-        _letter("word", "position").alias("letter"),
-        (F.col("position") == F.length("word") - 1).alias("ends"),
-    )
-    edges = steps.groupBy("node", "letter").agg(F.max("ends").alias("ends"))
-    # No more edges than letters in the alphabet.
-    return edges.groupBy("node").agg(F.collect_list(F.struct("letter", "ends")).alias("edges"))
-
-
-def _second_half_neighbours(words: DataFrame) -> DataFrame:
-    """``word`` and ``near``: each pair once, the edit in the second half of ``word``."""
-    trie = freeze(_trie(words))
-    positions = F.sequence(F.floor(F.length("word") / 2).cast("int"), F.length("word"))
-    own = words.select("word", F.explode(positions).alias("position"))
-    own = own.withColumn("node", F.left("word", F.col("position")))
-    # Nodes with one edge lead along the word itself, unless it ends there.
-    here = _letter("word", "position")
-    other = own.join(trie, "node").where((F.size("edges") > 1) | (here == "")).select(
-        "word", "position", "node", F.explode("edges").alias("edge")
-    ).where(F.col("edge.letter") != here)
-    # An added letter leaves the position; of two words with a replaced one, the smaller starts.
-    moves = F.when((here != "") & (here < F.col("edge.letter")), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    states = other.withColumn("move", F.explode(moves)).select(
-        "word",
-        (F.col("position") + F.col("move")).alias("position"),
-        F.concat("node", "edge.letter").alias("node"),
-        F.col("edge.ends").alias("ends"),
+    positions = F.sequence(F.floor((F.length("text") - 1) / 2).cast("int"), F.length("text") - 1)
+    steps = texts.select("back", "text", F.explode(positions).alias("depth")).select(
+        "back", "depth", F.left("text", F.col("depth")).alias("node"), _letters("text", "depth", 1, 2).alias("following"),
+        _letters("text", "depth", 0, 1).alias("letter"),
     )
-    found = None
-    while True:
-        states = freeze(states)
-        at_end = F.col("position") == F.length("word")
-        pairs = states.where(at_end & F.col("ends")).select("word", F.col("node").alias("near"))
-        found = pairs if found is None else found.union(pairs)
-        going = states.where(~at_end)
-        if going.isEmpty():
-            return found
-        next_edge = F.filter("edges", lambda edge: edge["letter"] == _letter("word", "position"))
-        states = (
-            going.join(trie, "node")
-            .select("word", "position", "node", F.explode(next_edge).alias("edge"))
-            .select(
-                "word",
-                (F.col("position") + 1).alias("position"),
-                F.concat("node", "edge.letter").alias("node"),
-                F.col("edge.ends").alias("ends"),
-            )
+    # No more letters than in the alphabet.
+    edges = steps.groupBy("back", "depth", "node", "following").agg(F.collect_set("letter").alias("letters"))
+    return edges.sortWithinPartitions("depth")
+
+
+def _trie_neighbours(words: DataFrame) -> DataFrame:
+    """``word`` and ``near``, one or both orders of each pair."""
+    spark = words.sparkSession
+    path = work_path(spark, "spelling", uuid.uuid4().hex)
+    both = F.explode(F.array(F.struct(F.lit(False).alias("back"), F.col("word").alias("text")),
+                             F.struct(F.lit(True).alias("back"), F.reverse("word").alias("text"))))
+    words.select(both.alias("way")).select("way.*").write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    _edges(texts).write.parquet(f"{path}/edges")
+    edges = spark.read.parquet(f"{path}/edges")
+
+    length = F.length("text")
+    deepest = texts.agg(F.max(length)).first()[0] or 0
+    columns = "back boolean, text string, position int, node string"
+    states = spark.createDataFrame([], columns)
+    same = F.array(F.struct(F.lit(1).alias("move"), _letters("text", "position", 1, 2).alias("following")))
+    added = F.array(F.struct(F.lit(0).alias("move"), _letters("text", "position", 0, 2).alias("following")))
+    for depth in range(deepest + 1):
+        # On their own path, texts reach this depth without an edit.
+        own = texts.where((F.floor(length / 2) <= depth) & (length >= depth)).select(
+            "back", "text", F.lit(depth).alias("position"), F.left("text", F.lit(depth)).alias("node"), F.lit(0).alias("edits")
         )
+        going = states.where(F.col("position") < length).select("back", "text", "position", "node", F.lit(1).alias("edits"))
+        # An edit replaces the next letter or adds one before it; later steps follow the text.
+        steps = F.when(F.col("position") == length, added).when(F.col("edits") == 1, same).otherwise(F.concat(same, added))
+        here = _letters("text", "position", 0, 1)
+
+        def fits(letter: Column) -> Column:
+            # Of two texts with a replaced letter, the smaller one starts.
+            edit = F.when(F.col("move") == 1, letter > here).otherwise(letter != here)
+            return F.when(F.col("edits") == 1, letter == here).otherwise(edit)
+
+        (
+            own.union(going)
+            .withColumn("step", F.explode(steps))
+            .select("back", "text", "position", "node", "edits", "step.*")
+            .join(edges.where(F.col("depth") == depth), ["back", "node", "following"])
+            .withColumn("letter", F.explode(F.filter("letters", fits)))
+            .select("back", "text", (F.col("position") + F.col("move")).alias("position"), F.concat("node", "letter").alias("node"))
+            .write.parquet(f"{path}/states/depth={depth}")
+        )
+        states = spark.read.schema(columns).parquet(f"{path}/states/depth={depth}")
+    if not deepest:
+        return words.select("word", F.col("word").alias("near")).limit(0)
+    # No letters followed the last step, neither in the text nor in the trie.
+    found = spark.read.schema(columns).parquet(f"{path}/states").where(F.col("position") == length)
+
+    def forward(text: str) -> Column:
+        return F.when(F.col("back"), F.reverse(text)).otherwise(F.col(text))
+
+    return found.select(forward("text").alias("word"), forward("node").alias("near"))
 
 
 def _long_neighbours(words: DataFrame) -> DataFrame:
@@ -109,7 +123,7 @@ def _long_neighbours(words: DataFrame) -> DataFrame:
     cuts = words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("position")).select(
         F.xxhash64("word").alias("id"),
         "position",
-        (_letter("word", "position") == _letter("word", F.col("position") + 1)).alias("repeats"),
+        (_letters("word", "position", 0, 1) == _letters("word", "position", 1, 1)).alias("repeats"),
         F.xxhash64(F.concat(F.left("word", F.col("position")), F.substring("word", F.col("position") + 2, size))).alias("rest"),
     )
     cuts = freeze(cuts)
@@ -124,10 +138,8 @@ def _long_neighbours(words: DataFrame) -> DataFrame:
 def neighbours(words: DataFrame) -> DataFrame:
     """``word`` and ``near``: both orders of all pairs that differ by one added, missing or replaced letter."""
     words = words.select("word").where("word <> ''").distinct()
-    short = freeze(words.where(F.length("word") <= TRIE_LETTERS))
-    ahead = _second_half_neighbours(short)
-    back = _second_half_neighbours(short.select(F.reverse("word").alias("word")))
-    pairs = ahead.union(back.select(F.reverse("word"), F.reverse("near")))
+    short = words.where(F.length("word") <= TRIE_LETTERS)
+    pairs = _trie_neighbours(short)
     # One of the words may still fit into the trie.
     long = freeze(words.where(F.length("word") >= TRIE_LETTERS))
     if not long.isEmpty():
