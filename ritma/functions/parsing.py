@@ -19,6 +19,11 @@ _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _BLANKS = " \t\n\x0b\f\r"
 
 
+def trim_text(col: Column | str) -> Column:
+    """A cell's text without white space around it."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_BLANKS))
+
+
 def _int(col: Column) -> Column:
     return col.try_cast("int")
 
@@ -32,7 +37,7 @@ def parse_date_text(col: Column | str) -> Column:
     and then cut into fields, which keeps the per-row cost low.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.btrim(c.cast("string"), F.lit(_BLANKS))
+    text = trim_text(c.cast("string"))
     n = F.length(text)
 
     def field(pos: int, size: int) -> Column:
@@ -61,8 +66,7 @@ def parse_decimal_text(col: Column | str) -> Column:
     ``' 54 '`` and ``'54.0'`` give 54; ``'n/a'``, ``'-'``, ``'1.234,5'``,
     ``'12 pcs'``, ``'NaN'``, empty text and null give null.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = F.btrim(c, F.lit(_BLANKS))
+    text = trim_text(col)
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 

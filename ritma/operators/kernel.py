@@ -41,6 +41,8 @@ STRONG_TREND = 0.002
 WEAK_TREND = 0.0008
 ANOMALY_THRESHOLD = 1.5
 SHARP_FACTOR = 1.5
+# Steps between filled days count as equal within this share of the largest value.
+FILL_NOISE = 1e-9
 
 DEFAULT_ORDER = ("ts", "line_no")
 
@@ -153,6 +155,16 @@ def jump_anomaly(threshold: float = ANOMALY_THRESHOLD) -> Column:
     return F.coalesce((F.col("n") >= 3) & (sd != 0) & (F.abs(d) > F.lit(threshold) * sd), F.lit(False))
 
 
+def filled_day_anomaly(threshold: float = ANOMALY_THRESHOLD) -> Column:
+    """As :func:`jump_anomaly`, for days filled along straight lines.
+
+    Their steps are equal but for rounding, which must not make anomalies.
+    """
+    d, sd = F.col("diff"), F.col("step_sd")
+    noise = F.greatest(F.abs("min"), F.abs("max")) * FILL_NOISE
+    return F.coalesce((F.col("n") >= 3) & (sd > noise) & (F.abs(d) - threshold * sd > noise), F.lit(False))
+
+
 def flag_columns(
     threshold: float = ANOMALY_THRESHOLD,
     sharp_factor: float = SHARP_FACTOR,

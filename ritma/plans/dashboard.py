@@ -58,7 +58,9 @@ def annotate_points(
     if resample:
         annotated = kernel.annotate_bounded(points, SERIES, ["ts"])
         upto = Window.partitionBy(*SERIES).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-        annotated = annotated.withColumn("run__working", F.sum("_working").over(upto))
+        annotated = annotated.withColumns(
+            {"run__working": F.sum("_working").over(upto), "is_anomaly": kernel.filled_day_anomaly()}
+        )
     else:
         annotated = kernel.annotate_parts(split_series(points), SERIES, running=["_working"])
     pct = F.when(F.col("prev_value") == 0, F.lit(0.0)).otherwise(round_half_up(F.col("pct_change"), 2))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ritma.functions import calendar as cal
+from ritma.functions.parsing import trim_text
 from ritma.operators import kernel, periods
 from ritma.plans.common import SERIES, load_series
 from ritma.plans.sql_fragments import (
@@ -75,7 +76,7 @@ def category_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     Categories are compared trimmed and lower-cased; blank categories are left out.
     """
     typed = typed_lines(read_table(spark, source_dir, "sales_rows"))
-    category = F.lower(F.trim("kategori"))
+    category = F.lower(trim_text("kategori"))
     lines = typed.where(
         F.col("ts").isNotNull() & F.col("total").isNotNull() & (category != "")
     ).select("dataset_id", "line_no", "ts", "total", category.alias("category"))
@@ -102,7 +103,7 @@ def product_monthly_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     typed = typed_lines(read_table(spark, source_dir, "sales_rows"))
     lines = typed.where(
         F.col("ts").isNotNull() & F.col("total").isNotNull() & F.col("id_produk").isNotNull()
-    ).select("dataset_id", "line_no", "ts", "total", F.upper(F.trim("id_produk")).alias("product"))
+    ).select("dataset_id", "line_no", "ts", "total", F.upper(trim_text("id_produk")).alias("product"))
     lines = distinct_lines(lines)
     monthly = lines.groupBy(
         "product", F.year("ts").cast("int").alias("year"), F.month("ts").cast("int").alias("month")

@@ -121,22 +121,22 @@ FROM dated"""
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per upload: dated lines, lines that arrived more than a week late, largest delay in days."""
-    dated = _dated(spark, source_dir, "ts", "ingested_at")
+    lines = _typed(spark, source_dir).select("dataset_id", "line_no", "ts", "ingested_at")
     delay_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ingested_at"))
     day_us = 86_400_000_000
-    return dated.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("dated_lines"),
+    return distinct_lines(lines).groupBy("dataset_id").agg(
+        F.count("ts").alias("dated_lines"),
         F.count_if(delay_us > 7 * day_us).alias("late_lines"),
         F.max(F.floor(delay_us / day_us)).cast("bigint").alias("max_delay_days"),
     )
 
 
 LATE_ARRIVALS_SQL = f"""WITH {TYPED_LINES_CTE}
-SELECT dataset_id, count(*) AS dated_lines,
+SELECT dataset_id, count(ts) AS dated_lines,
   CAST(count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 7 * 86400000000) AS BIGINT)
     AS late_lines,
   CAST(max(floor((epoch_us(ingested_at) - epoch_us(ts)) / 86400000000)) AS BIGINT) AS max_delay_days
-FROM dated GROUP BY dataset_id"""
+FROM typed GROUP BY dataset_id"""
 
 
 # --- period filters --------------------------------------------------------

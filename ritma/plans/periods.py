@@ -366,7 +366,7 @@ def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     filled = periods.interpolate_daily(daily.select(*keys, "date", "value"), keys)
     rows = kernel.annotate_bounded(filled, keys, ["date"])
     s = rows.groupBy(*keys).agg(
-        F.count_if("is_anomaly").alias("anomaly_count"),
+        F.count_if(kernel.filled_day_anomaly()).alias("anomaly_count"),
         F.median("value").alias("median"),
         F.count_if(~F.col("is_filled")).alias("valid_days"),
         *[F.first(c).alias(c) for c in (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from ritma.functions.parsing import measure_value, parse_date_text
+from ritma.functions.parsing import measure_value, parse_date_text, trim_text
 from ritma.plans.sql_fragments import QTY_FROM_TEXT, SERIES_CTE, TS_FROM_TANGGAL, measure_sql, ts_sql
 from ritma.session import broadcast_if_small, freeze
 from ritma.sources.sales import DATA_COLUMNS, MEASURES, TEXT_COLUMNS, distinct_lines
@@ -69,7 +69,7 @@ def _present_and_numeric(name: str, data_type):
     """(cell present, cell reads as a number) for one measure column."""
     col = F.col(name)
     if isinstance(data_type, StringType):
-        present = col.isNotNull() & ~F.trim(col).isin(*MISSING_TEXTS)
+        present = col.isNotNull() & ~trim_text(col).isin(*MISSING_TEXTS)
         return present, measure_value(name, data_type).isNotNull()
     if isinstance(data_type, NumericType):
         present = col.isNotNull() & ~F.isnan(col.cast("double"))
@@ -118,7 +118,7 @@ def _numeric_sql() -> str:
     parts = []
     for i, m in enumerate(MEASURES, start=1):
         if m == "qty":
-            present = "qty IS NOT NULL AND trim(qty) NOT IN ('', 'n/a', 'NaN')"
+            present = "qty IS NOT NULL AND trim(qty, E' \\t\\n\\r\\f') NOT IN ('', 'n/a', 'NaN')"
             numeric = QTY_FROM_TEXT + " IS NOT NULL"
         else:
             present = f"{m} IS NOT NULL AND NOT isnan(CAST({m} AS DOUBLE))"

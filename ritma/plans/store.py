@@ -60,12 +60,10 @@ def results_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return spark.read.parquet(path).select(*store_ops.STORE_COLUMNS)
 
 
-def _batch_bounds(datasets: DataFrame, batches: int) -> list[tuple[int | None, int | None]]:
-    """Half-open dataset_id ranges that split the registry into about equal parts."""
+def _batch_cuts(datasets: DataFrame, batches: int) -> list[int]:
+    """Values of dataset_id that split the registry into about equal parts."""
     probs = [i / batches for i in range(1, batches)]
-    cuts = sorted(set(datasets.approxQuantile("dataset_id", probs, 0.001))) if probs else []
-    edges = [None, *[int(c) for c in cuts], None]
-    return list(zip(edges[:-1], edges[1:]))
+    return sorted({int(c) for c in datasets.approxQuantile("dataset_id", probs, 0.001)}) if probs else []
 
 
 def _in_batch(lo, hi):
@@ -90,18 +88,20 @@ def refresh_results(
     Work proceeds in dataset ranges; each finished range is written under
     ``work_dir`` and skipped when the job runs again, so a stopped run resumes
     where it left off.  The run time stored in new rows is fixed by the first
-    attempt, so a resumed run ends with the same store as an uninterrupted one.
+    attempt, and so are the ranges: uploads registered since then fall into one
+    of them.  A resumed run ends with the same store as an uninterrupted one.
     ``stop_after`` ends the run after that many ranges (returns None).
     """
     datasets = read_table(spark, source_dir, "datasets")
     started_dir = f"{work_dir}/run_started"
     started = snapshots.latest_snapshot(spark, started_dir)
     if started is None:
-        stamp = spark.range(1).select(F.lit(store_ops.run_time()).alias("created_at"))
+        cuts = _batch_cuts(datasets.select("dataset_id"), batches)
+        stamp = spark.createDataFrame([(store_ops.run_time(), cuts)], "created_at string, cuts array<long>")
         started = snapshots.write_snapshot(stamp, started_dir)
-    created_at = spark.read.parquet(started).first()["created_at"]
+    created_at, cuts = spark.read.parquet(started).first()
+    bounds = list(zip([None, *cuts], [*cuts, None], strict=True))
 
-    bounds = _batch_bounds(datasets.select("dataset_id"), batches)
     done = 0
     for i, (lo, hi) in enumerate(bounds):
         batch_dir = f"{work_dir}/batch={i:04d}"

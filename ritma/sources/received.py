@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ritma.functions.parsing import parse_decimal_text
+from ritma.functions.parsing import parse_decimal_text, trim_text
 from ritma.session import broadcast_if_small
 
 # Characters of a file that one task reads at a time.
@@ -134,7 +134,7 @@ def cells(records: DataFrame) -> DataFrame:
 
 def numeric_columns(cells_: DataFrame) -> DataFrame:
     """``file_id``, ``column_no`` and ``is_numeric``: some value is present and all present ones are numbers."""
-    present = F.col("value").isNotNull() & ~F.btrim("value", F.lit(" \t\n\x0b\f\r")).isin(*MISSING_TEXTS)
+    present = F.col("value").isNotNull() & ~trim_text("value").isin(*MISSING_TEXTS)
     number = parse_decimal_text("value").isNotNull()
     return cells_.groupBy("file_id", "column_no").agg(
         ((F.count_if(present) > 0) & (F.count_if(present & ~number) == 0)).alias("is_numeric")
