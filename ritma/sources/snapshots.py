@@ -39,6 +39,14 @@ def finished_snapshots(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(done)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders in ``path``, in order of their names."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory())
+
+
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest finished snapshot, or None."""
     snaps = finished_snapshots(spark, table_dir)

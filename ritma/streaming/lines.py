@@ -10,7 +10,8 @@ Four streams consume a folder of Parquet files in which sales lines land:
 
 A line counts once, however often and however late it arrives: each micro-batch
 is compared by key with the lines that earlier batches kept, without a time
-limit.  Every table is a folder of batches.  A batch that is run again after a
+limit.  Every table is a folder of batches, and full sets of them are merged, so
+that a stream's plans stay small however long it runs.  A batch that is run again after a
 stop writes a new attempt, built from earlier batches only, and readers take
 the newest finished attempt of each batch; so a restart neither loses nor
 repeats rows, wherever the last run stopped.
@@ -31,6 +32,9 @@ from ritma.sources import results as store_ops
 from ritma.sources import snapshots
 from ritma.sources.sales import MEASURES, distinct_lines, long_measures, typed_lines
 
+# Parts of a table that are merged into one; a part of the next level holds so many of this one.
+FOLD = 10
+
 CLEAN_COLUMNS = ["dataset_id", "line_no", "ts", "id_produk", "kategori", *MEASURES, "ingested_at"]
 
 # Typed lines as the streams keep them; a batch without new lines has no file to tell.
@@ -50,31 +54,96 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
-    """Write a new attempt at a micro-batch's part of the table at ``root``; returns its path."""
-    path = f"{root}/{batch_id:010d}-{snapshots.new_snapshot_name()}"
+def _group(root: str, level: int, number: int) -> str:
+    """The folder of a part and its neighbours, at most ``FOLD`` in all."""
+    return f"{root}/{level}/{number // FOLD:010d}"
+
+
+def _write_part(df: DataFrame, root: str, level: int, number: int, partition_by: tuple[str, ...]) -> str:
+    path = f"{_group(root, level, number)}/{number:010d}-{snapshots.new_snapshot_name()}"
     df.write.partitionBy(*partition_by).parquet(path)
     return path
 
 
+def _finished(spark: SparkSession, group: str) -> dict[int, str]:
+    """The newest finished attempt at each part in a folder."""
+    return {int(p.rstrip("/").rsplit("/", 1)[-1].split("-", 1)[0]): p for p in snapshots.finished_snapshots(spark, group)}
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Write a new attempt at a micro-batch's part of the table at ``root``; returns its path."""
+    return _write_part(df, root, 0, batch_id, partition_by)
+
+
+def fold(
+    spark: SparkSession,
+    root: str,
+    batch_id: int,
+    merge: Callable[[list[str]], DataFrame],
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Before ``batch_id``, merge each full set of ``FOLD`` parts into one of the next level."""
+    level, until = 1, batch_id // FOLD
+    while until and batch_id % FOLD**level == 0:
+        if until - 1 not in _finished(spark, _group(root, level, until - 1)):
+            below = _parts(spark, root, level - 1, range((until - 1) * FOLD, until * FOLD))
+            _write_part(merge(below), root, level, until - 1, partition_by)
+        level, until = level + 1, until // FOLD
+
+
+def _parts(spark: SparkSession, root: str, level: int, numbers: range) -> list[str]:
+    """Paths of parts of one group; those of the level below where a part is not merged yet."""
+    if not numbers:
+        return []
+    done, paths = _finished(spark, _group(root, level, numbers[0])), []
+    for number in numbers:
+        if number in done:
+            paths.append(done[number])
+        elif level:
+            paths += _parts(spark, root, level - 1, range(number * FOLD, (number + 1) * FOLD))
+    return paths
+
+
+def last_batch(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """Id and path of the newest finished batch (with an id below ``before``)."""
+    groups = snapshots.folders(spark, f"{root}/0") if before is None else [_group(root, 0, max(before - 1, 0))]
+    for group in reversed(groups):
+        done = {i: path for i, path in _finished(spark, group).items() if before is None or i < before}
+        if done:
+            return max(done.items())
+    return None
+
+
 def batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """The newest finished attempt of every batch (with an id below ``before``), oldest first."""
-    newest = {}
-    for path in snapshots.finished_snapshots(spark, root):
-        newest[int(path.rstrip("/").rsplit("/", 1)[-1].split("-", 1)[0])] = path
-    return [path for batch_id, path in sorted(newest.items()) if before is None or batch_id < before]
+    """Parts that hold every batch (with an id below ``before``) once, oldest first.
+
+    Their number grows with the logarithm of the number of batches.
+    """
+    if before is None:
+        last = last_batch(spark, root)
+        before = last[0] + 1 if last else 0
+    paths, level, until = [], 0, before
+    while until:
+        paths = _parts(spark, root, level, range(until // FOLD * FOLD, until)) + paths
+        level, until = level + 1, until // FOLD
+    return paths
 
 
 def read_lines(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The lines kept at ``root``, or None if there are none yet."""
-    # Each batch is partitioned on its own, so Spark has to read them one by one.
-    parts = [spark.read.schema(LINES).parquet(path) for path in batches(spark, root, before)]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    paths = batches(spark, root, before)
+    return _lines_at(spark, paths) if paths else None
+
+
+def _lines_at(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # Each part is partitioned on its own, so Spark has to read them one by one.
+    return reduce(DataFrame.unionByName, [spark.read.schema(LINES).parquet(path) for path in paths])
 
 
 def keep_new_lines(raw: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Keep the micro-batch's lines that no earlier batch has, typed, and return them."""
     spark = raw.sparkSession
+    fold(spark, root, batch_id, lambda paths: _lines_at(spark, paths), ("dataset_id",))
     lines = typed_lines(distinct_lines(raw))
     kept = read_lines(spark, root, before=batch_id)
     if kept is not None:
@@ -123,19 +192,29 @@ def run_daily_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> Non
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
-        write_batch(periods.daily_totals(stream_series(new), SERIES), f"{out_dir}/totals", batch_id)
+        _add_totals(new, f"{out_dir}/totals", batch_id)
 
     _run(lines, sink, checkpoint_dir)
 
 
 def read_daily_totals(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
     """Current per-day totals kept by :func:`run_daily_totals` (as of the batches below ``before``)."""
-    parts = spark.read.parquet(*batches(spark, f"{out_dir}/totals", before))
-    return parts.groupBy(*SERIES, "date").agg(
+    return _summed(spark, batches(spark, f"{out_dir}/totals", before))
+
+
+def _summed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.parquet(*paths).groupBy(*SERIES, "date").agg(
         F.sum("total").alias("total"), F.sum("row_count").alias("row_count")
     )
 
 
+def _add_totals(new: DataFrame, root: str, batch_id: int) -> str:
+    """Keep what a micro-batch adds to the daily totals."""
+    spark = new.sparkSession
+    fold(spark, root, batch_id, lambda paths: _summed(spark, paths))
+    return write_batch(periods.daily_totals(stream_series(new), SERIES), root, batch_id)
+
+
 def run_jump_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Keep a list of the days whose total jumped unusually far from the day before.
 
@@ -146,15 +225,15 @@ def run_jump_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
-        added = write_batch(periods.daily_totals(stream_series(new), SERIES), f"{out_dir}/totals", batch_id)
+        added = _add_totals(new, f"{out_dir}/totals", batch_id)
         touched = spark.read.parquet(added).select(*SERIES).distinct()
         days = read_daily_totals(spark, out_dir, before=batch_id + 1).join(touched, SERIES, "left_semi")
         days = days.withColumnRenamed("total", "value")
         days = kernel.annotate_bounded(days, SERIES, ["date"], carry=["date"]).where("is_anomaly")
         alerts = days.select(*SERIES, "date", "prev_date", F.col("value").alias("total"), F.col("diff").alias("change"))
-        earlier = batches(spark, f"{out_dir}/alerts", before=batch_id)
+        earlier = last_batch(spark, f"{out_dir}/alerts", before=batch_id)
         if earlier:
-            others = spark.read.parquet(earlier[-1]).join(touched, SERIES, "left_anti")
+            others = spark.read.parquet(earlier[1]).join(touched, SERIES, "left_anti")
             alerts = others.unionByName(alerts)
         write_batch(alerts, f"{out_dir}/alerts", batch_id)
 
@@ -163,7 +242,7 @@ def run_jump_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None
 
 def read_jump_alerts(spark: SparkSession, out_dir: str, holidays: DataFrame, ramadan: DataFrame) -> DataFrame:
     """The current alerts of :func:`run_jump_alerts`, with calendar facts that may explain them."""
-    alerts = spark.read.parquet(batches(spark, f"{out_dir}/alerts")[-1])
+    alerts = spark.read.parquet(last_batch(spark, f"{out_dir}/alerts")[1])
     alerts = cal.with_ramadan(cal.with_holidays(alerts, holidays), ramadan)
     before = cal.holiday_dates(holidays).select(F.col("date").alias("prev_date"), F.lit(True).alias("_prev_holiday"))
     return alerts.join(before, "prev_date", "left").select(
@@ -199,9 +278,10 @@ def run_results_refresh(
         history = history.join(touched.select("dataset_id").distinct(), "dataset_id", "left_semi")
         changed = stream_series(history).join(touched, SERIES, "left_semi")
         fresh = summarize(changed).withColumn("analysis_mode", F.lit("full"))
+        fold(spark, summaries_dir, batch_id, lambda paths: _newest(spark, paths))
         path = write_batch(fresh.withColumn("batch", F.lit(batch_id)), summaries_dir, batch_id)
-        before = batches(spark, store_dir, before=batch_id)
-        current = spark.read.parquet(before[-1]) if before else initial_store
+        before = last_batch(spark, store_dir, before=batch_id)
+        current = spark.read.parquet(before[1]) if before else initial_store
         merged = store_ops.merge_results(current, spark.read.parquet(path).drop("batch"), store_ops.run_time())
         write_batch(merged, store_dir, batch_id)
 
@@ -210,11 +290,16 @@ def run_results_refresh(
 
 def read_current_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest summary of every series kept by :func:`run_results_refresh`."""
-    rows = spark.read.parquet(*batches(spark, f"{work_dir}/summaries"))
+    return _newest(spark, batches(spark, f"{work_dir}/summaries")).drop("batch")
+
+
+def _newest(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The last summary of every series."""
+    rows = spark.read.parquet(*paths)
     newest = Window.partitionBy(*SERIES).orderBy(F.desc("batch"))
-    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch")
+    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
 
 
 def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
     """The stored results after the last micro-batch."""
-    return spark.read.parquet(batches(spark, f"{work_dir}/store")[-1])
+    return spark.read.parquet(last_batch(spark, f"{work_dir}/store")[1])

@@ -98,3 +98,25 @@ def test_refresh_resumes_wherever_it_stopped(spark, sf_small, landing, tmp_path,
     assert _rows(streams.read_current_summaries(spark, str(tmp_path / "work")).selectExpr(*columns)) == _rows(expected)
     stored = streams.read_store(spark, str(tmp_path / "work")).where("analysis_mode = 'full'")
     assert _rows(stored.join(expected.select(*SERIES), SERIES, "left_semi").selectExpr(*columns)) == _rows(expected)
+
+
+def test_old_batches_are_merged(spark, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FOLD", 3)
+    raw = spark.read.parquet(landing)
+    root, most = str(tmp_path / "totals"), 0
+    days = periods.daily_totals(series_from_lines(raw), SERIES).where("column_name = 'qty'").coalesce(1).cache()
+    for batch_id in range(30):
+        some = days.where(f"day(date) = {batch_id + 1}")
+        streams.fold(spark, root, batch_id, lambda paths: streams._summed(spark, paths))
+        streams.write_batch(some, root, batch_id)
+        most = max(most, len(streams.batches(spark, root, batch_id + 1)))
+    # 27 batches are one part; at most two parts of each level follow, and one set still to merge.
+    assert most <= 9
+    expected = days.where("day(date) <= 30")
+    assert _rounded(streams.read_daily_totals(spark, str(tmp_path))) == _rounded(expected)
+
+
+def test_streams_of_many_batches(spark, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FOLD", 2)
+    test_lines_in_many_files_are_kept_once(spark, landing, tmp_path)
+    assert streams._finished(spark, f"{tmp_path}/clean/1/0000000000")
