@@ -1,7 +1,9 @@
 """Reading uploaded CSV files."""
 
+import pytest
+
 from ritma.plans.common import series_from_lines
-from ritma.sources.files import read_csv_upload
+from ritma.sources.files import has_one_record_per_line, read_csv_upload
 
 
 def test_csv_file_becomes_sales_lines(spark, tmp_path):
@@ -30,3 +32,38 @@ def test_columns_far_to_the_right_are_read(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(70))) + "\n")
     row = read_csv_upload(spark, str(tmp_path / "wide.csv"), 1).first()
     assert row["penjualan_bersih"] == "69" and row["tanggal"] is None
+
+
+def test_long_plain_file_is_read_by_many_tasks(spark, tmp_path):
+    # Sales lines made up for the test, with empty lines that no record number counts.
+    path, n = str(tmp_path / "long.csv"), 20_000
+    with open(path, "w") as file:
+        file.write("Tanggal,Kategori,Qty\n")
+        file.writelines(f'1/2/2024,"Mie, ""{i}""",{i}\n' + "\n" * (i % 7 == 0) for i in range(n))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = read_csv_upload(spark, path, 1)
+        assert lines.selectExpr("spark_partition_id()").distinct().count() > 5
+        rows = lines.select("line_no", "qty", "kategori").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {(r["line_no"], int(r["qty"])) for r in rows} == {(i + 2, i) for i in range(n)} and len(rows) == n
+    assert all(r["kategori"] == f'Mie, "{r["qty"]}"' for r in rows)
+
+
+@pytest.mark.parametrize(
+    "text,plain",
+    [
+        ('a,b\n1,2\n\n3,"4"\n', True),
+        ('a,b\n"x, ""y""","",\n"",""\n', True),
+        ('a,b\n1,"two\nlines"\n', False),
+        ('a,b\n5" pipe,"two\nlines"\n', False),  # an even number of quotes on the line
+        ('a,b\n1,"ends in a quote""\n"\n', False),
+        ("a,b\n   \n1,2\n", False),
+        ("", True),
+    ],
+)
+def test_files_with_records_over_several_lines_are_found(spark, tmp_path, text, plain):
+    (tmp_path / "a.csv").write_text(text)
+    assert bool(has_one_record_per_line(spark, str(tmp_path / "a.csv"))) == plain
