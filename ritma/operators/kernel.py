@@ -259,8 +259,7 @@ def summarize(
         )
     out = rows.groupBy(*keys).agg(*aggs).join(stats, keys)
     if with_median:
-        tiebreak = [c for c in order if c != "value"]
-        out = out.join(exact_median(frozen, keys, "value", tiebreak), keys)
+        out = out.join(exact_median(frozen, keys, "value"), keys)
     return out
 
 

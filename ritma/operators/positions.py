@@ -29,10 +29,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritma.session import freeze
+from ritma.session import broadcast_if_small, freeze
 
 CHUNK = "_chunk"
 ROW_ID = "_rid"
+# A median is sought between values whose ranks are off by at most a group's size divided by this.
+MEDIAN_ACCURACY = 10_000
 
 
 def _slices(spark, partitions: int | None) -> int:
@@ -177,34 +179,43 @@ def attach_group_values(
     return sequenced.join(spread, [*keys, CHUNK])
 
 
-def ranks_by_value(
-    df: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[str]
-) -> Sequenced:
-    """Rank rows by ``value`` inside each group (0-based ``value_rank``), exactly and in parallel."""
-    return sequence_with_slices(df, keys, [value, *tiebreak], pos_col="value_rank", size_col="group_size")
-
-
-def exact_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    tiebreak: Sequence[str],
-    *,
-    return_input: bool = False,
-):
+def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle ones.
 
-    Ranks come from a range-partitioned sort, so no task holds a whole group;
-    only the one or two middle rows of each group reach the final aggregate.
-    With ``return_input`` also returns the checkpointed input rows, so other
-    aggregates can read them instead of recomputing the input.
+    Nulls do not count.  A quantile sketch gives two values close to both sides
+    of the median.  They cut a group into ranges, and the counts of those tell
+    which range holds a middle row.  Only its rows are moved and sorted: a share
+    of about ``6 / MEDIAN_ACCURACY`` of the group, or none where all its values
+    are equal.  ``df`` is read three times.
     """
     keys = list(keys)
-    ranked = ranks_by_value(df.select(*keys, value, *tiebreak), keys, value, tiebreak)
-    n = F.col("group_size")
-    middle = (F.col("value_rank") == F.floor((n - 1) / 2)) | (F.col("value_rank") == F.floor(n / 2))
-    median = ranked.rows.where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))
-    return (median, ranked.frozen) if return_input else median
+    rows = df.select(*keys, F.col(value).alias("_v")).where("_v is not null")
+    near = [0.5 - 2 / MEDIAN_ACCURACY, 0.5 + 2 / MEDIAN_ACCURACY]
+    cuts = rows.groupBy(*keys).agg(F.percentile_approx("_v", near, MEDIAN_ACCURACY).alias("_cuts"))
+    v, low, high = F.col("_v"), F.col("_cuts")[0], F.col("_cuts")[1]
+    part = F.when(v < low, 0).when(v == low, 1).when(v < high, 2).when(v == high, 3).otherwise(4)
+    placed = rows.join(broadcast_if_small(cuts), keys).select(*keys, "_v", part.alias("_part"))
+
+    counts = placed.groupBy(*keys, "_part").agg(
+        F.count("*").alias("_n"), F.min("_v").alias("_least"), F.max("_v").alias("_most")
+    )
+    group = Window.partitionBy(*keys)  # five rows at most
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumns(
+        {"_before": F.coalesce(F.sum("_n").over(before), F.lit(0)), "_size": F.sum("_n").over(group)}
+    )
+    middle = F.array(F.floor((F.col("_size") - 1) / 2), F.floor(F.col("_size") / 2))
+    end = F.col("_before") + F.col("_n")
+    holds = F.exists(middle, lambda rank: (rank >= F.col("_before")) & (rank < end))
+    counts = freeze(counts.withColumn("_middle", middle).where(holds))
+
+    equal = F.col("_least") == F.col("_most")
+    sought = counts.where(~equal).select(*keys, "_part", "_before", "_middle")
+    rank = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy("_v")) - 1 + F.col("_before")
+    found = placed.join(broadcast_if_small(sought), [*keys, "_part"]).withColumn("_rank", rank)
+    found = found.where(F.array_contains("_middle", F.col("_rank"))).select(*keys, "_v")
+    found = found.unionByName(counts.where(equal).select(*keys, F.col("_least").alias("_v")))
+    return found.groupBy(*keys).agg(F.avg("_v").alias("median"))
 
 
 def sequence_parts(parts, keys: Sequence[str], order: Sequence[str | Column], **kw) -> DataFrame:

@@ -29,6 +29,7 @@ from ritma.plans.sql_fragments import (
     anomaly_sql,
     trend_sql,
 )
+from ritma.session import freeze
 from ritma.sources.sales import distinct_lines
 from ritma.sources.tables import read_table
 
@@ -205,8 +206,8 @@ def summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, exact median, population std, min, max and count of every series.
 
     Plain partial aggregates.  Series of uploads below the size limit use
-    Spark's exact ``median``; larger ones take the median from a
-    range-partitioned rank, so no task ever buffers a whole large series.
+    Spark's exact ``median``; for larger ones only the values around the
+    median are sorted, so no task ever buffers a whole large series.
     """
     parts = load_series_parts(spark, source_dir)
 
@@ -227,8 +228,8 @@ def summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
     out = basic(parts.small)
     if parts.large is not None:
-        median, frozen = exact_median(parts.large, SERIES, "value", ["ts", "line_no"], return_input=True)
-        out = out.unionByName(basic(frozen, median))
+        large = freeze(parts.large.select(*SERIES, "value"))
+        out = out.unionByName(basic(large, exact_median(large, SERIES, "value")))
     return out
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,5 +143,22 @@ def test_exact_median_even_odd_and_repeats(spark):
            [("b", i, float(v)) for i, v in enumerate([4, 1, 3, 2])] + \
            [("c", i, 7.0) for i in range(5)]
     df = spark.createDataFrame(rows, "k string, i long, value double")
-    med = {r["k"]: r["median"] for r in positions.exact_median(df, ["k"], "value", ["i"]).collect()}
+    med = {r["k"]: r["median"] for r in positions.exact_median(df, ["k"], "value").collect()}
     assert med == {"a": 3.0, "b": 2.5, "c": 7.0}
+
+
+def test_exact_median_of_long_groups(spark):
+    rng = np.random.default_rng(5)
+    groups = {
+        "even": rng.normal(size=30_000),
+        "odd": rng.lognormal(sigma=9, size=20_001),
+        "few values": rng.integers(0, 3, 20_000).astype(float),
+        "two halves": np.repeat([1.0, 4.0], 8_000),  # the middle lies between them
+        "mostly equal": np.append(np.full(15_000, 2.0), rng.normal(2, 1, 15_001)),
+    }
+    df = spark.createDataFrame(
+        pd.DataFrame({"k": np.repeat(list(groups), list(map(len, groups.values()))), "value": np.concatenate(list(groups.values()))})
+    )
+    df = df.repartition(8).unionByName(spark.createDataFrame([("even", None), ("none", None)], df.schema))
+    found = {r["k"]: r["median"] for r in positions.exact_median(df, ["k"], "value").collect()}
+    assert found == {k: float(np.median(v)) for k, v in groups.items()}
