@@ -1,12 +1,13 @@
 """Structured Streaming over arriving sales lines.
 
-Four streams consume a folder of Parquet files in which sales lines land:
+Five streams consume a folder of Parquet files in which sales lines land:
 
 - :func:`run_clean_ingest` keeps every line once, dated or not;
 - :func:`run_daily_totals` keeps per-day sums of every series;
 - :func:`run_jump_alerts` keeps the list of unusual jumps in those sums;
 - :func:`run_results_refresh` keeps every series' full-mode summary and the
-  stored results current.
+  stored results current;
+- :func:`run_report_refresh` keeps yearly or monthly reports current.
 
 A line counts once, however often and however late it arrives: each micro-batch
 is compared by key with the lines that earlier batches kept, without a time
@@ -44,6 +45,9 @@ LINES = (
     + "ingested_at timestamp_ntz"
 )
 
+# Daily totals in folders by year.
+DAYS = "dataset_id long, column_name string, date date, total double, row_count long, year int"
+
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw lines from ``path``, a folder of Parquet files or a single one."""
@@ -293,13 +297,57 @@ def read_current_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
     return _newest(spark, batches(spark, f"{work_dir}/summaries")).drop("batch")
 
 
-def _newest(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The last summary of every series."""
+def _newest(spark: SparkSession, paths: list[str], keys: tuple[str, ...] = tuple(SERIES)) -> DataFrame:
+    """The rows that the last batch to report on each group of ``keys`` wrote."""
     rows = spark.read.parquet(*paths)
-    newest = Window.partitionBy(*SERIES).orderBy(F.desc("batch"))
-    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+    newest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
+    return rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
 
 
 def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
     """The stored results after the last micro-batch."""
     return spark.read.parquet(last_batch(spark, f"{work_dir}/store")[1])
+
+
+def run_report_refresh(
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, report: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep a report on every series and year current as lines stream in, however late.
+
+    ``report`` maps daily totals (``dataset_id, column_name, date, total,
+    row_count``) to rows with at least ``dataset_id, column_name, year`` and may
+    look at one series and year at a time.  A micro-batch reports anew on the
+    series and years that it adds lines to.  It reads the days of those years
+    only, and no earlier lines but their keys.
+    """
+    spark = lines.sparkSession
+    days_dir, reports_dir = f"{out_dir}/days", f"{out_dir}/reports"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
+        days = periods.daily_totals(stream_series(new), SERIES).withColumn("year", F.year("date"))
+        fold(spark, days_dir, batch_id, lambda paths: _days_at(spark, paths), ("year",))
+        added = write_batch(days, days_dir, batch_id, ("year",))
+        touched = spark.read.schema(DAYS).parquet(added).select(*SERIES, "year").distinct()
+        years = [row["year"] for row in touched.select("year").distinct().collect()]
+        days = _days_at(spark, batches(spark, days_dir, batch_id + 1), years)
+        fresh = report(days.join(touched, [*SERIES, "year"], "left_semi").drop("year"))
+        fold(spark, reports_dir, batch_id, lambda paths: _newest(spark, paths, (*SERIES, "year")))
+        write_batch(fresh.withColumn("batch", F.lit(batch_id)), reports_dir, batch_id)
+
+    _run(lines, sink, checkpoint_dir)
+
+
+def _days_at(spark: SparkSession, paths: list[str], years: list[int] | None = None) -> DataFrame:
+    """Daily totals of some parts added up, of all years or of those given."""
+    parts = [spark.read.schema(DAYS).parquet(path) for path in paths]
+    if years is not None:
+        parts = [part.where(F.col("year").isin(years)) for part in parts]
+    return reduce(DataFrame.unionByName, parts).groupBy(*SERIES, "year", "date").agg(
+        F.sum("total").alias("total"), F.sum("row_count").alias("row_count")
+    )
+
+
+def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current report on every series and year kept by :func:`run_report_refresh`."""
+    return _newest(spark, batches(spark, f"{out_dir}/reports"), (*SERIES, "year")).drop("batch")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ritma.plans.common import with_modes
+from ritma.plans.reports import MONTHLY_DAY_POINTS_SQL, YEARLY_REPORT_SQL, chart_months, report_years
 from ritma.plans.sql_fragments import (
     HOLIDAYS_CTE,
     SERIES_CTE,
@@ -70,6 +74,35 @@ def streaming_results_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def _reports(spark: SparkSession, source_dir: str, job: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    out = _folder(spark, job)
+    holidays = read_table(spark, source_dir, "holiday_calendar")
+
+    def in_both_modes(days: DataFrame) -> DataFrame:
+        return report(with_modes(days.withColumn("ts", F.col("date").cast("timestamp_ntz")), holidays))
+
+    streams.run_report_refresh(_lines(spark, source_dir), out, f"{out}/checkpoint", in_both_modes)
+    return streams.read_reports(spark, out)
+
+
+def streaming_yearly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly report of every series, kept current as lines stream in."""
+    return _reports(
+        spark, source_dir, "streaming_yearly_report", lambda days: report_years(days.withColumnRenamed("total", "value"))
+    )
+
+
+def streaming_monthly_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chart points of every day of a month, kept current as lines stream in."""
+    return _reports(
+        spark, source_dir, "streaming_monthly_points",
+        lambda days: chart_months(days.withColumn("value", F.col("total") / F.col("row_count"))),
+    )
+
+
+STREAMING_YEARLY_REPORT_SQL = YEARLY_REPORT_SQL
+STREAMING_MONTHLY_POINTS_SQL = MONTHLY_DAY_POINTS_SQL
+
 STREAMING_INGEST_SQL = f"""WITH {TYPED_LINES_CTE}
 SELECT dataset_id, line_no, ts, id_produk, kategori, qty, harga, total, banyak_penjualan, penjualan_kotor,
   diskon, penjualan_bersih, total_uang_diterima, ingested_at FROM dated"""

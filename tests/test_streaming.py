@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ritma.operators import periods
 from ritma.plans import incremental
 from ritma.plans.common import SERIES, series_from_lines
+from ritma.plans.reports import report_years
 from ritma.plans.store import series_results
 from ritma.sources.sales import distinct_lines, typed_lines
 from ritma.sources.tables import read_table
@@ -18,6 +19,8 @@ CASES = [
     (queries.streaming_daily_totals, queries.STREAMING_DAILY_TOTALS_SQL),
     (queries.streaming_jump_alerts, queries.STREAMING_JUMP_ALERTS_SQL),
     (queries.streaming_results_refresh, queries.STREAMING_RESULTS_REFRESH_SQL),
+    (queries.streaming_yearly_report, queries.STREAMING_YEARLY_REPORT_SQL),
+    (queries.streaming_monthly_points, queries.STREAMING_MONTHLY_POINTS_SQL),
     (incremental.incremental_monthly_totals, incremental.INCREMENTAL_MONTHLY_TOTALS_SQL),
 ]
 
@@ -116,6 +119,25 @@ def test_old_batches_are_merged(spark, landing, tmp_path, monkeypatch):
     assert _rounded(streams.read_daily_totals(spark, str(tmp_path))) == _rounded(expected)
 
 
+def test_late_lines_renew_the_reports_of_their_years(spark, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FOLD", 2)
+    asked = []
+
+    def report(days):
+        asked.append({r[0] for r in days.selectExpr("year(date)").distinct().collect()})
+        scans = [x for x in days._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x]
+        assert all("PartitionFilters: [" in scan and "PartitionFilters: []" not in scan for scan in scans)
+        return report_years(days.selectExpr(*SERIES, "'full' analysis_mode", "date ts", "total value"))
+
+    out = str(tmp_path / "out")
+    streams.run_report_refresh(streams.read_line_stream(spark, landing, 1), out, str(tmp_path / "c"), report)
+    raw = series_from_lines(spark.read.parquet(landing)).withColumn("analysis_mode", F.lit("full"))
+    columns = [*SERIES, "year", "month", "round(total, 4) total", "is_anomaly", "trend", "median", "valid_months"]
+    assert _rows(streams.read_reports(spark, out).selectExpr(*columns)) == _rows(report_years(raw).selectExpr(*columns))
+    # The last file repeats the first one's lines, so nothing is left to report.
+    assert len(asked) == 4 and asked[0] and not asked[3]
+
+
 def test_streams_of_many_batches(spark, landing, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "FOLD", 2)
     test_lines_in_many_files_are_kept_once(spark, landing, tmp_path)
