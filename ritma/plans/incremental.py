@@ -4,7 +4,7 @@ A batch is the set of lines that arrived on one calendar day of
 ``ingested_at``; the first one may hold all earlier days.  Each merge commits one snapshot holding the
 whole monthly table (``dataset_id, column_name, year, month, total,
 row_count``; small, one row per series and month) and a ledger part listing
-only the lines this batch counted, partitioned by ``dataset_id``.  The ledger
+only the lines this batch counted, sorted by ``dataset_id``.  The ledger
 is the union of the committed parts, so no merge rewrites history.  A line
 already in the ledger is never counted again, so a copy in a later batch
 counts once and rerunning a batch leaves the table unchanged; a late line
@@ -24,6 +24,7 @@ from ritma.plans.common import SERIES, series_from_lines
 from ritma.plans.sql_fragments import SERIES_CTE
 from ritma.session import freeze, work_path
 from ritma.sources import snapshots
+from ritma.sources.sales import lines_of_uploads
 from ritma.sources.tables import read_table
 
 MONTH_KEY = [*SERIES, "year", "month"]
@@ -67,16 +68,14 @@ def read_ledger(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """``dataset_id, line_no`` of every line counted by a committed merge.
 
     The ledger is one table partitioned by ``batch`` (the snapshot that
-    counted the lines) and ``dataset_id``; parts of merges that never
-    committed are pruned away by their ``batch`` value.
+    counted the lines); parts of merges that never committed are pruned away
+    by their ``batch`` value.
     """
     names = [p.rstrip("/").rsplit("/", 1)[-1] for p in _committed(spark, table_dir)]
     if not names:
         return None
     ledger = spark.read.parquet(_ledger_root(table_dir))
-    return ledger.where(F.col("batch").cast("string").isin(names)).select(
-        F.col("dataset_id").cast("bigint"), "line_no"
-    )
+    return ledger.where(F.col("batch").cast("string").isin(names)).select("dataset_id", "line_no")
 
 
 def merge_arrivals(spark: SparkSession, raw_batch: DataFrame, table_dir: str) -> str:
@@ -88,9 +87,7 @@ def merge_arrivals(spark: SparkSession, raw_batch: DataFrame, table_dir: str) ->
     new_lines = raw_batch.dropDuplicates(["dataset_id", "line_no"])
     ledger = read_ledger(spark, table_dir)
     if ledger is not None:
-        # The ledger is partitioned by upload: only those of this batch are read.
-        ledger = ledger.join(raw_batch.select("dataset_id").distinct(), "dataset_id", "left_semi")
-        new_lines = new_lines.join(ledger, ["dataset_id", "line_no"], "left_anti")
+        new_lines = new_lines.join(lines_of_uploads(ledger, raw_batch), ["dataset_id", "line_no"], "left_anti")
     new_lines = freeze(new_lines)
     added = periods.monthly_totals(series_from_lines(new_lines), SERIES).select(
         *SERIES, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
@@ -106,9 +103,8 @@ def merge_arrivals(spark: SparkSession, raw_batch: DataFrame, table_dir: str) ->
     name = snapshots.new_snapshot_name()
     path = f"{_snapshots_root(table_dir)}/{name}"
     merged.write.mode("errorifexists").parquet(f"{path}/monthly")
-    new_lines.select("dataset_id", "line_no").write.mode("errorifexists").partitionBy("dataset_id").parquet(
-        f"{_ledger_root(table_dir)}/batch={name}"
-    )
+    counted = new_lines.select("dataset_id", "line_no").sortWithinPartitions("dataset_id")
+    counted.write.mode("errorifexists").parquet(f"{_ledger_root(table_dir)}/batch={name}")
     spark.range(1).write.mode("errorifexists").parquet(f"{path}/commit")
     return path
 

@@ -142,3 +142,21 @@ def test_streams_of_many_batches(spark, landing, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "FOLD", 2)
     test_lines_in_many_files_are_kept_once(spark, landing, tmp_path)
     assert streams._finished(spark, f"{tmp_path}/clean/1/0000000000")
+
+
+@pytest.fixture(scope="module")
+def many_uploads(spark, sf_small, tmp_path_factory):
+    """A line made up for each of 300 uploads."""
+    path = str(tmp_path_factory.mktemp("uploads") / "sales_rows.parquet")
+    line = read_table(spark, sf_small, "sales_rows").drop("dataset_id", "tanggal").limit(1)
+    uploads = spark.range(300).selectExpr("id dataset_id", "'2024-05-06' tanggal")
+    uploads.crossJoin(line).write.parquet(path)
+    return path
+
+
+def test_monthly_merges_write_no_file_per_upload(spark, many_uploads, tmp_path):
+    lines = spark.read.parquet(many_uploads)
+    for batch in (lines.where("dataset_id < 200"), lines):  # the second one repeats the first
+        incremental.merge_arrivals(spark, batch, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) < 100
+    assert incremental.read_ledger(spark, str(tmp_path)).count() == 300
