@@ -31,7 +31,7 @@ from ritma.operators import kernel, periods
 from ritma.plans.common import SERIES
 from ritma.sources import results as store_ops
 from ritma.sources import snapshots
-from ritma.sources.sales import MEASURES, distinct_lines, long_measures, typed_lines
+from ritma.sources.sales import MEASURES, distinct_lines, lines_of_uploads, long_measures, typed_lines
 
 # Parts of a table that are merged into one; a part of the next level holds so many of this one.
 FOLD = 10
@@ -140,19 +140,22 @@ def read_lines(spark: SparkSession, root: str, before: int | None = None) -> Dat
 
 
 def _lines_at(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Each part is partitioned on its own, so Spark has to read them one by one.
-    return reduce(DataFrame.unionByName, [spark.read.schema(LINES).parquet(path) for path in paths])
+    return spark.read.schema(LINES).parquet(*paths)
 
 
 def keep_new_lines(raw: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Keep the micro-batch's lines that no earlier batch has, typed, and return them."""
+    """Keep the micro-batch's lines that no earlier batch has, typed, and return them.
+
+    The number of files does not depend on that of the uploads; in each file
+    lines are sorted by upload (see ``ritma.sources.sales.lines_of_uploads``).
+    """
     spark = raw.sparkSession
-    fold(spark, root, batch_id, lambda paths: _lines_at(spark, paths), ("dataset_id",))
+    fold(spark, root, batch_id, lambda paths: _lines_at(spark, paths).sortWithinPartitions("dataset_id"))
     lines = typed_lines(distinct_lines(raw))
     kept = read_lines(spark, root, before=batch_id)
     if kept is not None:
         lines = lines.join(kept.select("dataset_id", "line_no"), ["dataset_id", "line_no"], "left_anti")
-    path = write_batch(lines, root, batch_id, ("dataset_id",))
+    path = write_batch(lines.sortWithinPartitions("dataset_id"), root, batch_id)
     return spark.read.schema(LINES).parquet(path)
 
 
@@ -163,7 +166,7 @@ def _run(lines: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_di
 
 
 def run_clean_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Keep every line once below ``out_dir``, partitioned by ``dataset_id``."""
+    """Keep every line once below ``out_dir``."""
     _run(lines, lambda batch, batch_id: keep_new_lines(batch, out_dir, batch_id) and None, checkpoint_dir)
 
 
@@ -277,9 +280,7 @@ def run_results_refresh(
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = keep_new_lines(batch, lines_dir, batch_id)
         touched = stream_series(new).select(*SERIES).distinct()
-        # The table is partitioned by upload, so only the touched uploads are read.
-        history = read_lines(spark, lines_dir, before=batch_id + 1)
-        history = history.join(touched.select("dataset_id").distinct(), "dataset_id", "left_semi")
+        history = lines_of_uploads(read_lines(spark, lines_dir, before=batch_id + 1), touched)
         changed = stream_series(history).join(touched, SERIES, "left_semi")
         fresh = summarize(changed).withColumn("analysis_mode", F.lit("full"))
         fold(spark, summaries_dir, batch_id, lambda paths: _newest(spark, paths))

@@ -154,6 +154,17 @@ def many_uploads(spark, sf_small, tmp_path_factory):
     return path
 
 
+STREAMS = {
+    "ingest": lambda lines, out: streams.run_clean_ingest(lines, out, f"{out}-c"),
+}
+
+
+@pytest.mark.parametrize("stream", STREAMS.values(), ids=STREAMS)
+def test_streams_write_no_file_per_upload(spark, many_uploads, tmp_path, stream):
+    stream(streams.read_line_stream(spark, many_uploads), str(tmp_path / "out"))
+    assert 0 < len(list((tmp_path / "out").rglob("*.parquet"))) < 100
+
+
 def test_monthly_merges_write_no_file_per_upload(spark, many_uploads, tmp_path):
     lines = spark.read.parquet(many_uploads)
     for batch in (lines.where("dataset_id < 200"), lines):  # the second one repeats the first
