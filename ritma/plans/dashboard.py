@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ritma.functions import calendar as cal
 from ritma.functions.parsing import measure_value, parse_date_text, round_half_up
 from ritma.operators import kernel, periods
-from ritma.plans.common import SERIES, load_series, split_series
+from ritma.plans.common import SERIES, Split, load_series_parts, split_series, whole
 from ritma.plans.profiling import date_column_candidates, measure_types
 from ritma.plans.series import trend_overlay_layers
 from ritma.plans.store import output_dir, series_results
@@ -23,7 +23,7 @@ from ritma.sources.workbooks import workbook_rows
 
 
 def annotate_points(
-    series: DataFrame,
+    series: DataFrame | Split,
     holidays: DataFrame,
     ramadan: DataFrame,
     *,
@@ -33,6 +33,8 @@ def annotate_points(
 ) -> DataFrame:
     """Chart points of every series (``dataset_id, column_name, line_no, ts, value``).
 
+    ``series`` may be split by upload size already.
+
     ``working_only`` keeps working days; ``resample`` then turns the rows into
     daily means filled by interpolation (filled days may fall on weekends and
     carry ``is_filled``).  Each point gets its position, value, percent change
@@ -41,28 +43,33 @@ def annotate_points(
     index when ``working_only`` without ``hide_non_working``, else the ISO
     day), plus the series' min, max, mean, std and slope.
     """
-    rows = series
-    if working_only:
-        rows = cal.working_days_only(rows, holidays)
-    if resample:
-        daily = periods.daily_means(rows, SERIES).select(*SERIES, "date", "value")
-        filled = periods.interpolate_daily(daily, SERIES)
-        points = filled.select(
-            *SERIES, F.lit(None).cast("bigint").alias("line_no"),
-            F.col("date").cast("timestamp_ntz").alias("ts"), "value", "is_filled",
-        )
-    else:
-        points = rows.withColumn("is_filled", F.lit(False))
-    points = cal.enrich_calendar(points, holidays, ramadan)
-    points = points.withColumn("_working", F.col("is_working_day").cast("long"))
+
+    def points(rows: DataFrame | None) -> DataFrame | None:
+        if rows is None:
+            return None
+        if working_only:
+            rows = cal.working_days_only(rows, holidays)
+        if resample:
+            daily = periods.daily_means(rows, SERIES).select(*SERIES, "date", "value")
+            filled = periods.interpolate_daily(daily, SERIES)
+            rows = filled.select(
+                *SERIES, F.lit(None).cast("bigint").alias("line_no"),
+                F.col("date").cast("timestamp_ntz").alias("ts"), "value", "is_filled",
+            )
+        else:
+            rows = rows.withColumn("is_filled", F.lit(False))
+        rows = cal.enrich_calendar(rows, holidays, ramadan)
+        return rows.withColumn("_working", F.col("is_working_day").cast("long"))
+
     if resample:
-        annotated = kernel.annotate_bounded(points, SERIES, ["ts"])
+        annotated = kernel.annotate_bounded(points(whole(series)), SERIES, ["ts"])
         upto = Window.partitionBy(*SERIES).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
         annotated = annotated.withColumns(
             {"run__working": F.sum("_working").over(upto), "is_anomaly": kernel.filled_day_anomaly()}
         )
     else:
-        annotated = kernel.annotate_parts(split_series(points), SERIES, running=["_working"])
+        parts = split_series(series) if isinstance(series, DataFrame) else series
+        annotated = kernel.annotate_parts(Split(*map(points, parts)), SERIES, running=["_working"])
     pct = F.when(F.col("prev_value") == 0, F.lit(0.0)).otherwise(round_half_up(F.col("pct_change"), 2))
     working_axis = working_only and not hide_non_working
     x_label = F.col("run__working").cast("string") if working_axis else cal.day_label("ts")
@@ -86,7 +93,7 @@ def series_points(
 ) -> DataFrame:
     """Annotated chart points of every upload and measure (see :func:`annotate_points`)."""
     return annotate_points(
-        load_series(spark, source_dir),
+        load_series_parts(spark, source_dir),
         read_table(spark, source_dir, "holiday_calendar"),
         read_table(spark, source_dir, "ramadan_periods"),
         resample=resample,

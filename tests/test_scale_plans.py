@@ -2,11 +2,20 @@
 
 import re
 
+import pytest
+
 from ritma.operators import kernel
-from ritma.plans import common, ingest, series
+from ritma.plans import charts, common, dashboard, ingest, periods, reports, series
 from ritma.plans.common import SERIES, load_series
 from ritma.sources.tables import read_table
 
+ROW_JOBS = [
+    dashboard.series_points, charts.long_series_chart, series.row_position, series.dual_analysis,
+    series.series_analysis, periods.monthly_series, series.trend_overlay, series.change_ranges,
+    reports.monthly_day_points, periods.monthly_summary, periods.interpolate_daily, periods.monthly_filled_totals,
+    periods.yearly_filled_series, series.approx_summary_stats,
+]
+
 
 def _plan(df) -> str:
     df.write.format("noop").mode("overwrite").save()
@@ -42,3 +51,8 @@ def test_small_uploads_use_one_window_shuffle(spark, sf_small, monkeypatch):
     monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 10**9)
     plan = _plan(series.anomaly_flags(spark, sf_small))
     assert "checkpoint" not in plan.lower() and "_chunk" not in plan
+
+
+@pytest.mark.parametrize("job", ROW_JOBS, ids=[job.__name__ for job in ROW_JOBS])
+def test_only_lines_of_small_uploads_are_shuffled_and_once(spark, sf_small, job):
+    assert _plan(job(spark, sf_small)).count("Exchange hashpartitioning(dataset_id") == 1
