@@ -12,15 +12,13 @@ from ritma.plans.common import (
     FULL,
     SERIES,
     SERIES_MODE,
-    large_uploads,
     load_series_parts,
-    series_from_lines,
-    split_by_upload,
+    mode_parts,
+    series_parts,
     split_series,
-    with_modes,
 )
 from ritma.plans.sql_fragments import SERIES_CTE, STATS_CTE_TEMPLATE, STEPS_CTE, trend_sql
-from ritma.session import work_path
+from ritma.session import freeze, work_path
 from ritma.sources import results as store_ops
 from ritma.sources import snapshots
 from ritma.sources.tables import read_table
@@ -52,7 +50,8 @@ def series_results(series, keys: list[str]) -> DataFrame:
 
 def results_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge fresh full-mode summaries of every series into the stored results, as a new snapshot."""
-    fresh = series_results(load_series_parts(spark, source_dir), SERIES).withColumn("analysis_mode", F.lit(FULL))
+    # The merge reads the summaries several times.
+    fresh = freeze(series_results(load_series_parts(spark, source_dir), SERIES).withColumn("analysis_mode", F.lit(FULL)))
     merged = store_ops.merge_results(
         read_table(spark, source_dir, "analysis_results"), fresh, store_ops.run_time()
     )
@@ -111,8 +110,7 @@ def refresh_results(
             return None
         raw = read_table(spark, source_dir, "sales_rows").where(_in_batch(lo, hi))
         raw = raw.join(datasets.select("dataset_id").where(_in_batch(lo, hi)), "dataset_id", "left_semi")
-        modes = with_modes(series_from_lines(raw), read_table(spark, source_dir, "holiday_calendar"))
-        parts = split_by_upload(modes, large_uploads(raw))
+        parts = mode_parts(series_parts(raw), read_table(spark, source_dir, "holiday_calendar"))
         snapshots.write_snapshot(series_results(parts, SERIES_MODE), batch_dir)
         done += 1
 
