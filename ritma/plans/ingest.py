@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ritma.session import freeze, work_path
 from ritma.sources import snapshots
-from ritma.sources.sales import MEASURES, typed_lines
+from ritma.sources.sales import MEASURES, distinct_lines, typed_lines
 from ritma.sources.tables import read_table
 from ritma.sources.workbooks import workbook_rows, workbook_sheets as sheets_of
 from ritma.plans.sql_fragments import TYPED_LINES_CTE
@@ -146,7 +146,7 @@ def land_all_uploads(raw: DataFrame, cells: DataFrame, datasets: DataFrame, out_
 
     Workbook rows take their ``row_idx`` as ``line_no``.
     """
-    csv_lines = distinct_typed_lines(raw).select(*CLEAN_COLUMNS, F.lit("csv").alias("source"))
+    csv_lines = distinct_lines(typed_lines(raw)).select(*CLEAN_COLUMNS, F.lit("csv").alias("source"))
     book = workbook_rows(cells, datasets).select(
         "dataset_id", F.col("row_idx").cast("bigint").alias("line_no"), *CLEAN_COLUMNS[2:],
         F.lit("xlsx").alias("source"),
@@ -155,7 +155,7 @@ def land_all_uploads(raw: DataFrame, cells: DataFrame, datasets: DataFrame, out_
     clean = rows.where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
     quarantine = rows.where(F.col("ts").isNull()).select("dataset_id", "line_no", "source")
     return {
-        "clean": snapshots.write_snapshot(clean, f"{out_dir}/clean", ["dataset_id"]),
+        "clean": snapshots.write_snapshot(clean, f"{out_dir}/clean"),
         "quarantine": snapshots.write_snapshot(quarantine, f"{out_dir}/quarantine"),
     }
 
