@@ -54,5 +54,6 @@ def test_small_uploads_use_one_window_shuffle(spark, sf_small, monkeypatch):
 
 
 @pytest.mark.parametrize("job", ROW_JOBS, ids=[job.__name__ for job in ROW_JOBS])
-def test_only_lines_of_small_uploads_are_shuffled_and_once(spark, sf_small, job):
+def test_only_lines_of_small_uploads_are_shuffled_and_once(spark, sf_small, job, monkeypatch):
+    monkeypatch.setattr(common, "MIN_TASK_LINES", 100)  # several tasks
     assert _plan(job(spark, sf_small)).count("Exchange hashpartitioning(dataset_id") == 1
