@@ -157,6 +157,7 @@ def many_uploads(spark, sf_small, tmp_path_factory):
 STREAMS = {
     "ingest": lambda lines, out: streams.run_clean_ingest(lines, out, f"{out}-c"),
     "daily_totals": lambda lines, out: streams.run_daily_totals(lines, out, f"{out}-c"),
+    "jump_alerts": lambda lines, out: streams.run_jump_alerts(lines, out, f"{out}-c"),
 }
 
 
