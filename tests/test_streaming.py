@@ -154,10 +154,18 @@ def many_uploads(spark, sf_small, tmp_path_factory):
     return path
 
 
+STORE = (
+    "result_id long, dataset_id long, column_name string, analysis_mode string, context string, mean double, "
+    "median double, std double, min double, max double, iqr double, count int, anomaly_count int, trend string, "
+    "created_at timestamp_ntz"
+)
 STREAMS = {
     "ingest": lambda lines, out: streams.run_clean_ingest(lines, out, f"{out}-c"),
     "daily_totals": lambda lines, out: streams.run_daily_totals(lines, out, f"{out}-c"),
     "jump_alerts": lambda lines, out: streams.run_jump_alerts(lines, out, f"{out}-c"),
+    "results_refresh": lambda lines, out: streams.run_results_refresh(
+        lines, out, f"{out}-c", lines.sparkSession.createDataFrame([], STORE), lambda rows: series_results(rows, SERIES)
+    ),
 }
 
 
