@@ -166,6 +166,10 @@ STREAMS = {
     "results_refresh": lambda lines, out: streams.run_results_refresh(
         lines, out, f"{out}-c", lines.sparkSession.createDataFrame([], STORE), lambda rows: series_results(rows, SERIES)
     ),
+    "report_refresh": lambda lines, out: streams.run_report_refresh(
+        lines, out, f"{out}-c",
+        lambda days: report_years(days.selectExpr(*SERIES, "'full' analysis_mode", "date ts", "total value")),
+    ),
 }
 
 
