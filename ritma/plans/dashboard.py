@@ -185,7 +185,7 @@ def dashboard_analysis(
     """
     series, _ = chosen_series(spark, source_dir, user_selected)
     parts = split_series(freeze(series))
-    fresh = series_results(parts, SERIES).withColumn("analysis_mode", F.lit("full"))
+    fresh = freeze(series_results(parts, SERIES).withColumn("analysis_mode", F.lit("full")))
     merged = store_ops.merge_results(read_table(spark, source_dir, "analysis_results"), fresh, store_ops.run_time())
     snapshots.write_snapshot(merged, output_dir(spark, "dashboard_analysis", source_dir, out_dir))
     return trend_overlay_layers(kernel.annotate_parts(parts, SERIES, sharp_min_points=3))
