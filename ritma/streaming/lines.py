@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ritma.functions import calendar as cal
-from ritma.operators import kernel, periods
-from ritma.plans.common import SERIES
+from ritma.operators import kernel
+from ritma.plans.common import SERIES, Split, deal_by_upload
 from ritma.sources import results as store_ops
 from ritma.sources import snapshots
 from ritma.sources.sales import MEASURES, distinct_lines, lines_of_uploads, long_measures, typed_lines
@@ -210,16 +210,47 @@ def read_daily_totals(spark: SparkSession, out_dir: str, before: int | None = No
 
 
 def _summed(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.parquet(*paths).groupBy(*SERIES, "date").agg(
+    days = spark.read.parquet(*paths)
+    if len(paths) == 1:  # a part holds every day of a series once
+        return days
+    return days.groupBy(*SERIES, "date").agg(
         F.sum("total").alias("total"), F.sum("row_count").alias("row_count")
     )
 
 
+def _daily_totals(lines: DataFrame) -> DataFrame:
+    """Sums and row counts of typed lines by day and series.
+
+    An upload's measures are summed side by side and become rows only then:
+    there are far fewer days of uploads than values.
+    """
+    days = lines.where("ts is not null").groupBy("dataset_id", F.to_date("ts").alias("date")).agg(
+        *[F.sum(m).alias(m) for m in MEASURES], *[F.count(m).alias(f"{m}_rows") for m in MEASURES]
+    )
+    cells = [x for m in MEASURES for x in (F.lit(m), F.col(m), F.col(f"{m}_rows"))]
+    measures = F.stack(F.lit(len(MEASURES)), *cells).alias("column_name", "total", "row_count")
+    return days.select("dataset_id", "date", measures).where("row_count > 0").select(*SERIES, "date", "total", "row_count")
+
+
 def _add_totals(new: DataFrame, root: str, batch_id: int) -> str:
     """Keep what a micro-batch adds to the daily totals."""
     spark = new.sparkSession
     fold(spark, root, batch_id, lambda paths: _summed(spark, paths))
-    return write_batch(periods.daily_totals(stream_series(new), SERIES), root, batch_id)
+    return write_batch(_daily_totals(new), root, batch_id)
+
+
+def _renewed_days(earlier: DataFrame | None, added: DataFrame, keys: list[str]) -> DataFrame:
+    """Daily totals, with ``added`` counted in, of the groups of ``keys`` that it adds to.
+
+    They are dealt by series, so that nothing done to each series shuffles them again.
+    """
+    if earlier is None:
+        return added.repartition(*SERIES)
+    days = earlier.withColumn("_added", F.lit(False)).unionByName(added.withColumn("_added", F.lit(True)))
+    days = days.repartition(*SERIES).groupBy(*keys, "date").agg(
+        F.sum("total").alias("total"), F.sum("row_count").alias("row_count"), F.max("_added").alias("_added")
+    )
+    return days.withColumn("_added", F.max("_added").over(Window.partitionBy(*keys))).where("_added").drop("_added")
 
 
 def run_jump_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
@@ -233,13 +264,14 @@ def run_jump_alerts(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
         added = _add_totals(new, f"{out_dir}/totals", batch_id)
-        touched = spark.read.parquet(added).select(*SERIES).distinct()
-        days = read_daily_totals(spark, out_dir, before=batch_id + 1).join(touched, SERIES, "left_semi")
+        before = batches(spark, f"{out_dir}/totals", batch_id)
+        days = _renewed_days(spark.read.parquet(*before) if before else None, spark.read.parquet(added), SERIES)
         days = days.withColumnRenamed("total", "value")
         days = kernel.annotate_bounded(days, SERIES, ["date"], carry=["date"]).where("is_anomaly")
         alerts = days.select(*SERIES, "date", "prev_date", F.col("value").alias("total"), F.col("diff").alias("change"))
         earlier = last_batch(spark, f"{out_dir}/alerts", before=batch_id)
         if earlier:
+            touched = spark.read.parquet(added).select(*SERIES).distinct()
             others = spark.read.parquet(earlier[1]).join(touched, SERIES, "left_anti")
             alerts = others.unionByName(alerts)
         write_batch(alerts, f"{out_dir}/alerts", batch_id)
@@ -265,24 +297,25 @@ def run_results_refresh(
     work_dir: str,
     checkpoint_dir: str,
     initial_store: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[Split], DataFrame],
 ) -> None:
     """Keep every series' full-mode summary current as lines stream in.
 
-    Per micro-batch: keep its lines, recompute the series it touched from all
-    their lines so far (``summarize`` maps series rows to one row per series
-    with the stored-result metrics), and merge them into the stored results of
-    the batch before.
+    Per micro-batch: keep its lines, recompute the series of the uploads it
+    touched from all their lines so far (``summarize`` maps series rows, split
+    by upload size, to one row per series with the stored-result metrics), and
+    merge them into the stored results of the batch before.
     """
     spark = lines.sparkSession
     lines_dir, summaries_dir, store_dir = (f"{work_dir}/{p}" for p in ("lines", "summaries", "store"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = keep_new_lines(batch, lines_dir, batch_id)
-        touched = stream_series(new).select(*SERIES).distinct()
-        history = lines_of_uploads(read_lines(spark, lines_dir, before=batch_id + 1), touched)
-        changed = stream_series(history).join(touched, SERIES, "left_semi")
-        fresh = summarize(changed).withColumn("analysis_mode", F.lit("full"))
+        earlier = read_lines(spark, lines_dir, before=batch_id)
+        history = new if earlier is None else new.unionByName(lines_of_uploads(earlier, new))
+        (small, large), by = deal_by_upload(history)
+        series = Split(stream_series(small.repartition(*by)), None if large is None else stream_series(large))
+        fresh = summarize(series).withColumn("analysis_mode", F.lit("full"))
         fold(spark, summaries_dir, batch_id, lambda paths: _newest(spark, paths))
         path = write_batch(fresh.withColumn("batch", F.lit(batch_id)), summaries_dir, batch_id)
         before = last_batch(spark, store_dir, before=batch_id)
@@ -301,6 +334,8 @@ def read_current_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
 def _newest(spark: SparkSession, paths: list[str], keys: tuple[str, ...] = tuple(SERIES)) -> DataFrame:
     """The rows that the last batch to report on each group of ``keys`` wrote."""
     rows = spark.read.parquet(*paths)
+    if len(paths) == 1:  # a part holds one report on each group
+        return rows
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
 
@@ -326,25 +361,29 @@ def run_report_refresh(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
-        days = periods.daily_totals(stream_series(new), SERIES).withColumn("year", F.year("date"))
+        days = _daily_totals(new).withColumn("year", F.year("date"))
         fold(spark, days_dir, batch_id, lambda paths: _days_at(spark, paths), ("year",))
         added = write_batch(days, days_dir, batch_id, ("year",))
-        touched = spark.read.schema(DAYS).parquet(added).select(*SERIES, "year").distinct()
-        years = [row["year"] for row in touched.select("year").distinct().collect()]
-        days = _days_at(spark, batches(spark, days_dir, batch_id + 1), years)
-        fresh = report(days.join(touched, [*SERIES, "year"], "left_semi").drop("year"))
+        new_days = spark.read.schema(DAYS).parquet(added)
+        years = [row["year"] for row in new_days.select("year").distinct().collect()]
+        before = batches(spark, days_dir, batch_id)
+        earlier = _day_rows(spark, before).where(F.col("year").isin(years)) if before else None
+        days = _renewed_days(earlier, new_days.where(F.col("year").isin(years)), [*SERIES, "year"])
+        fresh = report(days.drop("year"))
         fold(spark, reports_dir, batch_id, lambda paths: _newest(spark, paths, (*SERIES, "year")))
         write_batch(fresh.withColumn("batch", F.lit(batch_id)), reports_dir, batch_id)
 
     _run(lines, sink, checkpoint_dir)
 
 
-def _days_at(spark: SparkSession, paths: list[str], years: list[int] | None = None) -> DataFrame:
-    """Daily totals of some parts added up, of all years or of those given."""
-    parts = [spark.read.schema(DAYS).parquet(path) for path in paths]
-    if years is not None:
-        parts = [part.where(F.col("year").isin(years)) for part in parts]
-    return reduce(DataFrame.unionByName, parts).groupBy(*SERIES, "year", "date").agg(
+def _day_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The daily totals of some parts, one below the other."""
+    return reduce(DataFrame.unionByName, [spark.read.schema(DAYS).parquet(path) for path in paths])
+
+
+def _days_at(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Daily totals of some parts added up."""
+    return _day_rows(spark, paths).groupBy(*SERIES, "year", "date").agg(
         F.sum("total").alias("total"), F.sum("row_count").alias("row_count")
     )
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ritma.operators import periods
-from ritma.plans import incremental
+from ritma.plans import common, incremental
 from ritma.plans.common import SERIES, series_from_lines
 from ritma.plans.reports import report_years
 from ritma.plans.store import series_results
@@ -185,3 +185,9 @@ def test_monthly_merges_write_no_file_per_upload(spark, many_uploads, tmp_path):
         incremental.merge_arrivals(spark, batch, str(tmp_path))
     assert len(list(tmp_path.rglob("*.parquet"))) < 100
     assert incremental.read_ledger(spark, str(tmp_path)).count() == 300
+
+
+def test_reports_of_a_single_batch_are_read_without_a_shuffle(spark, landing, tmp_path):
+    STREAMS["report_refresh"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
+    reports = streams.read_reports(spark, str(tmp_path / "out"))
+    assert reports.count() and "Exchange" not in reports._jdf.queryExecution().executedPlan().toString()
