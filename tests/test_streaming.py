@@ -191,3 +191,16 @@ def test_reports_of_a_single_batch_are_read_without_a_shuffle(spark, landing, tm
     STREAMS["report_refresh"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
     reports = streams.read_reports(spark, str(tmp_path / "out"))
     assert reports.count() and "Exchange" not in reports._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_are_shuffled_once_for_all_that_is_done_to_a_series(spark, landing, tmp_path):
+    plans = []
+
+    def report(days):
+        rows = report_years(days.selectExpr(*SERIES, "'full' analysis_mode", "date ts", "total value"))
+        rows.write.format("noop").mode("overwrite").save()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    streams.run_report_refresh(streams.read_line_stream(spark, landing, 2), str(tmp_path / "o"), str(tmp_path / "c"), report)
+    assert len(plans) == 2 and all(plan.count("Exchange hashpartitioning") <= 1 for plan in plans)
