@@ -204,3 +204,21 @@ def test_days_are_shuffled_once_for_all_that_is_done_to_a_series(spark, landing,
 
     streams.run_report_refresh(streams.read_line_stream(spark, landing, 2), str(tmp_path / "o"), str(tmp_path / "c"), report)
     assert len(plans) == 2 and all(plan.count("Exchange hashpartitioning") <= 1 for plan in plans)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of the tables that a stream writes, by folder."""
+    plans, real = {}, streams.write_batch
+
+    def noted(df, root, *args):
+        plans[root.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return real(df, root, *args)
+
+    monkeypatch.setattr(streams, "write_batch", noted)
+    return plans
+
+
+def test_lines_are_summed_by_day_before_they_become_series_rows(spark, landing, tmp_path, written):
+    STREAMS["daily_totals"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
+    assert written["totals"].index("Generate") < written["totals"].index("partial_sum")
