@@ -222,3 +222,8 @@ def written(monkeypatch):
 def test_lines_are_summed_by_day_before_they_become_series_rows(spark, landing, tmp_path, written):
     STREAMS["daily_totals"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
     assert written["totals"].index("Generate") < written["totals"].index("partial_sum")
+
+
+def test_alerts_shuffle_the_days_once(spark, landing, tmp_path, written):
+    STREAMS["jump_alerts"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
+    assert written["alerts"].count("Exchange hashpartitioning") == 1
