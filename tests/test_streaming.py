@@ -227,3 +227,9 @@ def test_lines_are_summed_by_day_before_they_become_series_rows(spark, landing,
 def test_alerts_shuffle_the_days_once(spark, landing, tmp_path, written):
     STREAMS["jump_alerts"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
     assert written["alerts"].count("Exchange hashpartitioning") == 1
+
+
+def test_refresh_shuffles_the_kept_lines_once(spark, landing, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(common, "MIN_TASK_LINES", 100)  # several tasks
+    STREAMS["results_refresh"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
+    assert written["summaries"].count("Exchange hashpartitioning") == 1
