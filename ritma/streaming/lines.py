@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from ritma.functions import calendar as cal
 from ritma.operators import kernel
-from ritma.plans.common import SERIES, Split, deal_by_upload
+from ritma.plans.common import SERIES, TASK_LINES, Split, deal_by_upload
 from ritma.sources import results as store_ops
 from ritma.sources import snapshots
-from ritma.sources.sales import MEASURES, distinct_lines, lines_of_uploads, long_measures, typed_lines
+from ritma.sources.sales import LINE_KEY, MEASURES, distinct_lines, lines_of_uploads, long_measures, typed_lines
 
 # Parts of a table that are merged into one; a part of the next level holds so many of this one.
 FOLD = 10
@@ -45,6 +45,10 @@ LINES = (
     + "ingested_at timestamp_ntz"
 )
 
+LINE_COLUMNS = ["dataset_id", "line_no", "tanggal", "ts", "id_produk", "kategori", *MEASURES, "ingested_at"]
+# What series are made of. Without text, copies are found by hashing instead of sorting.
+SERIES_COLUMNS = ["dataset_id", "line_no", "ts", *MEASURES]
+
 # Daily totals in folders by year.
 DAYS = "dataset_id long, column_name string, date date, total double, row_count long, year int"
 
@@ -143,20 +147,21 @@ def _lines_at(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(LINES).parquet(*paths)
 
 
-def keep_new_lines(raw: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Keep the micro-batch's lines that no earlier batch has, typed, and return them.
+def keep_new_lines(raw: DataFrame, root: str, batch_id: int, columns: list[str] = LINE_COLUMNS) -> DataFrame:
+    """Keep ``columns`` of the micro-batch's lines that no earlier batch has, typed, and return them.
 
     The number of files does not depend on that of the uploads; in each file
     lines are sorted by upload (see ``ritma.sources.sales.lines_of_uploads``).
     """
     spark = raw.sparkSession
-    fold(spark, root, batch_id, lambda paths: _lines_at(spark, paths).sortWithinPartitions("dataset_id"))
-    lines = typed_lines(distinct_lines(raw))
+    fold(spark, root, batch_id, lambda paths: _lines_at(spark, paths).select(*columns).sortWithinPartitions("dataset_id"))
+    tasks = raw.count() // TASK_LINES + 1
+    lines = distinct_lines(typed_lines(raw).select(*columns), (tasks, *LINE_KEY))
     kept = read_lines(spark, root, before=batch_id)
     if kept is not None:
         lines = lines.join(kept.select("dataset_id", "line_no"), ["dataset_id", "line_no"], "left_anti")
     path = write_batch(lines.sortWithinPartitions("dataset_id"), root, batch_id)
-    return spark.read.schema(LINES).parquet(path)
+    return _lines_at(spark, [path]).select(*columns)
 
 
 def _run(lines: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
@@ -198,7 +203,7 @@ def run_daily_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> Non
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = keep_new_lines(batch, f"{out_dir}/lines", batch_id)
+        new = keep_new_lines(batch, f"{out_dir}/lines", batch_id, SERIES_COLUMNS)
         _add_totals(new, f"{out_dir}/totals", batch_id)
 
     _run(lines, sink, checkpoint_dir)

@@ -233,3 +233,13 @@ def test_refresh_shuffles_the_kept_lines_once(spark, landing, tmp_path, written,
     monkeypatch.setattr(common, "MIN_TASK_LINES", 100)  # several tasks
     STREAMS["results_refresh"](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
     assert written["summaries"].count("Exchange hashpartitioning") == 1
+
+
+# Streams that keep only what series are made of.
+SERIES_STREAMS = ["daily_totals"]
+
+
+@pytest.mark.parametrize("stream", SERIES_STREAMS)
+def test_streams_of_series_move_no_text_and_sort_no_lines_to_find_copies(spark, landing, tmp_path, written, stream):
+    STREAMS[stream](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
+    assert "id_produk" not in written["lines"] and "SortAggregate" not in written["lines"]
