@@ -315,9 +315,9 @@ def run_results_refresh(
     lines_dir, summaries_dir, store_dir = (f"{work_dir}/{p}" for p in ("lines", "summaries", "store"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = keep_new_lines(batch, lines_dir, batch_id)
+        new = keep_new_lines(batch, lines_dir, batch_id, SERIES_COLUMNS)
         earlier = read_lines(spark, lines_dir, before=batch_id)
-        history = new if earlier is None else new.unionByName(lines_of_uploads(earlier, new))
+        history = new if earlier is None else new.unionByName(lines_of_uploads(earlier.select(*SERIES_COLUMNS), new))
         (small, large), by = deal_by_upload(history)
         series = Split(stream_series(small.repartition(*by)), None if large is None else stream_series(large))
         fresh = summarize(series).withColumn("analysis_mode", F.lit("full"))
