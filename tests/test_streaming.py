@@ -236,7 +236,7 @@ def test_refresh_shuffles_the_kept_lines_once(spark, landing, tmp_path, written,
 
 
 # Streams that keep only what series are made of.
-SERIES_STREAMS = ["daily_totals", "jump_alerts", "results_refresh"]
+SERIES_STREAMS = ["daily_totals", "jump_alerts", "results_refresh", "report_refresh"]
 
 
 @pytest.mark.parametrize("stream", SERIES_STREAMS)
