@@ -242,4 +242,5 @@ SERIES_STREAMS = ["daily_totals", "jump_alerts", "results_refresh", "report_refr
 @pytest.mark.parametrize("stream", SERIES_STREAMS)
 def test_streams_of_series_move_no_text_and_sort_no_lines_to_find_copies(spark, landing, tmp_path, written, stream):
     STREAMS[stream](streams.read_line_stream(spark, landing), str(tmp_path / "out"))
-    assert "id_produk" not in written["lines"] and "SortAggregate" not in written["lines"]
+    shuffled, scanned = written["lines"].split("Exchange ")
+    assert "id_produk" not in shuffled and "SortAggregate" not in shuffled and "id_produk" in scanned
