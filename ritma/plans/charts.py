@@ -38,8 +38,8 @@ def stretches(points: DataFrame, keys: list[str], most: int = STRETCHES) -> Data
 
 def long_series_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chart data of bounded size for the series of every upload and measure."""
-    points = kernel.annotate_parts(load_series_parts(spark, source_dir), SERIES)
-    return stretches(points, SERIES)
+    parts = load_series_parts(spark, source_dir)
+    return kernel.annotate_parts(parts, SERIES, then=lambda points: stretches(points, SERIES))
 
 
 LONG_SERIES_CHART_SQL = f"""WITH {SERIES_CTE},

@@ -53,6 +53,16 @@ def test_small_uploads_use_one_window_shuffle(spark, sf_small, monkeypatch):
     assert "checkpoint" not in plan.lower() and "_chunk" not in plan
 
 
+REDUCING_JOBS = [charts.long_series_chart]
+
+
+@pytest.mark.parametrize("job", REDUCING_JOBS, ids=[job.__name__ for job in REDUCING_JOBS])
+def test_series_rows_are_not_shuffled_again_beside_a_large_upload(spark, sf_small, job, monkeypatch):
+    monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 300)  # between the sizes of the uploads
+    above, union, _ = _plan(job(spark, sf_small)).partition("Union")
+    assert union and "Exchange" not in above
+
+
 @pytest.mark.parametrize("job", ROW_JOBS, ids=[job.__name__ for job in ROW_JOBS])
 def test_only_lines_of_small_uploads_are_shuffled_and_once(spark, sf_small, job, monkeypatch):
     monkeypatch.setattr(common, "MIN_TASK_LINES", 100)  # several tasks
