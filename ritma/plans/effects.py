@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ritma.functions import calendar as cal
 from ritma.functions.parsing import trim_text
 from ritma.operators import kernel, periods
-from ritma.plans.common import SERIES, load_series
+from ritma.plans.common import SERIES, from_parts, load_series_parts
 from ritma.plans.sql_fragments import (
     HOLIDAYS_CTE,
     SERIES_CTE,
@@ -26,6 +26,10 @@ from ritma.sources.sales import distinct_lines, typed_lines
 from ritma.sources.tables import read_table
 
 
+def _daily_totals(spark, source_dir) -> DataFrame:
+    return from_parts(load_series_parts(spark, source_dir), lambda rows: periods.daily_totals(rows, SERIES))
+
+
 def _daily_trend(points: DataFrame, keys: list[str]) -> DataFrame:
     """Trend label, anomaly count, day count, mean and sum of daily points per group."""
     rows = kernel.annotate_bounded(points, keys, ["date"])
@@ -56,7 +60,7 @@ pa AS (
 
 def yearly_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series and year: is the daily total rising, and how many abnormal jumps were there?"""
-    daily = periods.daily_totals(load_series(spark, source_dir), SERIES)
+    daily = _daily_totals(spark, source_dir)
     points = daily.select(*SERIES, F.year("date").cast("int").alias("year"), "date", F.col("total").alias("value"))
     out = _daily_trend(points, [*SERIES, "year"])
     return out.select(*SERIES, "year", "days", "mean", "trend", "anomaly_count")
@@ -139,7 +143,7 @@ def _compare_days(daily: DataFrame, flag: Column, other: Column, names: tuple[st
 
 def ramadan_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series: mean daily total during Ramadan against all other days."""
-    daily = periods.daily_totals(load_series(spark, source_dir), SERIES)
+    daily = _daily_totals(spark, source_dir)
     daily = cal.with_ramadan(daily, read_table(spark, source_dir, "ramadan_periods"))
     return _compare_days(daily, F.col("is_ramadan"), ~F.col("is_ramadan"), ("ramadan", "other"))
 
@@ -169,7 +173,7 @@ def holiday_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Weekend days that are not holidays belong to neither group.
     """
-    daily = periods.daily_totals(load_series(spark, source_dir), SERIES)
+    daily = _daily_totals(spark, source_dir)
     daily = cal.with_holidays(daily, read_table(spark, source_dir, "holiday_calendar"))
     working = ~cal.is_weekend("date") & ~F.col("is_holiday")
     return _compare_days(daily, F.col("is_holiday"), working, ("holiday", "working"))
@@ -183,7 +187,7 @@ f AS (SELECT dt.*, hdate IS NOT NULL AS is_holiday, isodow(date) >= 6 AS is_week
 
 def weekend_vs_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series: mean daily total on weekends against weekdays (holidays count as weekdays)."""
-    daily = periods.daily_totals(load_series(spark, source_dir), SERIES)
+    daily = _daily_totals(spark, source_dir)
     weekend = cal.is_weekend("date")
     return _compare_days(daily, weekend, ~weekend, ("weekend", "weekday"))
 
@@ -199,7 +203,7 @@ def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     ``weekday`` runs from 1 (Monday) to 7 (Sunday); ``share_pct`` is the day's
     share of the series' sum of daily totals (null when that sum is 0).
     """
-    daily = periods.daily_totals(load_series(spark, source_dir), SERIES)
+    daily = _daily_totals(spark, source_dir)
     per_day = daily.groupBy(*SERIES, (F.weekday("date") + 1).alias("weekday")).agg(
         F.first(F.date_format("date", "EEEE")).alias("day_name"),
         F.count(F.lit(1)).alias("days"),

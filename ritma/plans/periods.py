@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ritma.functions import calendar as cal
 from ritma.functions.parsing import round_half_up
 from ritma.operators import kernel, periods
-from ritma.plans.common import SERIES, SERIES_MODE, Split, load_series, load_series_modes, load_series_parts
+from ritma.plans.common import SERIES, SERIES_MODE, Split, from_parts, load_series_modes_parts, load_series_parts
 from ritma.plans.sql_fragments import (
     SERIES_CTE,
     TYPED_LINES_CTE,
@@ -26,9 +26,13 @@ from ritma.sources.tables import read_table
 MONTH = [*SERIES, "year", "month"]
 
 
+def _totals(spark, source_dir) -> DataFrame:
+    return from_parts(load_series_parts(spark, source_dir), lambda rows: periods.monthly_totals(rows, SERIES))
+
+
 def monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum and row count of every series by calendar month (months without rows are absent)."""
-    return periods.monthly_totals(load_series(spark, source_dir), SERIES).select(
+    return _totals(spark, source_dir).select(
         *SERIES, F.col("year").cast("int"), F.col("month").cast("int"), "total", "row_count"
     )
 
@@ -41,7 +45,7 @@ FROM series GROUP BY ALL"""
 
 def resample_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every series on a daily grid from its first to last day; empty days null."""
-    return periods.resample_mean(load_series(spark, source_dir), SERIES)
+    return from_parts(load_series_parts(spark, source_dir), lambda rows: periods.resample_mean(rows, SERIES))
 
 
 _DAILY = """daily AS (
@@ -59,8 +63,12 @@ FROM grid g LEFT JOIN daily USING (dataset_id, column_name, d)"""
 
 def interpolate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every series filled to one value per day, straight lines across days without rows."""
-    daily = periods.daily_means(load_series(spark, source_dir), SERIES)
-    return periods.interpolate_daily(daily.select(*SERIES, "date", "value"), SERIES)
+
+    def fill(rows):
+        daily = periods.daily_means(rows, SERIES)
+        return periods.interpolate_daily(daily.select(*SERIES, "date", "value"), SERIES)
+
+    return from_parts(load_series_parts(spark, source_dir), fill)
 
 
 def _fill_sql(keys: str) -> str:
@@ -98,7 +106,9 @@ FROM dated GROUP BY ALL"""
 
 def monthly_filled_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sums after filling each month's missing days by interpolation inside the month."""
-    out = periods.monthly_filled_totals(load_series(spark, source_dir), SERIES)
+    out = from_parts(
+        load_series_parts(spark, source_dir), lambda rows: periods.monthly_filled_totals(rows, SERIES)
+    )
     return out.select(
         *SERIES, F.col("year").cast("int"), F.col("month").cast("int"), "total", "days_count", "is_full"
     )
@@ -120,7 +130,7 @@ FROM filled GROUP BY ALL"""
 
 def completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of months with data per series and year, and of observed days per month."""
-    out = periods.completeness(load_series(spark, source_dir), SERIES)
+    out = from_parts(load_series_parts(spark, source_dir), lambda rows: periods.completeness(rows, SERIES))
     return out.select(
         *SERIES, F.col("year").cast("int"), F.col("month").cast("int"),
         "year_completeness", "month_completeness", "filled_days",
@@ -144,7 +154,7 @@ FROM m"""
 
 def year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every series' monthly sums beside the same month a year earlier."""
-    monthly = periods.monthly_totals(load_series(spark, source_dir), SERIES).select(
+    monthly = _totals(spark, source_dir).select(
         *SERIES, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "total"
     )
     return periods.year_over_year(monthly, SERIES).select(
@@ -168,7 +178,7 @@ FROM mt a LEFT JOIN mt b ON a.dataset_id = b.dataset_id AND a.column_name = b.co
 
 def month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """All twelve months of every series-year with the change from the previous month."""
-    monthly = periods.monthly_totals(load_series(spark, source_dir), SERIES).select(
+    monthly = _totals(spark, source_dir).select(
         *SERIES, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "total"
     )
     return periods.month_over_month(monthly, SERIES).select(
@@ -195,10 +205,12 @@ FROM g WINDOW w AS (PARTITION BY dataset_id, column_name, year ORDER BY month)""
 
 
 def _monthly_points(spark, source_dir, working_only) -> DataFrame:
-    series = load_series(spark, source_dir)
-    if working_only:
-        series = cal.working_days_only(series, read_table(spark, source_dir, "holiday_calendar"))
-    monthly = periods.monthly_totals(series, SERIES)
+    def totals(rows):
+        if working_only:
+            rows = cal.working_days_only(rows, read_table(spark, source_dir, "holiday_calendar"))
+        return periods.monthly_totals(rows, SERIES)
+
+    monthly = from_parts(load_series_parts(spark, source_dir), totals)
     return monthly.select(
         *SERIES, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         F.col("total").alias("value"),
@@ -284,7 +296,11 @@ FROM ps JOIN an USING (dataset_id, column_name, year)"""
 def yearly_filled_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series and year: monthly totals of interpolated days (with ``days_count`` and
     ``is_full``), trend line, anomalies, percent changes (2 places) and the year's label."""
-    filled = periods.monthly_filled_totals(load_series(spark, source_dir), SERIES).select(
+    return from_parts(load_series_parts(spark, source_dir), _filled_years)
+
+
+def _filled_years(series: DataFrame) -> DataFrame:
+    filled = periods.monthly_filled_totals(series, SERIES).select(
         *SERIES, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         F.col("total").alias("value"), "days_count", "is_full",
     )
@@ -358,8 +374,11 @@ def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     ``filled_days``, ``total_points`` and ``completeness_pct`` (observed share
     of the filled days, 1 place).
     """
+    return from_parts(load_series_modes_parts(spark, source_dir), _summarize_months)
+
+
+def _summarize_months(modes: DataFrame) -> DataFrame:
     keys = [*SERIES_MODE, "year", "month"]
-    modes = load_series_modes(spark, source_dir)
     daily = periods.daily_means(modes, SERIES_MODE).withColumns(
         {"year": F.year("date").cast("int"), "month": F.month("date").cast("int")}
     )

@@ -17,7 +17,7 @@ from ritma.plans.common import (
     FULL,
     SERIES,
     SERIES_MODE,
-    load_series,
+    from_parts,
     load_series_modes_parts,
     load_series_parts,
 )
@@ -246,14 +246,14 @@ def approx_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     ``n / 10000``), so it needs no sort and no per-series buffer: suited to very
     long series.
     """
-    series = load_series(spark, source_dir)
-    return series.groupBy(*SERIES).agg(
+    aggs = [
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.percentile_approx("value", 0.5, APPROX_MEDIAN_ACCURACY).alias("approx_median"),
-    )
+    ]
+    return from_parts(load_series_parts(spark, source_dir), lambda rows: rows.groupBy(*SERIES).agg(*aggs))
 
 
 def linear_fit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ expected-result SQL.
 
 import pytest
 
-from ritma.plans import common, lines, periods, series, store
+from ritma.plans import charts, common, lines, periods, reports, series, store
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -32,6 +32,23 @@ def test_large_upload_path_matches_expected_sql(spark, sf_small, job, sql, monke
     assert_same_rows(job(spark, sf_small), sql, sf_small)
 
 
+PART_CASES = [
+    (charts.long_series_chart, charts.LONG_SERIES_CHART_SQL),
+    (periods.interpolate_daily, periods.INTERPOLATE_DAILY_SQL),
+    (periods.monthly_filled_totals, periods.MONTHLY_FILLED_TOTALS_SQL),
+    (periods.resample_mean, periods.RESAMPLE_MEAN_SQL),
+    (periods.completeness, periods.COMPLETENESS_SQL),
+    (periods.yearly_summary, periods.YEARLY_SUMMARY_SQL),
+    (reports.yearly_report, reports.YEARLY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PART_CASES, ids=[c[0].__name__ for c in PART_CASES])
+def test_parts_put_together_match_expected_sql(spark, sf_small, job, sql, monkeypatch):
+    monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 300)
+    assert_same_rows(job(spark, sf_small), sql, sf_small)
+
+
 def test_mixed_split_matches_expected_sql(spark, sf_small, monkeypatch):
     # A limit between upload sizes sends some uploads each way.
     monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", 300)

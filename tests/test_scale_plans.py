@@ -53,7 +53,10 @@ def test_small_uploads_use_one_window_shuffle(spark, sf_small, monkeypatch):
     assert "checkpoint" not in plan.lower() and "_chunk" not in plan
 
 
-REDUCING_JOBS = [charts.long_series_chart]
+REDUCING_JOBS = [
+    charts.long_series_chart, reports.monthly_day_points, periods.monthly_summary, periods.interpolate_daily,
+    periods.monthly_filled_totals, periods.yearly_filled_series, series.approx_summary_stats,
+]
 
 
 @pytest.mark.parametrize("job", REDUCING_JOBS, ids=[job.__name__ for job in REDUCING_JOBS])
