@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ritma.plans import charts, received as jobs
-from ritma.plans.requests import requested_reports
+from ritma.plans.requests import requested_reports, requested_series
 from ritma.sources import received, snapshots
 from tests.compare import assert_same_rows
 
@@ -135,6 +135,33 @@ def test_reports_on_request(spark, sf_small, tmp_path):
     assert {i: r[0] for i, r in found.items() if i > 4} == {5: "missing_column", 6: "no_data", 7: "not_found", 8: "not_found", 9: "missing_column"}
 
 
+def test_requests_with_few_or_no_jumps(spark, sf_small, tmp_path):
+    lines = spark.read.parquet(f"{sf_small}/sales_rows.parquet").schema
+    # Of upload 2, only the second measure varies; upload 3 has one value, upload 4 none.
+    values = [(1, 10), (1, 20), (1, None), (1, 90), (1, 15)]
+    rows = [(2, i, f"2024-01-{i + 1:02d}", None, None, str(a), b, *[None] * 6, DAY) for i, (a, b) in enumerate(values)]
+    rows += [(3, 0, "2024-01-01", None, None, "7", *[None] * 7, DAY), (4, 0, "TOTAL", None, None, "7", *[None] * 7, DAY)]
+    asked = [(1, 2, "qty", 1.0), (2, 2, "harga", 0.1), (3, 2, "harga", 1.0), (4, 2, "harga", 99.0), (5, 2, "harga", -1.0), (6, 3, "qty", 1.0), (7, 4, "qty", 1.0)]
+    _tables(
+        spark, tmp_path, sales_rows=([*rows, *rows], lines), datasets=([(i, 1, "a", "a.csv", "p", None, None, DAY) for i in (2, 3, 4)], DATASETS),
+        report_requests=([(i, d, c, False, t) for i, d, c, t in asked], "request_id long, dataset_id long, column_name string, working_only boolean, threshold double"),
+        holiday_calendar=([], "holiday_date date, holiday_name string"),
+    )
+    spark.read.parquet(f"{sf_small}/workbook_cells.parquet").limit(0).write.parquet(f"{tmp_path}/workbook_cells.parquet")
+    found = {r["request_id"]: (r["status"], r["count"], r["anomaly_count"]) for r in requested_reports(spark, str(tmp_path)).collect()}
+    assert found == {
+        1: ("ok", 5, 0), 2: ("ok", 4, 3), 3: ("ok", 4, 2), 4: ("ok", 4, 0), 5: ("ok", 4, 3), 6: ("ok", 1, 0), 7: ("no_data", None, None),
+    }
+
+
+def test_requested_series_move_no_text_and_no_other_measure(spark, sf_small):
+    upload = spark.read.parquet(f"{sf_small}/sales_rows.parquet").first()["dataset_id"]
+    rows = requested_series(spark, sf_small, spark.createDataFrame([(upload, "total")], "dataset_id long, column_name string"))
+    assert {tuple(r) for r in rows.select("dataset_id", "column_name").distinct().collect()} == {(upload, "total")}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "first(total" in plan and "first(tanggal" not in plan and "first(kategori" not in plan
+
+
 def test_charts_keep_extremes_and_jumps(spark, sf_small):
     chart = charts.long_series_chart(spark, sf_small)
     assert_same_rows(chart, charts.LONG_SERIES_CHART_SQL, sf_small)
