trend_overlay: make chart layers by compiled code

Symptom: trend_overlay took far more CPU than reading, sorting and fitting its series needs.
Evidence: Nearly all of it lay in the last stage, 80 CPU seconds over 0.09 GB, which built an array of five layers for every series row and filtered it with a lambda that Spark interprets row by row.
Fix: The layers are stacked as rows and filtered by an ordinary condition, both of which Spark compiles. dashboard_analysis shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2128 -> 1286 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9996 -> 5589 s, shuffle 8.75 -> 8.75 GB, spill 0.66 -> 0.62 GB, read 7.10 -> 7.10 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2193 -> 1711 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -154,23 +154,19 @@ def trend_overlay_layers(annotated: DataFrame) -> DataFrame:
     'trend' line and their 'anomaly', 'sharp_up' and 'sharp_down' points.
     """
     two = F.col("n") >= 2
-
-    def layer(name, value, keep):
-        return F.struct(F.lit(name).alias("layer"), value.alias("v"), keep.alias("keep"))
-
-    layers = F.array(
-        layer("data", F.col("value"), F.lit(True)),
-        layer("trend", F.col("trend_value"), two),
-        layer("anomaly", F.col("value"), two & F.col("is_anomaly")),
-        layer("sharp_up", F.col("value"), two & F.col("sharp_up")),
-        layer("sharp_down", F.col("value"), two & F.col("sharp_down")),
-    )
-    kept = F.filter(layers, lambda x: x["keep"])
-    exploded = annotated.select("dataset_id", "column_name", "line_no", "ts", F.explode(kept).alias("l"))
-    return exploded.select(
-        "dataset_id", "column_name", F.col("l.layer").alias("layer"), "line_no", "ts",
-        F.col("l.v").alias("value"),
+    layers = [
+        ("data", "value", F.lit(True)),
+        ("trend", "trend_value", two),
+        ("anomaly", "value", two & F.col("is_anomaly")),
+        ("sharp_up", "value", two & F.col("sharp_up")),
+        ("sharp_down", "value", two & F.col("sharp_down")),
+    ]
+    # Unlike a filtered array of layers, stacked rows are made by compiled code.
+    cells = [x for name, value, keep in layers for x in (F.lit(name), F.col(value), keep)]
+    points = annotated.select(
+        "dataset_id", "column_name", "line_no", "ts", F.stack(F.lit(len(layers)), *cells).alias("layer", "value", "keep")
     )
+    return points.where("keep").select("dataset_id", "column_name", "layer", "line_no", "ts", "value")
 
 
 def trend_overlay(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,3 +70,7 @@ def test_series_rows_are_not_shuffled_again_beside_a_large_upload(spark, sf_smal
 def test_only_lines_of_small_uploads_are_shuffled_and_once(spark, sf_small, job, monkeypatch):
     monkeypatch.setattr(common, "MIN_TASK_LINES", 100)  # several tasks
     assert _plan(job(spark, sf_small)).count("Exchange hashpartitioning(dataset_id") == 1
+
+
+def test_chart_layers_are_made_by_compiled_code(spark, sf_small):
+    assert "lambda" not in _plan(series.trend_overlay(spark, sf_small))
