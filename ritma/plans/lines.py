@@ -108,7 +108,8 @@ SELECT dataset_id, line_no, column_name, ts, value FROM series"""
 def prepare_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each upload's dated lines in time order: ``seq`` is the 0-based position by (ts, line_no)."""
     dated = _dated(spark, source_dir, "ts")
-    parts = split_by_upload(dated, large_uploads(read_table(spark, source_dir, "sales_rows")))
+    big, _ = large_uploads(read_table(spark, source_dir, "sales_rows"))
+    parts = split_by_upload(dated, big)
     seq = sequence_parts(parts, ["dataset_id"], ["ts", "line_no"], pos_col="seq", size_col=None)
     return seq.select("dataset_id", "line_no", "ts", "seq")
 
@@ -292,10 +293,8 @@ def working_index(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = cal.with_working_day(dated, _holidays(spark, source_dir)).withColumn(
         "_working", F.col("is_working_day").cast("long")
     )
-    parts = split_by_upload(
-        flagged.select("dataset_id", "line_no", "ts", "is_working_day", "_working"),
-        large_uploads(read_table(spark, source_dir, "sales_rows")),
-    )
+    big, _ = large_uploads(read_table(spark, source_dir, "sales_rows"))
+    parts = split_by_upload(flagged.select("dataset_id", "line_no", "ts", "is_working_day", "_working"), big)
     seq = sequence_parts(parts, ["dataset_id"], ["ts", "line_no"], running=["_working"], size_col=None)
     return seq.select(
         "dataset_id", "line_no", "ts", "is_working_day", F.col("run__working").alias("working_index")

@@ -72,5 +72,28 @@ def test_only_lines_of_small_uploads_are_shuffled_and_once(spark, sf_small, job,
     assert _plan(job(spark, sf_small)).count("Exchange hashpartitioning(dataset_id") == 1
 
 
+@pytest.mark.parametrize("limit,large", [(10, []), (2, [1])])
+def test_uploads_are_sized_in_one_pass(spark, monkeypatch, limit, large):
+    monkeypatch.setattr(common, "WINDOW_GROUP_LIMIT", limit)
+    monkeypatch.setattr(common, "TASK_LINES", 2)
+    read = spark.sparkContext.accumulator(0)
+
+    def line(upload):
+        read.add(1)
+        return (upload,)
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize([1, 1, 1, 2, None], 2).map(line), "dataset_id long")
+    parts, by = common.deal_by_upload(lines)
+    assert read.value == 5 and by == (3, "dataset_id")
+    assert (parts.large is None) == (not large)
+    if large:
+        assert {r[0] for r in parts.large.collect()} == {1} and {r[0] for r in parts.small.collect()} == {2, None}
+
+
+def test_no_lines_are_dealt_to_one_task(spark):
+    parts, by = common.deal_by_upload(spark.createDataFrame([], "dataset_id long"))
+    assert parts.large is None and by == (1, "dataset_id")
+
+
 def test_chart_layers_are_made_by_compiled_code(spark, sf_small):
     assert "lambda" not in _plan(series.trend_overlay(spark, sf_small))
